@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import scd
+from lakeforge.operators.joins import not_in
 from lakeforge.sources.tables import read_table
 
 QUOTE_COLUMNS = ["id", "exchang", "company", "timestamp", "value"]
@@ -35,6 +36,24 @@ def scd1_merge_distinct(spark: SparkSession, root: str) -> DataFrame:
     return scd.scd1_replay_distinct(_quotes(spark, root), "id", "load_no")
 
 
+def scd1_merge_not_in(spark: SparkSession, root: str) -> DataFrame:
+    """Set-semantics type-1 merge with SQL ``NOT IN`` null rules, load by load.
+
+    This is the overwrite query of a Hive-style runbook: target rows survive
+    when their id is ``NOT IN`` the staging ids, so a single null staging id
+    removes every target row and a null target id never survives a non-empty
+    load.  Each load is one anti join and one distinct over the previous
+    result; the number of loads is small and known from the feed.
+    """
+    feed = _quotes(spark, root)
+    loads = [r[0] for r in feed.select("load_no").distinct().orderBy("load_no").collect()]
+    target = feed.where(F.lit(False)).select(*QUOTE_COLUMNS)
+    for n in loads:
+        staging = feed.where(F.col("load_no") == n).select(*QUOTE_COLUMNS)
+        target = not_in(target, staging, "id").unionByName(staging).distinct()
+    return target
+
+
 def scd1_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows that cannot be merged because their id is missing."""
     return _quotes(spark, root).where(F.col("id").isNull()).select(
@@ -78,6 +97,20 @@ FROM quote_feed q JOIN last l ON q.id = l.id
 WHERE q.load_no = l.last_load
 """
 
+def _not_in_chain(loads: int) -> str:
+    cols = "id, exchang, company, timestamp, value"
+    parts = ["t0 AS (SELECT DISTINCT " + cols + " FROM quote_feed WHERE load_no = 0)"]
+    for n in range(1, loads):
+        parts.append(f"s{n} AS (SELECT {cols} FROM quote_feed WHERE load_no = {n})")
+        parts.append(
+            f"t{n} AS (SELECT * FROM t{n - 1} WHERE id NOT IN (SELECT id FROM s{n}) UNION SELECT * FROM s{n})"
+        )
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM t{loads - 1}"
+
+
+# Four loads (0..3), as the quote feed holds them.
+SCD1_MERGE_NOT_IN_SQL = _not_in_chain(4)
+
 SCD1_REJECTS_SQL = """
 SELECT exchang, company, timestamp, value, load_no FROM quote_feed WHERE id IS NULL
 """

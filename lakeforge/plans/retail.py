@@ -339,6 +339,19 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return pay.unionByName(ords).unionByName(lines_no_order).unionByName(lines_no_product)
 
 
+def approx_payment_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of payment amounts.
+
+    ``percentile_approx`` keeps a fixed-size quantile summary per task; the
+    returned values are amounts that occur in the table, with a rank error of
+    at most ``1 / accuracy`` of the row count.
+    """
+    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return _payments(spark, root).agg(q.alias("q")).select(
+        F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )
+
+
 def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """A small unordered preview: ``n`` actual rows of the orders table."""
     return _orders(spark, root).limit(n)
