@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,6 +24,7 @@ from lakeforge.sources.files import QUOTE_CSV_SCHEMA, csv_scan
 from lakeforge.sources.jdbc import JdbcConnection, jdbc_partitioned, jdbc_table
 from lakeforge.sources.sinks import (
     SearchIndex,
+    csv_options,
     csv_write,
     latest_snapshot,
     orc_table_create,
@@ -72,12 +74,16 @@ def retail_load_job(
     location: str,
     export_path: str,
     feed_index: SearchIndex,
+    run_id: int | None = None,
 ) -> None:
     """Export payment records, append the mart to its ORC table, index the search feed.
 
     The mart join is persisted (memory and disk) so the ORC append and the
     search feed are derived from the same rows without a second extract.
+    Every run adds its feed rows as new documents (``run_id``, by default the
+    start time in milliseconds, names the run's folder in an offline index).
     """
+    run_id = int(time.time() * 1000) if run_id is None else run_id
     cust_pay = retail_ops.customer_payments(sources.read(spark, "customers"), sources.read(spark, "payments"))
     order_prod = retail_ops.order_products(
         sources.read(spark, "orders"), sources.read(spark, "orderdetails"), sources.read(spark, "products")
@@ -87,7 +93,7 @@ def retail_load_job(
     mart = retail_ops.retail_mart(cust_pay, order_prod).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table_append(mart, f"`{database}`.`{table}`", retail_ops.MART_SCHEMA)
-        feed_index.write(retail_ops.search_feed(mart))
+        feed_index.write(retail_ops.search_feed(mart), run_id)
     finally:
         mart.unpersist()
 
@@ -118,7 +124,7 @@ def scd1_job(
             merged = scd.scd1_merge(history, delta, ["id"])
         return publish_snapshot(
             merged, history_base, fmt="csv", single_file=single_file,
-            options={"header": str(header).lower(), "escape": '"'},
+            options=csv_options(header),
         )
     finally:
         delta.unpersist()

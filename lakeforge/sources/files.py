@@ -43,8 +43,12 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool
 
 
 def xml_scan(spark: SparkSession, path: str, row_tag: str, schema: T.StructType | None = None) -> DataFrame:
-    """One row per ``row_tag`` element; with ``schema`` no inference pass is made."""
-    reader = spark.read.option("rowTag", row_tag)
+    """One row per ``row_tag`` element; with ``schema`` no inference pass is made.
+
+    Values keep their surrounding blanks: a trailing blank in a lookup value
+    is data (it decides which group a row falls in), not formatting.
+    """
+    reader = spark.read.option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.xml(path)

@@ -23,9 +23,22 @@ SNAPSHOT_PREFIX = "snapshot="
 BATCH_PREFIX = "batch_id="
 
 
+# Written values stay exactly as they are: Spark's CSV writer would otherwise
+# trim leading and trailing blanks, which the reader then cannot restore.
+CSV_WRITE_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def csv_options(header: bool) -> dict[str, str]:
+    return {"header": str(bool(header)).lower(), **CSV_WRITE_OPTIONS}
+
+
 def csv_write(df: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite a CSV folder, with a header line by default."""
-    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+    df.write.mode("overwrite").options(**csv_options(header)).csv(path)
 
 
 def csv_write_single(df: DataFrame, path: str, header: bool = True) -> None:
