@@ -132,3 +132,23 @@ def test_running_sum_spans_slices(spark):
     assert sorted((r.k, r.day, r.c, r.total) for r in got.collect()) == [
         (1, 1, "a", 1.0), (1, 1, "b", 3.0), (1, 2, "a", 7.0), (1, 3, "z", 15.0), (2, 1, "a", 5.0),
     ]
+
+
+def test_sessions_stitch_across_day_boundaries(spark):
+    import datetime as dt
+
+    from lakeforge.operators.sessions import sessionize
+
+    t = dt.datetime
+    rows = [
+        ("u", t(2026, 6, 1, 23, 50)), ("u", t(2026, 6, 2, 0, 10)), ("u", t(2026, 6, 2, 0, 39)),
+        ("u", t(2026, 6, 2, 1, 20)), ("u", t(2026, 6, 3, 0, 0)), ("v", t(2026, 6, 1, 10, 0)),
+    ]
+    df = spark.createDataFrame(rows, "user string, t timestamp_ntz")
+    got = sorted(tuple(r) for r in sessionize(df, "user", "t", 1800).collect())
+    assert got == [
+        ("u", t(2026, 6, 1, 23, 50), t(2026, 6, 2, 0, 39), 3),
+        ("u", t(2026, 6, 2, 1, 20), t(2026, 6, 2, 1, 20), 1),
+        ("u", t(2026, 6, 3, 0, 0), t(2026, 6, 3, 0, 0), 1),
+        ("v", t(2026, 6, 1, 10, 0), t(2026, 6, 1, 10, 0), 1),
+    ]
