@@ -7,10 +7,11 @@ keeps one row; duplicate lookup keys multiply rows, as a SQL join does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.strings import coordinates, full_date, key_prefix, strip_phone, visit_id
+from lakeforge.operators.ranking import running_sum
 from lakeforge.operators.weblog import status_code
 
 ENRICHED_COLUMNS = [
@@ -70,12 +71,18 @@ def enrich_profiles(
         *[F.col(c).alias(f"_o_{c}") for c in VISIT_ORDER],
     )
     tie_breakers = [c for c in ENRICHED_COLUMNS if c != "version"]
-    order = [F.col(f"_o_{c}").asc_nulls_first() for c in VISIT_ORDER] + [
+    # Visits are numbered per username.  The count runs inside (username,
+    # visit day) slices and is offset by earlier days, so a username with a
+    # very large number of visits is spread over many tasks.  The day parts
+    # lead the visit order, so slice order agrees with row order.
+    day = F.struct(*[F.col(f"_o_{c}") for c in VISIT_ORDER[:3]])
+    within_day = [F.col(f"_o_{c}").asc_nulls_first() for c in VISIT_ORDER[3:]] + [
         F.col(c).asc_nulls_first() for c in tie_breakers
     ]
-    numbered = shaped.withColumn(
-        "version", F.row_number().over(Window.partitionBy("username").orderBy(*order)).cast("int")
-    )
+    numbered = running_sum(
+        shaped.withColumn("_day", day).withColumn("_one", F.lit(1)),
+        ["username"], "_day", within_day, "_one", "version",
+    ).withColumn("version", F.col("version").cast("int"))
     return numbered.select(*ENRICHED_COLUMNS)
 
 
