@@ -142,6 +142,19 @@ def decode_posts(records: DataFrame) -> DataFrame:
     )
 
 
+def infer_json_schema(values: DataFrame, column: str, scratch: str) -> T.StructType:
+    """Infer a schema from JSON text, for one-off exploration only.
+
+    Decoding normally uses a declared schema, so every batch has the same
+    columns.  The texts are written to ``scratch`` and read back with the JSON
+    reader's inference, which keeps the work in the JVM.
+    """
+    values.select(F.col(column).alias("value")).where(F.col("value").isNotNull()).write.mode(
+        "errorifexists"
+    ).text(scratch)
+    return values.sparkSession.read.json(scratch).schema
+
+
 def text_records(records: DataFrame) -> DataFrame:
     """Records of the free-text topic."""
     return records.where(F.col("topic") == TEXT_TOPIC).select("partition", "offset", "ts", "value")

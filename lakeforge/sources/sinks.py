@@ -109,6 +109,19 @@ def table_append(df: DataFrame, qualified_table: str, columns: Sequence[tuple[st
     typed.write.insertInto(qualified_table, overwrite=False)
 
 
+def table_replace(spark: SparkSession, df: DataFrame, qualified_table: str, base: str, fmt: str = "orc") -> str:
+    """Replace a table's contents with ``df``, which may read that same table.
+
+    The result is written completely to a new snapshot folder under ``base``
+    first; only then is the table pointed at it.  A failure before the switch
+    leaves the table as it was, and the previous folder is kept.
+    """
+    target = publish_snapshot(df, base, fmt=fmt)
+    spark.sql(f"ALTER TABLE {qualified_table} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(qualified_table)
+    return target
+
+
 # ------------------------------------------------------------- stream sinks
 
 

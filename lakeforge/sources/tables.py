@@ -16,3 +16,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     and pushes filters down to the parquet reader.
     """
     return spark.read.parquet(table_path(root, name))
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as session views under the given names."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -126,3 +126,29 @@ def test_jdbc_partitioned_read_lands_table_unchanged(spark):
     root = data_dir("odd")
     got = retail.jdbc_partitioned_read(spark, root, num_ranges=5)
     assert rows_of_spark(got) == rows_of_spark(spark.read.parquet(f"{root}/retail_customers.parquet"))
+
+
+def test_table_replace_reads_its_own_table(spark, scratch):
+    from lakeforge.sources.sinks import orc_table_create, table_replace
+
+    cols = [("id", "bigint"), ("v", "string")]
+    orc_table_create(spark, "lf_dim", "quotes", cols, os.path.join(scratch, "start"))
+    spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string").write.insertInto("lf_dim.quotes")
+    current = spark.table("lf_dim.quotes")
+    staging = spark.createDataFrame([(2, "B"), (3, "c")], "id bigint, v string")
+    from lakeforge.operators.scd import scd1_merge_distinct
+
+    table_replace(spark, scd1_merge_distinct(current, staging, "id"), "lf_dim.quotes", os.path.join(scratch, "dim"))
+    assert sorted(tuple(r) for r in spark.table("lf_dim.quotes").collect()) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_sql_over_views_and_schema_inference(spark, scratch):
+    from lakeforge.operators.broker import infer_json_schema
+    from lakeforge.sources.tables import sql_over_views
+
+    # Made-up messages for the test.
+    msgs = spark.createDataFrame([('{"a": 1, "b": {"c": "x"}}',), ('{"a": 2}',), (None,)], "value string")
+    schema = infer_json_schema(msgs, "value", os.path.join(scratch, "json"))
+    assert schema.simpleString() == "struct<a:bigint,b:struct<c:string>>"
+    out = sql_over_views(spark, "SELECT count(*) AS n FROM m WHERE value IS NOT NULL", m=msgs).first().n
+    assert out == 2
