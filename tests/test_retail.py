@@ -1,6 +1,7 @@
 """Retail queries against their DuckDB reference SQL at sf0.01 and on the odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir, duck
 from lakeforge.plans import retail
@@ -51,3 +52,50 @@ def test_mart_row_count_matches_fanout(spark):
     root = data_dir("sf0.01")
     fan = retail.mart_fanout_per_customer(spark, root).agg({"mart_rows": "sum"}).first()[0]
     assert retail.retail_mart(spark, root).count() == fan
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payment_quantiles_within_rank_bound(spark, scale):
+    root = data_dir(scale)
+    amounts = sorted(float(r.amount) for r in spark.read.parquet(f"{root}/payments.parquet").collect())
+    n = len(amounts)
+    got = retail.approx_payment_quantiles(spark, root).first()
+    for q, value in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
+        ranks = [i + 1 for i, a in enumerate(amounts) if a == value]
+        assert ranks, f"{value} is not an amount of the table"
+        assert min(abs(r - q * n) for r in ranks) <= 0.01 * n
+
+
+CUSTOMER_FEATURES_SQL = """
+WITH o AS (
+  SELECT o.customerNumber, count(*) AS orders, coalesce(sum(v.v), 0) AS ordered_value, max(o.orderDate) AS last_order
+  FROM retail_orders o
+  LEFT JOIN (SELECT orderNumber, sum(quantityOrdered * priceEach) AS v FROM orderdetails GROUP BY 1) v
+    ON o.orderNumber = v.orderNumber
+  GROUP BY 1),
+p AS (SELECT customerNumber, count(*) AS payments, sum(amount) AS paid_value, max(paymentDate) AS last_payment
+      FROM payments GROUP BY 1),
+d AS (SELECT max(x) AS as_of FROM (SELECT orderDate AS x FROM retail_orders UNION ALL SELECT paymentDate FROM payments))
+SELECT c.customerNumber,
+       CAST(coalesce(d.as_of - greatest(o.last_order, p.last_payment), d.as_of - DATE '2000-01-01') AS DOUBLE),
+       CAST(coalesce(o.orders, 0) AS DOUBLE), CAST(coalesce(p.payments, 0) AS DOUBLE),
+       CAST(coalesce(o.ordered_value, 0) AS DOUBLE), CAST(coalesce(p.paid_value, 0) AS DOUBLE)
+FROM retail_customers c LEFT JOIN o ON c.customerNumber = o.customerNumber
+LEFT JOIN p ON c.customerNumber = p.customerNumber, d
+"""
+
+
+def test_customer_segments(spark):
+    from lakeforge.plans import segments
+
+    root = data_dir("sf0.01")
+    assert_same(segments.customer_features(spark, root), duck(root), CUSTOMER_FEATURES_SQL, "features")
+    seg = segments.customer_segments(spark, root).cache()
+    customers = spark.read.parquet(f"{root}/retail_customers.parquet")
+    assert seg.count() == customers.count() == seg.select("customerNumber").distinct().count()
+    means = {
+        r.segment: r.v
+        for r in seg.groupBy("segment").agg(F.avg(F.col("ordered_value") + F.col("paid_value")).alias("v")).collect()
+    }
+    assert sorted(means) == list(range(len(means))) and len(means) <= 4
+    assert [means[k] for k in sorted(means)] == sorted(means.values(), reverse=True)
