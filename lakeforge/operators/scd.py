@@ -144,6 +144,27 @@ def current_rows(target: DataFrame, key: str, version_col: str) -> DataFrame:
     return grouped.select(key, *[F.col(f"_best.{c}").alias(c) for c in [version_col] + others])
 
 
+def validity_ranges(target: DataFrame, key: str, version_col: str, changed_col: str) -> DataFrame:
+    """Type-2 rows of non-null keys with ``valid_from``, ``valid_to`` and ``is_current``.
+
+    A version is valid from its own change time until the change time of the
+    key's next version; the last version is current and open-ended.  Versions
+    of a key run 1..n, so the next version is found with an equi-join on
+    (key, version + 1) instead of a window over the key's whole history.
+    """
+    rows = target.where(F.col(key).isNotNull())
+    nxt = rows.select(
+        F.col(key).alias("_k"), (F.col(version_col) - 1).alias("_v"), F.col(changed_col).alias("valid_to")
+    )
+    joined = rows.join(nxt, (rows[key] == nxt["_k"]) & (rows[version_col] == nxt["_v"]), "left")
+    return joined.select(
+        *[rows[c] for c in target.columns],
+        rows[changed_col].alias("valid_from"),
+        "valid_to",
+        F.col("_k").isNull().alias("is_current"),
+    )
+
+
 def load_summary(feed: DataFrame, table: str, key: str, load_col: str) -> DataFrame:
     """Per load: rows, null keys, distinct keys and repeated (duplicate) rows."""
     counts = feed.groupBy(load_col).agg(

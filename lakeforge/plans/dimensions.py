@@ -74,6 +74,11 @@ def scd2_current_rows(spark: SparkSession, root: str) -> DataFrame:
     return scd.current_rows(scd2_append(spark, root), "idColumn", "verColumn")
 
 
+def scd2_validity_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 dimension with validity ranges: each version valid until the next one's change time."""
+    return scd.validity_ranges(scd2_append(spark, root), "idColumn", "verColumn", "Column3")
+
+
 def staging_load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows, missing keys, distinct keys and repeated rows per staging load."""
     quotes = scd.load_summary(_quotes(spark, root), "quote_feed", "id", "load_no")
@@ -133,6 +138,13 @@ SELECT idColumn, verColumn, Column1, Column2, Column3 FROM (
   FROM ({SCD2_APPEND_SQL}) WHERE idColumn IS NOT NULL) WHERE rn = 1
 """
 
+SCD2_VALIDITY_RANGES_SQL = f"""
+SELECT idColumn, verColumn, Column1, Column2, Column3, Column3 AS valid_from,
+       lead(Column3) OVER (PARTITION BY idColumn ORDER BY verColumn) AS valid_to,
+       lead(verColumn) OVER (PARTITION BY idColumn ORDER BY verColumn) IS NULL AS is_current
+FROM ({SCD2_APPEND_SQL}) WHERE idColumn IS NOT NULL
+"""
+
 STAGING_LOAD_SUMMARY_SQL = """
 SELECT 'quote_feed' AS source_table, load_no, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_keys,
        count(DISTINCT id) AS distinct_keys,

@@ -17,6 +17,8 @@ CASES = [
     (dims.scd1_rejects, dims.SCD1_REJECTS_SQL),
     (dims.scd2_append, dims.SCD2_APPEND_SQL),
     (dims.scd2_current_rows, dims.SCD2_CURRENT_ROWS_SQL),
+    (dims.scd2_validity_ranges, dims.SCD2_VALIDITY_RANGES_SQL),
+    (dims.scd1_merge_not_in, dims.SCD1_MERGE_NOT_IN_SQL),
     (dims.staging_load_summary, dims.STAGING_LOAD_SUMMARY_SQL),
 ]
 
