@@ -141,3 +141,40 @@ def test_weblog_status_stream(spark, scratch):
     run_to_completion(query)
     assert rows_of_spark(jobs.running_status_counts(spark, out)) == rows_of_spark(weblog.weblog_status_counts(spark, root))
     assert rows_of_spark(read_batches(spark, rej).drop("batch_id")) == rows_of_spark(weblog.weblog_rejects(spark, root))
+
+
+def test_country_lookup_reloads_between_batches(spark, staged, scratch):
+    root, dirs, _ = staged
+    incoming = os.path.join(scratch, "in")
+    os.makedirs(incoming)
+    _land(dirs[0], incoming, "a")
+    _land(dirs[1], incoming, "b")
+    country = spark.read.parquet(f"{root}/city_country.parquet")
+    versions = [country, country.withColumn("country", F.concat(F.lit("v2-"), F.col("country")))]
+    loads = []
+
+    def load_country():
+        loads.append(1)
+        return versions[min(len(loads) - 1, 1)]
+
+    base = jobs.table_lookups(spark, root)
+    lookups = jobs.ProfileLookups(status=base.status, country=load_country, weblog_lines=base.weblog_lines)
+    out = os.path.join(scratch, "enriched")
+    query = jobs.profile_enrichment_job(
+        spark, file_records(spark, incoming, 1), lookups,
+        SearchIndex("profiles", "doc_id", path=os.path.join(scratch, "index")),
+        os.path.join(scratch, "rejects"), os.path.join(scratch, "chk"), None,
+        refresh_country_every=1, enriched_path=out,
+    )
+    run_to_completion(query)
+    enriched = read_batches(spark, out)
+    by_batch = {
+        r.batch_id: (r.old, r.new)
+        for r in enriched.groupBy("batch_id").agg(
+            F.count_if(F.col("countrycd").isNotNull() & ~F.col("countrycd").startswith("v2-")).alias("old"),
+            F.count_if(F.col("countrycd").startswith("v2-")).alias("new"),
+        ).collect()
+    }
+    assert len(loads) == 2
+    assert by_batch[0][1] == 0 and by_batch[0][0] > 0
+    assert by_batch[1][0] == 0 and by_batch[1][1] > 0
