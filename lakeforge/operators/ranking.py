@@ -81,3 +81,32 @@ def running_sum(
     )
     keep = [local[c] for c in df.columns] + [F.col(out_col)]
     return result.select(*keep)
+
+
+def prior_max(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    slice_col: Column,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """Largest ``value_col`` among the rows before each row of its group (null for the first).
+
+    Rows are ordered by ``order_col``; ``slice_col`` must be non-decreasing in
+    that order (for example ``order_col`` divided into fixed ranges).  The max
+    runs inside each (group, slice) and is combined with the max of all
+    earlier slices from a per-slice summary, so one huge group is spread over
+    many tasks.
+    """
+    group_cols = list(group_cols)
+    sliced = df.withColumn("_slice", slice_col)
+    before_in_slice = (
+        Window.partitionBy(*group_cols, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    local = sliced.withColumn("_in_slice", F.max(value_col).over(before_in_slice))
+    slices = sliced.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_slice_max"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.withColumn("_earlier", F.max("_slice_max").over(earlier)).drop("_slice_max")
+    joined = local.join(offsets, group_cols + ["_slice"], "left")
+    return joined.withColumn(out_col, F.greatest("_in_slice", "_earlier")).drop("_slice", "_in_slice", "_earlier")

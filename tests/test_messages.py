@@ -12,6 +12,7 @@ CASES = [
     (broker.stream_offset_ranges, broker.STREAM_OFFSET_RANGES_SQL),
     (broker.record_counts_per_window, broker.RECORD_COUNTS_PER_WINDOW_SQL),
     (broker.redelivered_messages, broker.REDELIVERED_MESSAGES_SQL),
+    (broker.late_record_share, broker.LATE_RECORD_SHARE_SQL),
     (profiles.profile_decode, profiles.PROFILE_DECODE_SQL),
     (profiles.unique_profiles, profiles.UNIQUE_PROFILES_SQL),
     (profiles.masked_profiles, profiles.MASKED_PROFILES_SQL),
@@ -101,3 +102,14 @@ def test_identity_groups_match_union_find(spark, scale):
     expected = _union_find_groups([tuple(r) for r in decoded.collect()])
     got = {tuple(r) for r in profiles.profile_identity_groups(spark, root).collect()}
     assert got == expected
+
+
+def test_prior_max_across_small_slices(spark):
+    from pyspark.sql import functions as F
+
+    from lakeforge.operators.ranking import prior_max
+
+    rows = [("t", 0, o, v) for o, v in enumerate([5, 3, 9, 1, 1, 12, 2, 0])]
+    df = spark.createDataFrame(rows, "topic string, p int, o bigint, v int")
+    got = prior_max(df, ["topic", "p"], F.floor(F.col("o") / 3), "o", "v", "prior")
+    assert [r.prior for r in got.orderBy("o").collect()] == [None, 5, 5, 9, 9, 9, 12, 12]
