@@ -39,7 +39,8 @@ def scd1_merge_distinct(spark: SparkSession, root: str) -> DataFrame:
 def scd1_merge_not_in(spark: SparkSession, root: str) -> DataFrame:
     """Set-semantics type-1 merge with SQL ``NOT IN`` null rules, load by load.
 
-    This is the overwrite query of a Hive-style runbook: target rows survive
+    This is what an overwrite statement filtering the target with
+    ``id NOT IN (SELECT id FROM staging)`` computes: target rows survive
     when their id is ``NOT IN`` the staging ids, so a single null staging id
     removes every target row and a null target id never survives a non-empty
     load.  Each load is one anti join and one distinct over the previous

@@ -94,9 +94,9 @@ HISTORY = [(1, "a"), (2, "b"), (None, "n")]
 def test_scd1_null_and_duplicate_rules(spark, delta, merge, merge_not_in):
     history, staged = _df(spark, HISTORY), _df(spark, delta)
     assert rows_of_spark(scd.scd1_merge(history, staged, ["id"])) == rows_of_spark(_df(spark, merge))
-    # SQL NOT IN semantics, as a Hive-style overwrite query computes them.
-    hive = not_in(history, staged, "id").unionByName(staged).distinct()
-    assert rows_of_spark(hive) == rows_of_spark(_df(spark, merge_not_in))
+    # SQL NOT IN semantics, as an overwrite statement filtering with NOT IN computes them.
+    with_not_in = not_in(history, staged, "id").unionByName(staged).distinct()
+    assert rows_of_spark(with_not_in) == rows_of_spark(_df(spark, merge_not_in))
 
 
 def test_scd1_merge_distinct_sets_null_ids_aside(spark):
