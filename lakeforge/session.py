@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of iterative jobs are removed once Spark no longer
+    # references them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
