@@ -120,3 +120,29 @@ def test_load_summary_counts_null_equal_repeats(spark):
     )
     row = scd.load_summary(feed, "t", "id", "load_no").first()
     assert (row.rows, row.null_keys, row.distinct_keys, row.repeated_rows) == (5, 2, 2, 2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_scd1_merge_is_idempotent(spark, scale):
+    feed = spark.read.parquet(f"{data_dir(scale)}/quote_feed.parquet")
+    history = feed.where("load_no = 0").select(*dims.QUOTE_COLUMNS)
+    delta = feed.where("load_no = 1").select(*dims.QUOTE_COLUMNS)
+    # Null-id delta rows replace nothing, so a second application adds them
+    # again; the multiset merge is idempotent for deltas with keys only.
+    keyed = delta.where("id IS NOT NULL")
+    once = scd.scd1_merge(history, keyed, ["id"])
+    assert rows_of_spark(scd.scd1_merge(once, keyed, ["id"])) == rows_of_spark(once)
+    once = scd.scd1_merge(history, delta, ["id"])
+    twice = scd.scd1_merge(once, delta, ["id"])
+    assert twice.count() == once.count() + delta.where("id IS NULL").count()
+    once_d = scd.scd1_merge_distinct(history.distinct(), delta, "id")
+    assert rows_of_spark(scd.scd1_merge_distinct(once_d, delta, "id")) == rows_of_spark(once_d)
+
+
+def test_multiset_and_set_merges_agree_on_clean_keys(spark):
+    feed = spark.read.parquet(f"{data_dir('sf0.01')}/quote_feed.parquet").select(*dims.QUOTE_COLUMNS, "load_no")
+    # Keep one row per (load, id) with a non-null id: unique, non-null keys.
+    clean = feed.where("id IS NOT NULL").dropDuplicates(["load_no", "id"])
+    multiset = scd.scd1_replay(clean, "id", "load_no")
+    as_set = scd.scd1_replay_distinct(clean, "id", "load_no")
+    assert rows_of_spark(multiset) == rows_of_spark(as_set)
