@@ -63,24 +63,29 @@ def running_sum(
     a running sum inside each (group, coarse value) slice, plus the total of
     all earlier slices of the group, taken from a small per-slice summary.
     A very active group is thus spread over as many tasks as it has slices.
+
+    Each slice is keyed by one struct of its group and coarse values (struct
+    equality treats null fields as equal), so the join back to the summary
+    reuses the window's partitioning instead of shuffling the rows again, and
+    the summary is derived from the windowed rows rather than recomputing
+    ``df``.
     """
     group_cols = list(group_cols)
-    slice_cols = group_cols + [coarse_col]
-    within = Window.partitionBy(*slice_cols).orderBy(*fine_order).rowsBetween(
+    key = F.struct(*[F.col(c) for c in group_cols + [coarse_col]])
+    keyed = df.withColumn("_slice_key", key)
+    within = Window.partitionBy("_slice_key").orderBy(*fine_order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = df.withColumn("_local", F.sum(value_col).over(within))
-    slices = df.groupBy(*slice_cols).agg(F.sum(value_col).alias("_slice_total"))
-    before = Window.partitionBy(*group_cols).orderBy(coarse_col).rowsBetween(
+    local = keyed.withColumn("_local", F.sum(value_col).over(within))
+    slices = local.groupBy("_slice_key").agg(F.sum(value_col).alias("_slice_total"))
+    fields = [F.col(f"_slice_key.{c}") for c in group_cols]
+    before = Window.partitionBy(*fields).orderBy(F.col(f"_slice_key.{coarse_col}")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = slices.withColumn("_offset", F.sum("_slice_total").over(before)).drop("_slice_total")
-    joined = local.join(offsets, on=[local[c].eqNullSafe(offsets[c]) for c in slice_cols], how="left")
-    result = joined.withColumn(
-        out_col, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
-    )
-    keep = [local[c] for c in df.columns] + [F.col(out_col)]
-    return result.select(*keep)
+    offsets = slices.select("_slice_key", F.sum("_slice_total").over(before).alias("_offset"))
+    joined = local.join(offsets, "_slice_key", "left")
+    total = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
+    return joined.select(*[F.col(c) for c in df.columns], total.alias(out_col))
 
 
 def prior_max(
