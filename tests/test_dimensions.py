@@ -1,7 +1,5 @@
 """Dimension merges: reference SQL, replay versus load-by-load, and hand-worked cases."""
 
-import datetime as dt
-from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,7 +1,6 @@
 """Access-log queries against reference SQL, plus the approximate distinct bound."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir, duck
 from lakeforge.operators.weblog import parse_weblog, weblog_rejects
