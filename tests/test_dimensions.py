@@ -1,6 +1,5 @@
 """Dimension merges: reference SQL, replay versus load-by-load, and hand-worked cases."""
 
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -152,3 +152,27 @@ def test_sql_over_views_and_schema_inference(spark, scratch):
     assert schema.simpleString() == "struct<a:bigint,b:struct<c:string>>"
     out = sql_over_views(spark, "SELECT count(*) AS n FROM m WHERE value IS NOT NULL", m=msgs).first().n
     assert out == 2
+
+
+def test_command_line_entry_points(spark, scratch):
+    from lakeforge.plans.jobs import main as batch_main
+    from lakeforge.streaming.jobs import main as stream_main
+    from lakeforge.streaming.jobs import total_word_counts
+    from lakeforge.operators.broker import text_records
+    from lakeforge.operators.text import word_count
+
+    root = data_dir("sf0.001")
+    quotes = spark.read.parquet(f"{root}/quote_feed.parquet").select(*dimensions.QUOTE_COLUMNS, "load_no")
+    delta = os.path.join(scratch, "delta")
+    _write_csv(quotes.where("load_no = 0").drop("load_no"), delta)
+    history = os.path.join(scratch, "history")
+    batch_main(["scd1", "--history", history, "--delta", delta])
+    assert csv_scan(spark, latest_snapshot(spark, history), QUOTE_CSV_SCHEMA).count() == quotes.where("load_no = 0").count()
+
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(f"{root}/broker_records.parquet").write.parquet(landing)
+    out = os.path.join(scratch, "words")
+    stream_main(["wordcount", "--source", landing, "--checkpoint", os.path.join(scratch, "chk"),
+                 "--output", out, "--interval", "available-now"])
+    expected = word_count(text_records(spark.read.parquet(f"{root}/broker_records.parquet")))
+    assert rows_of_spark(total_word_counts(spark, out)) == rows_of_spark(expected)
