@@ -118,7 +118,8 @@ def scd2_replay(
     (``running_sum``), so a key that dominates the loads is spread over many
     tasks; ``slice_col`` (default: the load number) cuts a key's rows further,
     for example by day of the change time.  Null keys restart at 1 in every
-    load.  The final distinct drops replays of identical null-key rows.
+    load (numbered the same two-level way within the load).  The final
+    distinct drops replays of identical null-key rows.
     """
     out_cols = [key, version_col] + [c for c in feed.columns if c not in (key, load_col)]
     keyed = feed.where(F.col(key).isNotNull())
@@ -126,9 +127,9 @@ def scd2_replay(
     keyed = keyed.withColumn("_slice", coarse).withColumn("_one", F.lit(1))
     numbered = running_sum(keyed, [key], "_slice", _order_columns(order_by), "_one", version_col)
     numbered = numbered.withColumn(version_col, F.col(version_col).cast("int"))
-    nulls = feed.where(F.col(key).isNull())
-    null_seq = F.row_number().over(Window.partitionBy(load_col).orderBy(*_order_columns(order_by)))
-    nulls = nulls.withColumn(version_col, null_seq.cast("int"))
+    nulls = feed.where(F.col(key).isNull()).withColumn("_slice", coarse).withColumn("_one", F.lit(1))
+    nulls = running_sum(nulls, [load_col], "_slice", _order_columns(order_by), "_one", version_col)
+    nulls = nulls.withColumn(version_col, F.col(version_col).cast("int"))
     return numbered.select(*out_cols).unionByName(nulls.select(*out_cols)).distinct()
 
 

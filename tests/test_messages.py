@@ -113,3 +113,18 @@ def test_prior_max_across_small_slices(spark):
     df = spark.createDataFrame(rows, "topic string, p int, o bigint, v int")
     got = prior_max(df, ["topic", "p"], F.floor(F.col("o") / 3), "o", "v", "prior")
     assert [r.prior for r in got.orderBy("o").collect()] == [None, 5, 5, 9, 9, 9, 12, 12]
+
+
+def test_redelivered_messages_exact_under_fingerprint_collisions(spark):
+    from pyspark.sql import functions as F
+
+    root = data_dir("odd")
+
+    def coarse(value):
+        # Many different payloads share a length, so most groups collide.
+        return F.struct(F.length(value).alias("h1"))
+
+    assert_same(
+        broker.redelivered_messages(spark, root, fingerprint=coarse), duck(root),
+        broker.REDELIVERED_MESSAGES_SQL, "redelivered with colliding fingerprints",
+    )
