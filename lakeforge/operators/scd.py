@@ -83,6 +83,7 @@ def scd2_append(
     key: str,
     version_col: str,
     order_by: Sequence[str],
+    slice_col: Column | None = None,
 ) -> DataFrame:
     """Append one staging load to a version-numbered type-2 dimension.
 
@@ -91,9 +92,19 @@ def scd2_append(
     version in the target, or plus 0 for a new key.  A null key never
     matches, so its numbering restarts with each load.  The result is the
     distinct rows of target and numbered staging rows.
+
+    With ``slice_col`` (a value non-decreasing in ``order_by`` order, such as
+    the day of the first order column) the numbering is a two-level running
+    count, so a key with a very large load is spread over many tasks.
     """
-    seq = F.row_number().over(Window.partitionBy(key).orderBy(*_order_columns(order_by)))
-    numbered = staging.withColumn("_seq", seq)
+    if slice_col is None:
+        seq = F.row_number().over(Window.partitionBy(key).orderBy(*_order_columns(order_by)))
+        numbered = staging.withColumn("_seq", seq)
+    else:
+        sliced = staging.withColumn("_slice", slice_col).withColumn("_one", F.lit(1))
+        numbered = running_sum(sliced, [key], "_slice", _order_columns(order_by), "_one", "_seq").drop(
+            "_slice", "_one"
+        )
     versions = max_version(target.where(F.col(key).isNotNull()), [key], version_col)
     added = numbered.join(versions, key, "left").withColumn(
         version_col, (F.col("_seq") + F.coalesce(F.col("_max_version"), F.lit(0))).cast("int")

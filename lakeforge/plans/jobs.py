@@ -152,11 +152,15 @@ def scd2_job(
     key: str = "idColumn",
     version_col: str = "verColumn",
     order_by: tuple[str, ...] = ("Column3", "Column1", "Column2"),
+    slice_by_day: bool = True,
 ) -> str:
     """Append one staging load to the type-2 dimension and publish a new snapshot.
 
     The load starts from the last committed snapshot, so a retried load that
-    failed before publishing does not add its versions twice.
+    failed before publishing does not add its versions twice.  With
+    ``slice_by_day`` a key's staged rows are numbered per day of the first
+    order column and offset by earlier days, so one very large key does not
+    land in a single task.
     """
     current = latest_snapshot(spark, target_base)
     if current:
@@ -166,8 +170,9 @@ def scd2_job(
             f"`{f.name}` {f.dataType.simpleString()}" for f in staging.schema.fields if f.name != key
         ]
         target = spark.createDataFrame([], ", ".join(fields))
+    slice_col = F.to_date(F.col(order_by[0])) if slice_by_day else None
     merged = scd.scd2_append(target, staging.select(*[c for c in target.columns if c != version_col]),
-                             key, version_col, list(order_by))
+                             key, version_col, list(order_by), slice_col=slice_col)
     return publish_snapshot(merged, target_base)
 
 

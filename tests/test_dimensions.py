@@ -54,7 +54,8 @@ def test_scd2_replay_equals_load_by_load(spark, scale):
     )
     for n in _loads(feed):
         staging = feed.where(F.col("load_no") == n).drop("load_no")
-        target = scd.scd2_append(target, staging, "idColumn", "verColumn", dims.DIM_ORDER)
+        target = scd.scd2_append(target, staging, "idColumn", "verColumn", dims.DIM_ORDER,
+                                 slice_col=F.to_date("Column3") if n % 2 else None)
     replay = scd.scd2_replay(feed, "idColumn", "verColumn", dims.DIM_ORDER, "load_no")
     assert rows_of_spark(target) == rows_of_spark(replay)
 
