@@ -9,10 +9,11 @@ entities and values, with one edge per (entity, value) occurrence.
 Components are found by min-label propagation with pointer jumping
 (hash-to-min): every node repeatedly adopts the smallest label among its
 neighbours and among its label's label.  Each round is two aggregations and
-two joins.  Rounds stop when no label
-changes; labels shrink monotonically, so this terminates.  Each round's
-label table is written to the checkpoint folder, which both cuts the lineage
-and lets a lost executor's work be re-read instead of recomputed.
+two joins.  Rounds stop when no label changes; labels only shrink, so this
+terminates, and pointer jumping keeps the number of rounds near the log of
+the component diameter.  Each round's label table is written to the
+checkpoint folder, which cuts the lineage and lets a lost executor's work be
+re-read instead of recomputed.
 """
 
 from __future__ import annotations
