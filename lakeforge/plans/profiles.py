@@ -194,3 +194,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY {_INDEX_ORDER})
       WHERE doc_id IS NOT NULL)
 WHERE rn = 1
 """
+
+PROFILE_IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE d AS (SELECT uuid, cell, email FROM ({PROFILE_DECODE_SQL}) WHERE uuid IS NOT NULL),
+links AS (
+  SELECT uuid, 'c:' || regexp_replace(cell, '[()\\- ]', '', 'g') AS v FROM d
+  WHERE regexp_replace(cell, '[()\\- ]', '', 'g') <> ''
+  UNION SELECT uuid, 'm:' || lower(email) FROM d WHERE email IS NOT NULL
+  UNION SELECT uuid, 'u:' || uuid FROM d),
+edges AS (SELECT DISTINCT a.uuid AS x, b.uuid AS y FROM links a JOIN links b ON a.v = b.v),
+reach(x, y) AS (SELECT x, y FROM edges UNION SELECT r.x, e.y FROM reach r JOIN edges e ON r.y = e.x)
+SELECT x AS uuid, min(y) AS group_id, count(DISTINCT y) AS group_size FROM reach GROUP BY x
+"""

@@ -18,6 +18,7 @@ CASES = [
     (profiles.masked_profiles, profiles.MASKED_PROFILES_SQL),
     (profiles.enrich_profiles, profiles.ENRICH_PROFILES_SQL),
     (profiles.profile_index_docs, profiles.PROFILE_INDEX_DOCS_SQL),
+    (profiles.profile_identity_groups, profiles.PROFILE_IDENTITY_GROUPS_SQL),
     (posts.post_decode, posts.POST_DECODE_SQL),
     (posts.post_feed, posts.POST_FEED_SQL),
     (posts.place_max_favorites, posts.PLACE_MAX_FAVORITES_SQL),
