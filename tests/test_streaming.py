@@ -92,8 +92,9 @@ def test_post_feed_stream_upserts_latest_copy(spark, staged, scratch):
     assert rows_of_spark(rejects) == rows_of_spark(expected)
 
 
-def test_profile_stream_one_batch_equals_batch_query(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profile_stream_one_batch_equals_batch_query(spark, scale):
+    root = data_dir(scale)
     streamed = jobs.country_lookup_refresh(spark, root)
     assert rows_of_spark(streamed) == rows_of_spark(profiles.enrich_profiles(spark, root))
 
