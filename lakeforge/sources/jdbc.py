@@ -89,6 +89,27 @@ def key_range_predicates(column_sql: str, lower: int, upper: int, num_ranges: in
     return preds
 
 
+def string_range_predicates(column_sql: str, cuts: list[str]) -> list[str]:
+    """Disjoint predicates over a text key, split at the sorted ``cuts``.
+
+    The first range also takes the null keys, so every row is read exactly
+    once.  Cut points usually come from a sample of the key (for example
+    ``SELECT DISTINCT`` every n-th value inside the database).
+    """
+    cuts = sorted(set(cuts))
+
+    def lit(v: str) -> str:
+        return "'" + v.replace("'", "''") + "'"
+
+    if not cuts:
+        return ["1 = 1"]
+    preds = [f"{column_sql} < {lit(cuts[0])} OR {column_sql} IS NULL"]
+    for lo, hi in zip(cuts, cuts[1:]):
+        preds.append(f"{column_sql} >= {lit(lo)} AND {column_sql} < {lit(hi)}")
+    preds.append(f"{column_sql} >= {lit(cuts[-1])}")
+    return preds
+
+
 def read_in_ranges(
     read_where: Callable[[str], DataFrame], predicates: list[str]
 ) -> DataFrame:

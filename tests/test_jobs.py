@@ -176,3 +176,16 @@ def test_command_line_entry_points(spark, scratch):
                  "--output", out, "--interval", "available-now"])
     expected = word_count(text_records(spark.read.parquet(f"{root}/broker_records.parquet")))
     assert rows_of_spark(total_word_counts(spark, out)) == rows_of_spark(expected)
+
+
+def test_string_key_ranges_cover_every_row_once(spark, scratch):
+    from lakeforge.sources.jdbc import string_range_predicates
+
+    # Made-up product codes for the test, with a quote, a null and non-ASCII text.
+    rows = [(None,), ("S10_1",), ("S12_9",), ("S18'x",), ("Z",), ("é",), ("",), ("S12_9",)]
+    path = os.path.join(scratch, "codes")
+    spark.createDataFrame(rows, "code string").write.parquet(path)
+    for cuts in ([], ["S12"], ["S12", "S18'x", "T"]):
+        preds = string_range_predicates("`code`", cuts)
+        got = read_in_ranges(lambda p: spark.read.parquet(path).where(p), preds)
+        assert rows_of_spark(got) == rows_of_spark(spark.read.parquet(path))
