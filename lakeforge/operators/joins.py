@@ -49,3 +49,36 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     if lookup.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
+
+
+def salted_fanout_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    salt_buckets: int = 32,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Inner equi-join on ``key`` that splits the output of hot keys over tasks.
+
+    A key is hot when its share of the join's output (left rows x right rows)
+    exceeds ``1 / max_hot_keys``, so at most ``max_hot_keys`` keys are hot and
+    the hot-key list that is broadcast has a proven size bound.  Rows of hot
+    keys on the right get a salt from a hash of the row; their rows on the
+    left are repeated once per salt.  Each (key, salt) pair then joins in
+    its own task, and the result is exactly the plain join.
+    """
+    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
+    rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
+    fan = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_out"))
+    total = fan.select(F.sum("_out")).scalar()
+    hot = fan.where(F.col("_out") * F.lit(max_hot_keys) > total).select(key, F.lit(True).alias("_hot"))
+    hot = F.broadcast(hot)
+    salts = F.sequence(F.lit(0), F.lit(salt_buckets - 1))
+    left_salted = left.join(hot, key, "left").withColumn(
+        "_salt", F.explode(F.when(F.col("_hot"), salts).otherwise(F.array(F.lit(0))))
+    ).drop("_hot")
+    row_hash = F.xxhash64(*[F.col(c) for c in right.columns])
+    right_salted = right.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
+    ).drop("_hot")
+    return left_salted.join(right_salted, [key, "_salt"], "inner").drop("_salt")

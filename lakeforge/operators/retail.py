@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.functions.strings import digits_to_long, full_name, payment_record
+from lakeforge.operators.joins import salted_fanout_join
 
 CUSTOMER_PAYMENT_COLUMNS = [
     "customerNumber", "customerName", "contactFirstName", "contactLastName", "phone",
@@ -58,13 +59,19 @@ def order_products(orders: DataFrame, details: DataFrame, products: DataFrame) -
     return o.join(d, "orderNumber", "inner").join(p, "productCode", "inner").select(*ORDER_PRODUCT_COLUMNS)
 
 
-def retail_mart(cust_pay: DataFrame, order_prod: DataFrame) -> DataFrame:
+def retail_mart(cust_pay: DataFrame, order_prod: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Pair every payment with every order line of the same customer.
 
     p payments and n lines of a customer give p x n rows; customers lacking
     either side vanish.  Values are cast explicitly to the mart's declared
     types: the phone becomes a number only when it is all digits, money
     becomes floating point and the cheque amount is truncated toward zero.
+
+    By default a very active customer is split by AQE's skew-join handling,
+    which measures shuffle partitions at run time.  ``salt_buckets`` instead
+    salts the hot customers explicitly (see ``salted_fanout_join``), which
+    also splits a customer whose input is small but whose p x n output is
+    huge.
     """
     cp = cust_pay.select(
         "customerNumber",
@@ -90,7 +97,11 @@ def retail_mart(cust_pay: DataFrame, order_prod: DataFrame) -> DataFrame:
         F.col("MSRP").cast("double").alias("MSRP"),
         F.col("orderDate").alias("orderdate"),
     )
-    joined = cp.join(op, "customerNumber", "inner").withColumn(
+    if salt_buckets:
+        paired = salted_fanout_join(cp, op, "customerNumber", salt_buckets)
+    else:
+        paired = cp.join(op, "customerNumber", "inner")
+    joined = paired.withColumn(
         "customernumber", F.col("customerNumber").cast("string")
     )
     return joined.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in MART_SCHEMA])

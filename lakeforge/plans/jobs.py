@@ -75,6 +75,7 @@ def retail_load_job(
     export_path: str,
     feed_index: SearchIndex,
     run_id: int | None = None,
+    salt_buckets: int | None = None,
 ) -> None:
     """Export payment records, append the mart to its ORC table, index the search feed.
 
@@ -90,7 +91,7 @@ def retail_load_job(
     )
     csv_write(retail_ops.payment_export(cust_pay), export_path, header=True)
     orc_table_create(spark, database, table, retail_ops.MART_SCHEMA, location)
-    mart = retail_ops.retail_mart(cust_pay, order_prod).persist(StorageLevel.MEMORY_AND_DISK)
+    mart = retail_ops.retail_mart(cust_pay, order_prod, salt_buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         table_append(mart, f"`{database}`.`{table}`", retail_ops.MART_SCHEMA)
         feed_index.write(retail_ops.search_feed(mart), run_id)
@@ -191,6 +192,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--index", default="custvisit")
     r.add_argument("--index-nodes")
     r.add_argument("--index-path")
+    r.add_argument("--salt-buckets", type=int, default=None,
+                   help="split the payment-by-line pairs of very active customers over this many tasks")
     s1 = sub.add_parser("scd1")
     s1.add_argument("--history", required=True)
     s1.add_argument("--delta", required=True)
@@ -217,6 +220,7 @@ def main(argv: list[str] | None = None) -> None:
             spark, RetailSources(conn=conn, root=args.parquet_root, num_ranges=args.ranges),
             args.mart_database, args.mart_table, args.mart_location, args.export,
             SearchIndex(args.index, nodes=args.index_nodes, path=args.index_path),
+            salt_buckets=args.salt_buckets,
         )
     elif args.job == "scd1":
         scd1_job(spark, args.history, args.delta, header=not args.no_header, single_file=args.single_file)

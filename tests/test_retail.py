@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, data_dir, duck
+from compare import assert_same, data_dir, duck, rows_of_spark
 from lakeforge.plans import retail
 
 CASES = [
@@ -99,3 +99,24 @@ def test_customer_segments(spark):
     }
     assert sorted(means) == list(range(len(means))) and len(means) <= 4
     assert [means[k] for k in sorted(means)] == sorted(means.values(), reverse=True)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_salted_mart_equals_plain_join(spark, scale):
+    from lakeforge.operators import retail as retail_ops
+
+    root = data_dir(scale)
+    cp, op = retail.customer_payments(spark, root), retail.order_products(spark, root)
+    salted = retail_ops.retail_mart(cp, op, salt_buckets=7)
+    assert rows_of_spark(salted) == rows_of_spark(retail.retail_mart(spark, root))
+
+
+def test_salted_join_splits_a_hot_key(spark):
+    from lakeforge.operators.joins import salted_fanout_join
+
+    # One key holds most rows on both sides; two cold keys hold one row each.
+    left = spark.createDataFrame([(1, i) for i in range(30)] + [(2, 0), (3, 0)], "k int, a int")
+    right = spark.createDataFrame([(1, j) for j in range(40)] + [(2, 1), (4, 1)], "k int, b int")
+    joined = salted_fanout_join(left, right, "k", salt_buckets=5, max_hot_keys=2)
+    assert rows_of_spark(joined) == rows_of_spark(left.join(right, "k"))
+    assert joined.count() == 30 * 40 + 1
