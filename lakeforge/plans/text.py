@@ -38,8 +38,8 @@ def approx_top_words(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return top.select("word", F.col("count").alias("est_count"))
 
 
-def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated size of the case-folded vocabulary (HyperLogLog++)."""
+def approx_distinct_words(spark: SparkSession, root: str, rsd: float = 0.015) -> DataFrame:
+    """Estimated size of the case-folded vocabulary (HyperLogLog++, 2^13 registers)."""
     texts = _texts(spark, root).where(F.col("value").isNotNull())
     words = texts.select(F.explode(terms("value")).alias("term"))
     return words.agg(F.approx_count_distinct("term", rsd).alias("approx_terms"))
