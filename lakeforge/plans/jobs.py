@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators import retail as retail_ops
 from lakeforge.operators import scd
+from lakeforge.operators.weblog import parse_weblog, weblog_rejects
 from lakeforge.sources.files import QUOTE_CSV_SCHEMA, csv_scan
 from lakeforge.sources.jdbc import JdbcConnection, jdbc_partitioned, jdbc_table
 from lakeforge.sources.sinks import (
@@ -177,6 +178,24 @@ def scd2_job(
     return publish_snapshot(merged, target_base)
 
 
+def weblog_load_job(
+    spark: SparkSession, lines: DataFrame, parsed_base: str, rejects_base: str
+) -> tuple[str, str]:
+    """Parse raw access-log lines; publish the parsed rows and the rejected lines.
+
+    Lines with fewer than 17 comma-separated tokens go to the rejects table
+    with their token count.  Both outputs are new snapshots, so a rerun never
+    overwrites what a reader is using.
+    """
+    lines = lines.select("value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed = publish_snapshot(parse_weblog(lines), parsed_base)
+        rejects = publish_snapshot(weblog_rejects(lines), rejects_base)
+        return parsed, rejects
+    finally:
+        lines.unpersist()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lakeforge.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -203,6 +222,10 @@ def main(argv: list[str] | None = None) -> None:
     s1d.add_argument("--target", required=True)
     s1d.add_argument("--staging", required=True, help="parquet folder of the staging load")
     s1d.add_argument("--rejects", required=True)
+    wl = sub.add_parser("weblog")
+    wl.add_argument("--lines", required=True, help="folder of raw access-log text files")
+    wl.add_argument("--parsed", required=True)
+    wl.add_argument("--rejects", required=True)
     s2 = sub.add_parser("scd2")
     s2.add_argument("--target", required=True)
     s2.add_argument("--staging", required=True, help="parquet folder of the staging load")
@@ -224,6 +247,8 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "scd1":
         scd1_job(spark, args.history, args.delta, header=not args.no_header, single_file=args.single_file)
+    elif args.job == "weblog":
+        weblog_load_job(spark, spark.read.text(args.lines), args.parsed, args.rejects)
     elif args.job == "scd1-distinct":
         scd1_distinct_job(spark, args.target, spark.read.parquet(args.staging), args.rejects)
     else:

@@ -189,3 +189,18 @@ def test_string_key_ranges_cover_every_row_once(spark, scratch):
         preds = string_range_predicates("`code`", cuts)
         got = read_in_ranges(lambda p: spark.read.parquet(path).where(p), preds)
         assert rows_of_spark(got) == rows_of_spark(spark.read.parquet(path))
+
+
+def test_weblog_load_job_from_text_files(spark, scratch):
+    from lakeforge.plans import weblog
+    from lakeforge.plans.jobs import main as batch_main
+
+    root = data_dir("odd")
+    text_dir = os.path.join(scratch, "logs")
+    spark.read.parquet(f"{root}/weblog_lines.parquet").write.text(text_dir)
+    parsed_base, rejects_base = os.path.join(scratch, "parsed"), os.path.join(scratch, "rejects")
+    batch_main(["weblog", "--lines", text_dir, "--parsed", parsed_base, "--rejects", rejects_base])
+    parsed = spark.read.parquet(latest_snapshot(spark, parsed_base))
+    rejects = spark.read.parquet(latest_snapshot(spark, rejects_base))
+    assert rows_of_spark(parsed) == rows_of_spark(weblog.weblog_parse(spark, root))
+    assert rows_of_spark(rejects) == rows_of_spark(weblog.weblog_rejects(spark, root))
