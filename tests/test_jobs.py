@@ -204,3 +204,16 @@ def test_weblog_load_job_from_text_files(spark, scratch):
     rejects = spark.read.parquet(latest_snapshot(spark, rejects_base))
     assert rows_of_spark(parsed) == rows_of_spark(weblog.weblog_parse(spark, root))
     assert rows_of_spark(rejects) == rows_of_spark(weblog.weblog_rejects(spark, root))
+
+
+def test_connection_settings_never_show_the_password(scratch):
+    from lakeforge.sources.jdbc import JdbcConnection
+
+    path = os.path.join(scratch, "conn.properties")
+    # Made-up connection settings for the test.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("driver=org.example.Driver\nhost=jdbc:example://db\nport=3306\nuser=loader\npass=not-a-real-secret\n")
+    conn = JdbcConnection.from_properties_file(path, "shop")
+    assert conn.url == "jdbc:example://db:3306/shop"
+    assert conn.properties()["password"] == "not-a-real-secret"
+    assert "not-a-real-secret" not in repr(conn) and "not-a-real-secret" not in str(conn)
