@@ -1,0 +1 @@
+"""Micro-batch stream runner and the streaming jobs."""
