@@ -1,19 +1,15 @@
-"""Connected components of entities linked through shared attribute values.
+"""Connected components of large graphs.
 
-Entities (for example profile ids) are linked when they share an attribute
-value (a phone number, an e-mail address).  Instead of emitting every pair
-of entities that share a value, which is quadratic in the size of a popular
-value, each value becomes a hub node: the graph is bipartite between
-entities and values, with one edge per (entity, value) occurrence.
+Components are found by contracting the graph to stars: in each round every
+node's larger neighbours are linked to its smallest one, then its smaller
+neighbours are. Edges only ever move towards smaller nodes, so the rounds end
+by themselves, after about the logarithm of the longest chain, and no round
+holds more edges than the first. Each round is checkpointed, which cuts the
+lineage and lets a lost executor's work be re-read.
 
-Components are found by min-label propagation with pointer jumping
-(hash-to-min): every node repeatedly adopts the smallest label among its
-neighbours and among its label's label.  Each round is two aggregations and
-two joins.  Rounds stop when no label changes; labels only shrink, so this
-terminates, and pointer jumping keeps the number of rounds near the log of
-the component diameter.  Each round's label table is written to the
-checkpoint folder, which cuts the lineage and lets a lost executor's work be
-re-read instead of recomputed.
+Entities (for example profile ids) can be linked through shared attribute
+values (a phone number, an e-mail address). Each value is then a hub node:
+one edge per occurrence instead of one per pair of entities.
 """
 
 from __future__ import annotations
@@ -24,12 +20,39 @@ from pyspark.sql import functions as F
 from lakeforge.session import checkpoint_root
 
 
-def connected_components(
-    links: DataFrame,
-    entity_col: str = "entity",
-    value_col: str = "value",
-    max_rounds: int = 100,
-) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Every node of ``edges`` (columns ``a`` and ``b``) with its component's smallest node.
+
+    Returns ``(node, component)``. Loops, repeated edges and edges with a null
+    end are allowed; a node with only a loop is its own component.
+    """
+    checkpoint_root(edges.sparkSession)
+    given = edges.where("a is not null and b is not null").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    stars, last = given.where("u <> v"), None
+    while True:
+        smallest = (
+            stars.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))).alias("e"))
+            .groupBy(F.col("e.u").alias("v"))
+            .agg(F.min("e.v").alias("m"))
+            .select("v", F.least("v", "m").alias("m"))
+        )
+        larger = stars.join(smallest, "v").select("u", F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        stars = (
+            larger.join(least, "u")
+            .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+            .distinct()
+            .checkpoint()
+        )
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == last:
+            break
+        last = state
+    loops = given.select(F.col("v").alias("node")).union(given.select("u")).distinct()
+    return loops.join(stars.withColumnRenamed("u", "node"), "node", "left").select("node", F.coalesce("v", "node").alias("component"))
+
+
+def connected_components(links: DataFrame, entity_col: str = "entity", value_col: str = "value") -> DataFrame:
     """Component of every entity in ``links`` (entity, value) pairs.
 
     Returns ``(entity, component)`` where ``component`` is the smallest
@@ -37,46 +60,10 @@ def connected_components(
     in ``links``; the caller adds them as singletons.  Value nodes are
     prefixed so they never collide with entity ids, and sort after them.
     """
-    checkpoint_root(links.sparkSession)
-    edges = links.select(
-        F.concat(F.lit("e"), F.col(entity_col)).alias("a"),
-        F.concat(F.lit("v"), F.col(value_col)).alias("b"),
-    ).distinct()
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least("m", "a").alias("label")
+    labels = component_labels(
+        links.select(F.concat(F.lit("e"), F.col(entity_col)).alias("a"), F.concat(F.lit("v"), F.col(value_col)).alias("b"))
     )
-
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours.
-        neighbour = (
-            both.join(labels.withColumnRenamed("node", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("n_label"))
-            .withColumnRenamed("a", "node")
-        )
-        # Pointer jumping: a node also adopts its label's own label.
-        jump = labels.join(
-            labels.select(F.col("node").alias("label"), F.col("label").alias("j_label")), "label", "left"
-        )
-        updated = (
-            jump.join(neighbour, "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("n_label", "label"), F.coalesce("j_label", "label")).alias("new"),
-                F.col("label").alias("old"),
-            )
-            .checkpoint()
-        )
-        labels = updated.select("node", F.col("new").alias("label"))
-        if updated.where(F.col("new") != F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    entities = labels.where(F.col("node").startswith("e"))
-    return entities.select(
+    return labels.where(F.col("node").startswith("e")).select(
         F.substring("node", 2, 2147483647).alias(entity_col),
-        F.substring("label", 2, 2147483647).alias("component"),
+        F.substring("component", 2, 2147483647).alias("component"),
     )
