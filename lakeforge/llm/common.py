@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -45,6 +46,19 @@ def splitters_below(key: Column, splitters: Column, count: int, inclusive: bool)
     return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), descend)
 
 
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of ``texts`` in order, and each text's number of words.
+
+    Words are what white space (blank, tab, line breaks) parts, with A-Z in
+    lower case. Null texts have none.
+    """
+    words = [(t or "").encode("utf-8", "surrogatepass").lower().split() for t in texts]
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    flat = np.empty(int(counts.sum()), dtype=object)
+    flat[:] = list(chain.from_iterable(words))
+    return pd.util.hash_array(flat, categorize=False), counts
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Re-cut batches sorted by ``key`` so that no group is split between two frames.
 

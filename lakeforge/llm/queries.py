@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeforge.llm.embedding_dedup import link_embeddings
 from lakeforge.llm.exact_dedup import mark_duplicates
+from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.packing import pack_documents
 from lakeforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
+from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
 from lakeforge.llm.warc import archive_pages
 
 
@@ -67,3 +69,24 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document, packed into sequences of 2048 tokens."""
     return pack_documents(_table(spark, root, "documents"))
+
+
+def _bucket(count: int) -> Column:
+    """A document's fixed fold: the CRC-32 of its identifier as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % count
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; one fold in five is held out from learning."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = _bucket(5) == 0
+    model = learn_toxicity(documents, _table(spark, root, "labels").where(~held_out))
+    return score_toxicity(documents, model, out_col="score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likelihood under the language models; one fold in ten is held out from learning."""
+    scored = score_documents(_table(spark, root, "documents"), trains=_bucket(10) != 0)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
