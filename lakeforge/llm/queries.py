@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeforge.llm.embedding_dedup import link_embeddings
 from lakeforge.llm.exact_dedup import mark_duplicates
 from lakeforge.llm.language_model import score_documents
+from lakeforge.llm.ngram_join import near_duplicates
 from lakeforge.llm.packing import pack_documents
 from lakeforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
@@ -90,3 +91,8 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Every document's likelihood under the language models; one fold in ten is held out from learning."""
     scored = score_documents(_table(spark, root, "documents"), trains=_bucket(10) != 0)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its component of texts that share three quarters of their five-word shingles."""
+    return near_duplicates(_table(spark, root, "documents"))
