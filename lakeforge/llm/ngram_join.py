@@ -211,3 +211,20 @@ def _searcher(percent: int, verify: bool):
                 yield pd.DataFrame(rows, columns=["group", "a", "b"])
 
     return search
+
+
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
+    """One row of each group of near-duplicates, with its own columns; see ``near_duplicates``.
+
+    Rows are told apart by identifier and text together, so a repeated or null
+    identifier costs no text. Of fully repeated rows one stays. Texts without
+    words are no duplicates of each other.
+    """
+    row = "identifier and text"
+    keyed = docs.withColumn(row, F.xxhash64(id_col, text_col))
+    found = shared_table(near_duplicates(keyed, text_col, row, words, percent), "near-duplicates")
+    kept = keyed.join(found.where(F.col(row) == F.col("component_id")).select(row).distinct(), row, "left_semi")
+    repeated = found.groupBy(row).count().where("count > 1").select(row)
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+    return kept.select(*[f"`{c}`" for c in docs.columns])

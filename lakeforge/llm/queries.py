@@ -77,11 +77,16 @@ def _bucket(count: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % count
 
 
+def learning_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labels to learn from: all but one fold in five."""
+    return _table(spark, root, "labels").where(_bucket(5) != 0)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity; one fold in five is held out from learning."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     held_out = _bucket(5) == 0
-    model = learn_toxicity(documents, _table(spark, root, "labels").where(~held_out))
+    model = learn_toxicity(documents, learning_labels(spark, root))
     return score_toxicity(documents, model, out_col="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
