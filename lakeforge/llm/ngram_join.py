@@ -68,8 +68,8 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def _signatures(docs: DataFrame, length: int) -> DataFrame:
-    """Per row of ``id``, ``t``: the set's size, digest, count vector, tree keys and the set itself."""
+def _signatures(docs: DataFrame, length: int, with_set: bool) -> DataFrame:
+    """Per row of ``id``, ``t``: the set's size, digest and tree keys; ``with_set`` also its count vector and tokens."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
@@ -77,18 +77,20 @@ def _signatures(docs: DataFrame, length: int) -> DataFrame:
                 batch = whole.iloc[low : low + 1000]
                 hashes, counts = word_hashes(batch["t"].tolist())
                 sets = [shingle_set(w, length) for w in np.split(hashes, np.cumsum(counts)[:-1])]
-                yield pd.DataFrame(
+                frame = pd.DataFrame(
                     {
-                        "id": batch["id"].astype("Int64"),
+                        "id": batch["id"].astype("Int64").to_numpy(),
                         "n": [len(s) for s in sets],
                         "digest": [np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(s * _MIX ^ (s >> np.uint64(17)))]).tobytes() if len(s) else None for s in sets],
-                        "vector": [count_vector(s).tobytes() for s in sets],
                         "keys": [tree_keys(s) if len(s) else [] for s in sets],
-                        "tokens": [s.tobytes() for s in sets],
                     }
                 )
+                if with_set:
+                    frame["vector"] = [count_vector(s).tobytes() for s in sets]
+                    frame["tokens"] = [s.tobytes() for s in sets]
+                yield frame
 
-    return docs.mapInPandas(sign, "id long, n long, digest binary, vector binary, keys array<long>, tokens binary")
+    return docs.mapInPandas(sign, "id long, n long, digest binary, keys array<long>" + ", vector binary, tokens binary" * with_set)
 
 
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
@@ -103,17 +105,19 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("t"))
-    signed = shared_table(_signatures(rows, words), "shingle-sets")
+    signed = shared_table(_signatures(rows, words, with_set=False), "shingle-keys")
     named = signed.where("digest is not null and id is not null")
     # Equal sets are one point; the smallest identifier stands for them.
     members = named.select("id", "digest", "n")
     standing = members.groupBy("digest", "n").agg(F.min("id").alias("point"))
     copies = members.join(standing, ["digest", "n"]).where("id <> point").select(F.col("id").alias("a"), F.col("point").alias("b"))
-    points = named.join(standing.select("digest", "n", F.col("point").alias("id")), ["digest", "n", "id"], "left_semi")
-
-    keyed = points.select("id", F.posexplode("keys").alias("tree", "key"))
+    keyed = named.join(standing.select("digest", "n", F.col("point").alias("id")), ["digest", "n", "id"], "left_semi")
+    keyed = keyed.select("id", F.posexplode("keys").alias("tree", "key"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("held")).where("held > 1")
     placed = shared_table(keyed.join(shared, "key"), "tree-members")
+    # Full sets are made only for points that share a tree with another.
+    met = rows.join(placed.select("id").distinct(), "id", "left_semi")
+    points = shared_table(_signatures(met, words, with_set=True).dropDuplicates(["id", "digest"]), "shingle-sets")
 
     votes = placed.where("id <> leader").groupBy("id", "leader").count()
     order = Window.partitionBy("id").orderBy(F.desc("count"), "leader")

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.common import shared_table, shuffle_partitions
+
 PATTERNS = (
     r"\b[A-Z]{4,}(?:\W+[A-Z]{4,}){2}",
     r"[!?]{3,}",
@@ -96,56 +98,92 @@ def fit_linear(features: np.ndarray, targets: np.ndarray, weight: np.ndarray, pe
     return w
 
 
-def fit_toxicity(texts: list[str], toxic: np.ndarray, share: float, voters: int = 150, classifier_cues: int = 1500) -> ToxicityModel:
-    """Fit on texts with 0/1 labels; ``share`` is the true share of toxic texts, which the sample may exceed."""
-    toxic = np.asarray(toxic, dtype=np.float64)
+def fit_toxicity(found: list[np.ndarray], toxic: np.ndarray, ranked: list[str], share: float, voters: int = 150) -> ToxicityModel:
+    """Fit on the features ``found`` in each text: numbers of ``ranked`` cues, strongest first, then of patterns.
+
+    ``toxic`` holds the texts' 0/1 labels and ``share`` the true share of
+    toxic texts, which the sample may exceed.
+    """
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel()
-    found = [cues(t) for t in texts]
-    often = {1: Counter(), 0: Counter()}
-    for own, label in zip(found, toxic, strict=True):
-        often[int(label)].update(own)
-    ones, zeros = toxic.sum(), len(toxic) - toxic.sum()
-    least = max(2, 0.002 * ones)
-
-    def strength(cue: str) -> float:
-        a, b = often[1][cue] / ones, often[0][cue] / zeros
-        return (a - b) / np.sqrt(b * (1 - b) / zeros + a * (1 - a) / ones + 1 / len(toxic) ** 1.5)
-
-    ranked = sorted((c for c, n in often[1].items() if n >= least), key=lambda c: (-strength(c), c))[:classifier_cues]
-    place = {c: i for i, c in enumerate(ranked)}
-    x = np.zeros((len(texts), len(ranked) + len(PATTERNS)), dtype=np.float32)
-    for row, own in enumerate(found):
-        x[row, [place[c] for c in own & place.keys()]] = 1
-        x[row, len(ranked) :] = [re.search(p, texts[row]) is not None for p in PATTERNS]
+    x = np.zeros((len(found), len(ranked) + len(PATTERNS)), dtype=np.float32)
+    for row, features in enumerate(found):
+        x[row, features] = 1
     votes = np.hstack([x[:, : min(voters, len(ranked))], x[:, len(ranked) :]]).astype(np.float64)
-    posterior = label_posteriors(votes, toxic)
-    weight = np.where(toxic > 0, share / ones, (1 - share) / zeros)
-    w = fit_linear(x, posterior, weight, penalty=2e-5)
-    return ToxicityModel(float(w[-1]), {c: float(w[i]) for c, i in place.items()}, tuple(map(float, w[len(ranked) : -1])))
-
-
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 6000, text_col: str = "text", id_col: str = "doc_id", label_col: str = "toxic") -> ToxicityModel:
+    weight = np.where(toxic > 0, share / toxic.sum(), (1 - share) / (len(toxic) - toxic.sum()))
+    w = fit_linear(x, label_posteriors(votes, toxic), weight, penalty=2e-5)
+    return ToxicityModel(float(w[-1]), {c: float(w[i]) for i, c in enumerate(ranked)}, tuple(map(float, w[len(ranked) : -1])))
+
+
+def rank_cues(sample: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
+    """The cues of ``sample`` (columns ``t``, ``y``) that set toxic texts apart, strongest first."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            both = (Counter(), Counter())
+            for text, label in zip(batch["t"], batch["y"], strict=True):
+                both[label].update(cues(text))
+            for label, often in enumerate(both):
+                yield pd.DataFrame({"cue": list(often), "toxic": [n * label for n in often.values()], "clean": [n * (1 - label) for n in often.values()]})
+
+    a, b = F.col("toxic") / toxic, F.col("clean") / clean
+    strength = (a - b) / F.sqrt(a * (1 - a) / toxic + b * (1 - b) / clean + (toxic + clean) ** -1.5)
+    return [
+        r.cue
+        for r in sample.mapInPandas(count, "cue string, toxic long, clean long")
+        .groupBy("cue")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= max(2, 0.002 * toxic))
+        .orderBy(strength.desc(), "cue")
+        .limit(limit)
+        .collect()
+    ]
+
+
+def learn_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 6000,
+    classifier_cues: int = 1500,
+    text_col: str = "text",
+    id_col: str = "doc_id",
+    label_col: str = "toxic",
+) -> ToxicityModel:
     """Fit a model on at most ``sample_rows`` labelled documents, half of them toxic where there are enough.
 
     ``labels`` holds the identifiers and 0/1 labels to learn from; null labels
     are left out, and an identifier with both labels counts as toxic. Without
     documents of both classes the model scores every text low.
     """
-    given = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("y"))
+    given = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).cast("int").alias("y"))
     counts = {r.y: r["count"] for r in given.groupBy("y").count().collect()}
-    half = sample_rows // 2
-    chosen = [given.where(F.col("y") == y).orderBy(F.xxhash64(id_col), id_col).limit(half) for y in (0, 1)]
+    chosen = [given.where(F.col("y") == y).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows // 2) for y in (0, 1)]
     picked = chosen[0].union(chosen[1]).select(F.col(id_col).alias("picked"), "y")
-    rows = (
+    sample = shared_table(
         docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"))
         .join(F.broadcast(picked), F.col("id") == F.col("picked"))
-        .select("id", "y", "t")
-        .orderBy(F.xxhash64("id"), "id", "t")
+        .select("t", "y")
+        .orderBy(F.xxhash64("t"), "t")
         .limit(sample_rows)
-        .collect()
+        .repartition(shuffle_partitions(docs.sparkSession)),
+        "labelled-sample",
     )
-    return fit_toxicity([r.t for r in rows], np.array([r.y for r in rows]), counts.get(1, 0) / max(1, sum(counts.values())))
+    texts = {r.y: r["count"] for r in sample.groupBy("y").count().collect()}
+    if len(texts) < 2:
+        return ToxicityModel()
+    ranked = rank_cues(sample, texts[1], texts[0], classifier_cues)
+
+    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place = {c: i for i, c in enumerate(ranked)}
+        for batch in batches:
+            found = [
+                sorted(place[c] for c in cues(t) & place.keys()) + [len(place) + i for i, p in enumerate(PATTERNS) if re.search(p, t)]
+                for t in batch["t"]
+            ]
+            yield pd.DataFrame({"y": batch["y"], "found": found})
+
+    rows = sample.mapInPandas(features, "y int, found array<int>").toPandas()
+    return fit_toxicity(list(rows["found"]), rows["y"].to_numpy(np.float64), ranked, counts.get(1, 0) / sum(counts.values()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col: str = "toxicity") -> DataFrame:
