@@ -12,6 +12,7 @@ from lakeforge.llm.exact_dedup import mark_duplicates
 from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.ngram_join import near_duplicates
 from lakeforge.llm.packing import pack_documents
+from lakeforge.llm.piece_lattice import encode_documents, piece_table
 from lakeforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
 from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
@@ -101,3 +102,9 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its component of texts that share three quarters of their five-word shingles."""
     return near_duplicates(_table(spark, root, "documents"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's whole text as ids of a 32,000-piece vocabulary."""
+    encoded = encode_documents(_table(spark, root, "documents"), piece_table(spark))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
