@@ -46,6 +46,13 @@ def splitters_below(key: Column, splitters: Column, count: int, inclusive: bool)
     return F.aggregate(F.array(*[F.lit(s) for s in steps]), F.lit(0), descend)
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The batches in frames of at most ``rows`` rows, so that a frame's words fit beside the executor's heap."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.iloc[low : low + rows]
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts`` in order, and each text's number of words.
 

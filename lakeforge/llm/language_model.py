@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import shared_table, word_hashes
+from lakeforge.llm.common import shared_table, slices, word_hashes
 from lakeforge.llm.recurrent import GatedModel, Parameters
 
 #: Stands for the end of a text among the word hashes.
@@ -41,7 +41,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word, n): how often each word hash occurs in column ``t``, ends included."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             words, n = np.unique(_with_ends(batch["t"])[0], return_counts=True)
             yield pd.DataFrame({"word": words, "n": n})
 
@@ -93,10 +93,9 @@ def train_model(texts: DataFrame, lexicon: Lexicon, counts: np.ndarray, tokens:
             words, start = shared.value
             model = GatedModel(counts, hidden, parameters={k: v.copy() for k, v in start.items()})
             own: list[np.ndarray] = []
-            for batch in batches:
-                if len(batch):
-                    hashes, lengths = _with_ends(batch["t"])
-                    own += np.split(words.look_up(hashes)[1], np.cumsum(lengths)[:-1])
+            for batch in slices(batches):
+                hashes, lengths = _with_ends(batch["t"])
+                own += np.split(words.look_up(hashes)[1], np.cumsum(lengths)[:-1])
             # Texts of like length run together, so few steps have few texts.
             own.sort(key=len)
             groups = [own[i : i + BATCH] for i in range(0, len(own), BATCH)]
@@ -160,28 +159,26 @@ def score_documents(
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, trained = shared.value
         model = GatedModel(numbered, hidden, parameters=trained)
-        for whole in batches:
-            for low in range(0, len(whole), 2500):
-                batch = whole.iloc[low : low + 2500]
-                hashes, lengths = _with_ends(batch["t"])
-                n, number = words.look_up(hashes)
-                text = np.repeat(np.arange(len(batch)), lengths)
-                share_of = np.where(n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING), 0.0)
-                stops = np.cumsum(lengths)[:-1]
-                rare = np.split(np.where(n < 0, hashes, 0), stops)
-                yield pd.DataFrame(
-                    {
-                        "id": batch["id"],
-                        "trained": batch["trained"],
-                        "n_tokens": lengths,
-                        "n_common": np.bincount(text, weights=n > 0, minlength=len(batch)).astype(np.int64),
-                        "common": np.bincount(text, weights=share_of, minlength=len(batch)),
-                        "common_other": np.bincount(text, weights=share_of * (number == 0), minlength=len(batch)),
-                        "n_other": np.bincount(text, weights=number == 0, minlength=len(batch)).astype(np.int64),
-                        "recurrent": model.log_chances(np.split(number, stops)) / math.log(10),
-                        "rare": [x[x != 0] for x in rare],
-                    }
-                )
+        for batch in slices(batches, 1500):
+            hashes, lengths = _with_ends(batch["t"])
+            n, number = words.look_up(hashes)
+            text = np.repeat(np.arange(len(batch)), lengths)
+            share_of = np.where(n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING), 0.0)
+            stops = np.cumsum(lengths)[:-1]
+            rare = np.split(np.where(n < 0, hashes, 0), stops)
+            yield pd.DataFrame(
+                {
+                    "id": batch["id"],
+                    "trained": batch["trained"],
+                    "n_tokens": lengths,
+                    "n_common": np.bincount(text, weights=n > 0, minlength=len(batch)).astype(np.int64),
+                    "common": np.bincount(text, weights=share_of, minlength=len(batch)),
+                    "common_other": np.bincount(text, weights=share_of * (number == 0), minlength=len(batch)),
+                    "n_other": np.bincount(text, weights=number == 0, minlength=len(batch)).astype(np.int64),
+                    "recurrent": model.log_chances(np.split(number, stops)) / math.log(10),
+                    "rare": [x[x != 0] for x in rare],
+                }
+            )
 
     schema = f"id {dict(rows.dtypes)['id']}, trained boolean, n_tokens long, n_common long, common double, common_other double, n_other long, recurrent double, rare array<long>"
     scored = shared_table(rows.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")

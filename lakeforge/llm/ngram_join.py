@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import Forest, shared_table, shuffle_partitions, whole_groups, word_hashes
+from lakeforge.llm.common import Forest, shared_table, shuffle_partitions, slices, whole_groups, word_hashes
 from lakeforge.llm.count_tree import candidate_pairs, count_vector
 from lakeforge.operators.graph import component_labels
 
@@ -72,23 +72,21 @@ def _signatures(docs: DataFrame, length: int, with_set: bool) -> DataFrame:
     """Per row of ``id``, ``t``: the set's size, digest and tree keys; ``with_set`` also its count vector and tokens."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for whole in batches:
-            for low in range(0, len(whole), 1000):
-                batch = whole.iloc[low : low + 1000]
-                hashes, counts = word_hashes(batch["t"].tolist())
-                sets = [shingle_set(w, length) for w in np.split(hashes, np.cumsum(counts)[:-1])]
-                frame = pd.DataFrame(
-                    {
-                        "id": batch["id"].astype("Int64").to_numpy(),
-                        "n": [len(s) for s in sets],
-                        "digest": [np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(s * _MIX ^ (s >> np.uint64(17)))]).tobytes() if len(s) else None for s in sets],
-                        "keys": [tree_keys(s) if len(s) else [] for s in sets],
-                    }
-                )
-                if with_set:
-                    frame["vector"] = [count_vector(s).tobytes() for s in sets]
-                    frame["tokens"] = [s.tobytes() for s in sets]
-                yield frame
+        for batch in slices(batches):
+            hashes, counts = word_hashes(batch["t"].tolist())
+            sets = [shingle_set(w, length) for w in np.split(hashes, np.cumsum(counts)[:-1])]
+            frame = pd.DataFrame(
+                {
+                    "id": batch["id"].astype("Int64").to_numpy(),
+                    "n": [len(s) for s in sets],
+                    "digest": [np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(s * _MIX ^ (s >> np.uint64(17)))]).tobytes() if len(s) else None for s in sets],
+                    "keys": [tree_keys(s) if len(s) else [] for s in sets],
+                }
+            )
+            if with_set:
+                frame["vector"] = [count_vector(s).tobytes() for s in sets]
+                frame["tokens"] = [s.tobytes() for s in sets]
+            yield frame
 
     return docs.mapInPandas(sign, "id long, n long, digest binary, keys array<long>" + ", vector binary, tokens binary" * with_set)
 
