@@ -49,7 +49,8 @@ def enrich_profiles(
         key_prefix(strip_phone("cell"), CUSTOMER_KEY_LENGTH).alias("_visit_key"),
     )
     c = country.select(F.upper("city").alias("_city_key"), F.col("country").alias("countrycd"))
-    w = weblog.where(F.length("username") <= CUSTOMER_KEY_LENGTH).select(
+    # Stripped cell numbers hold none of these characters, so anonymous visitors ("-") can't match.
+    w = weblog.where((F.length("username") <= CUSTOMER_KEY_LENGTH) & ~F.col("username").rlike("[-()]")).select(
         F.col("username").alias("_visit_key"), "ip", "dt", "day", "month", "time1", "yr", "hr",
         "mt", "sec", "verb", F.col("page").alias("weblog_page"), "statuscd",
     )

@@ -27,15 +27,18 @@ STATUS_XML_SCHEMA = T.StructType(
 )
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multi_line: bool = False) -> DataFrame:
     """Comma-separated files with the declared schema (no inference pass).
 
-    Multi-line quoted fields are allowed, so comments with line breaks survive.
+    A quoted empty value stays an empty string; only a missing one is null.
+    ``multi_line`` reads quoted fields with line breaks, at the price of one
+    task per file.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("nullValue", "\u0000")
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)

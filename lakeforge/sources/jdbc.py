@@ -117,11 +117,15 @@ def read_in_ranges(
     return reduce(DataFrame.unionByName, [read_where(p) for p in predicates])
 
 
+def quoted_column(spark: SparkSession, url: str, column: str) -> str:
+    """``column`` as the database behind ``url`` quotes identifiers."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+
+
 def jdbc_key_bounds(spark: SparkSession, conn: JdbcConnection, table: str, column: str) -> tuple[int, int]:
     """Smallest and largest key, computed inside the database."""
-    row = jdbc_query(
-        spark, conn, f'SELECT MIN("{column}") AS lo, MAX("{column}") AS hi FROM {table}', "bounds"
-    ).first()
+    key = quoted_column(spark, conn.url, column)
+    row = jdbc_query(spark, conn, f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}", "bounds").first()
     values = {k.lower(): v for k, v in row.asDict().items()}
     return (int(values["lo"] or 0), int(values["hi"] or 0))
 
@@ -139,7 +143,7 @@ def jdbc_partitioned(
     miss keys outside fixed guesses; every row is read exactly once.
     """
     lo, hi = jdbc_key_bounds(spark, conn, table, column)
-    preds = key_range_predicates(f'"{column}"', lo, hi, num_ranges)
+    preds = key_range_predicates(quoted_column(spark, conn.url, column), lo, hi, num_ranges)
     return spark.read.jdbc(conn.url, table, predicates=preds, properties=conn.properties())
 
 

@@ -43,7 +43,7 @@ def csv_write(df: DataFrame, path: str, header: bool = True) -> None:
 
 def csv_write_single(df: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite a CSV folder with exactly one part file (small outputs only)."""
-    csv_write(df.coalesce(1), path, header)
+    csv_write(df.repartition(1), path, header)
 
 
 def text_pairs(df: DataFrame, key: str, count: str) -> DataFrame:
@@ -81,7 +81,7 @@ def publish_snapshot(
     commit has written ``_SUCCESS``; the previous snapshot is never touched.
     """
     target = f"{base.rstrip('/')}/{new_snapshot_name()}"
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("errorifexists").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
@@ -170,7 +170,7 @@ class SearchIndex:
                 .option("es.index.auto.create", "true")
             )
             if self.id_column:
-                writer = writer.option("es.mapping.id", self.id_column).option("es.write.operation", "upsert")
+                writer = writer.option("es.mapping.id", self.id_column).option("es.write.operation", "index")
             if self.version_column:
                 writer = writer.option("es.mapping.version", self.version_column)
             if self.hidden_columns:
@@ -187,7 +187,7 @@ class SearchIndex:
         """Documents the offline index holds.
 
         Per id, the copy greatest by ``order_columns`` wins, else the copy of
-        the latest batch (a plain upsert).  Hidden columns are dropped.
+        the latest batch (a plain replacement).  Hidden columns are dropped.
         """
         reader = spark.read
         if schema is not None:

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeforge.operators.graph import component_labels
+from lakeforge.sources.jdbc import quoted_column
 from lakeforge.functions.maps import map_get, map_put, map_remove
 from lakeforge.functions.strings import (
     digits_to_long,
@@ -76,45 +78,45 @@ def test_json_object_test(spark, value, ok):
 
 
 def test_term_frequencies_of_sample_sentence(spark):
-    df = spark.createDataFrame([(1, "See Spot run! Run, Spot. Run!")], "d int, t string")
+    df = spark.createDataFrame([(1, "Rain fell, rain, wind. Wind! hail")], "d int, t string")
     got = {r.term: r["count"] for r in text_ops.term_frequencies(df, "t", ["d"]).collect()}
-    assert got == {"see": 1, "spot": 2, "run": 3}
+    assert got == {"rain": 2, "fell": 1, "wind": 2, "hail": 1}
 
 
 def test_vocabulary_folded_and_case_sensitive(spark):
-    df = spark.createDataFrame([("Hi See Spot run. Run, Spot. Run!",)], "t string")
+    df = spark.createDataFrame([("Oslo, oslo. Bergen! and And",)], "t string")
     folded = {r.term for r in text_ops.vocabulary(df, "t", fold_case=True).collect()}
     kept = {r.term for r in text_ops.vocabulary(df, "t", fold_case=False).collect()}
-    assert folded == {"hi", "see", "spot", "run"}
-    assert kept == {"Hi", "See", "Spot", "run", "Run"}
+    assert folded == {"oslo", "bergen", "and"}
+    assert kept == {"Oslo", "oslo", "Bergen", "and", "And"}
 
 
 def test_longest_word_first_wins_ties(spark):
-    df = spark.createDataFrame([("The quick brown fox",), ("",), ("   ",), (None,)], "value string")
+    df = spark.createDataFrame([("an eight count eleven eleven",), ("",), ("   ",), (None,)], "value string")
     got = [(r.longest, r.position, r.length) for r in text_ops.longest_word(df).collect()]
-    assert got == [("quick", 1, 5), ("", 0, 0), (None, None, None), (None, None, None)]
+    assert got == [("eleven", 3, 6), ("", 0, 0), (None, None, None), (None, None, None)]
 
 
 def test_set_algebra_on_arrays(spark):
-    df = spark.createDataFrame([([1, 2, 3], [5, 6], [1, 2], [1, 3, 5, 7])], "a array<int>, b array<int>, c array<int>, d array<int>")
+    df = spark.createDataFrame([([8, 4, 4, 9], [4, 70], [9, 11], [8, 12])], "a array<int>, b array<int>, c array<int>, d array<int>")
     r = df.select(
         F.array_sort(F.array_union("a", "b")).alias("u"),
         F.array_except("a", "c").alias("m"),
         F.array_sort(F.array_intersect("a", "d")).alias("i"),
         F.size(F.array_distinct("a")).alias("n"),
     ).first()
-    assert (r.u, r.m, r.i, r.n) == ([1, 2, 3, 5, 6], [3], [1, 3], 3)
+    assert (r.u, r.m, r.i, r.n) == ([4, 8, 9, 70], [8, 4], [8], 3)
 
 
 def test_map_helpers(spark):
-    df = spark.createDataFrame([({"i": 1, "ii": 2},)], "m map<string,int>")
+    df = spark.createDataFrame([({"red": 5, "blue": 0},)], "m map<string,int>")
     r = df.select(
-        map_put("m", {"vi": 6, "i": 10}).alias("put"),
-        map_remove("m", ["i", "x"]).alias("rm"),
-        map_get("m", "ii", 0).alias("hit"),
+        map_put("m", {"teal": 7, "red": 6}).alias("put"),
+        map_remove("m", ["red", "x"]).alias("rm"),
+        map_get("m", "blue", 3).alias("hit"),
         map_get("m", "zz", 0).alias("miss"),
     ).first()
-    assert r.put == {"i": 10, "ii": 2, "vi": 6} and r.rm == {"ii": 2} and (r.hit, r.miss) == (2, 0)
+    assert r.put == {"red": 6, "blue": 0, "teal": 7} and r.rm == {"blue": 0} and (r.hit, r.miss) == (0, 0)
 
 
 def test_top_k_per_group_with_one_hot_group(spark):
@@ -152,3 +154,15 @@ def test_sessions_stitch_across_day_boundaries(spark):
         ("u", t(2026, 6, 3, 0, 0), t(2026, 6, 3, 0, 0), 1),
         ("v", t(2026, 6, 1, 10, 0), t(2026, 6, 1, 10, 0), 1),
     ]
+
+
+def test_long_chains_form_one_component(spark):
+    order = [(i * 37) % 101 for i in range(101)]
+    edges = spark.createDataFrame([*zip(order, order[1:]), (500, 500), (None, 7)], "a long, b long")
+    found = {r.node: r.component for r in component_labels(edges).collect()}
+    assert found == {**dict.fromkeys(range(101), 0), 500: 500}
+
+
+def test_identifiers_are_quoted_as_the_database_does(spark):
+    assert quoted_column(spark, "jdbc:mysql://h/shop", "orderNumber") == "`orderNumber`"
+    assert quoted_column(spark, "jdbc:postgresql://h/shop", "orderNumber") == '"orderNumber"'

@@ -100,7 +100,7 @@ def test_csv_round_trip_keeps_multiline_comments(spark, scratch):
     orders = spark.read.parquet(f"{data_dir('odd')}/retail_orders.parquet").select("orderNumber", "comments")
     path = os.path.join(scratch, "orders")
     _write_csv(orders, path)
-    back = csv_scan(spark, path, orders.schema)
+    back = csv_scan(spark, path, orders.schema, multi_line=True)
     assert rows_of_spark(back) == rows_of_spark(orders)
 
 
