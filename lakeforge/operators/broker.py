@@ -79,9 +79,21 @@ POST_COLUMNS = [
 
 
 def is_json_object(value: Column | str = "value") -> Column:
-    """True when the text is one valid JSON object; false for null or anything else."""
+    """True when the text is exactly one valid JSON object; false for null or anything else.
+
+    The JSON functions stop reading after the first object, so the text is
+    also read as a list's only element and as an object's only member: text
+    or brackets after the object break one of the two.
+    """
     c = F.col(value) if isinstance(value, str) else value
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    strict = F.from_json(c, "_text string, _corrupt string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"})
+    checks = (
+        F.json_object_keys(c).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+        & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1)
+        & strict["_corrupt"].isNull()
+    )
+    return F.coalesce(checks, F.lit(False))
 
 
 def quarantine(records: DataFrame, topics=(PROFILE_TOPIC, POST_TOPIC)) -> DataFrame:
@@ -121,24 +133,49 @@ def decode_profiles(records: DataFrame) -> DataFrame:
     )
 
 
+# A text field of a post sent as something else than text or null, or a key with escaped letters.
+ODD_TEXT = r'"(created_at|text|screen_name|name|country_code|full_name|url)"\s*:\s*[^"n\s]|\\u00[4-7]'
+
+
 def decode_posts(records: DataFrame) -> DataFrame:
-    """One row per decodable post record, flattened to 14 columns."""
+    """One row per decodable post record, flattened to 14 columns.
+
+    A field of the wrong JSON type is null. ``from_json`` alone would give
+    numbers as their text and lose a list over one bad element, so the few
+    records where that can happen are also read with their sent types.
+    """
     posts = records.where((F.col("topic") == POST_TOPIC) & is_json_object()).select(
-        "partition", "offset", "ts", F.from_json("value", POST_SCHEMA).alias("p")
+        "partition", "offset", "ts", "value", F.from_json("value", POST_SCHEMA).alias("p")
     )
+    lost_list = (F.col("p.entities.hashtags").isNull() | F.col("p.entities.urls").isNull()) & F.col("value").rlike(r'"(hashtags|urls)"\s*:\s*\[')
+    odd = F.col("value").rlike(ODD_TEXT) | lost_list
+    posts = posts.select("partition", "offset", "ts", "p", F.when(odd, F.try_parse_json("value")).alias("sent"))
+
+    def is_text(sent: Column, path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(sent, path, "variant")) == "STRING"
+
+    def text(path: str) -> Column:
+        wrong = F.col("sent").isNotNull() & ~is_text(F.col("sent"), f"$.{path}")
+        return F.when(wrong, F.lit(None)).otherwise(F.col(f"p.{path}"))
+
+    def texts(path: str, field: str) -> Column:
+        sent = F.try_variant_get("sent", f"$.{path}", "array<variant>")
+        typed = F.transform(sent, lambda e: F.when(is_text(e, f"$.{field}"), F.try_variant_get(e, f"$.{field}", "string")))
+        return F.when(F.col("sent").isNotNull(), typed).otherwise(F.transform(f"p.{path}", lambda e: e[field]))
+
     return posts.select(
         "partition", "offset", "ts",
         F.col("p.id").alias("id"),
-        F.col("p.created_at").alias("created_at"),
-        F.col("p.text").alias("text"),
-        F.col("p.user.screen_name").alias("screen_name"),
+        text("created_at").alias("created_at"),
+        text("text").alias("text"),
+        text("user.screen_name").alias("screen_name"),
         F.col("p.user.followers_count").alias("followers_count"),
         F.col("p.favorite_count").alias("favorite_count"),
-        F.col("p.place.name").alias("place_name"),
-        F.col("p.place.country_code").alias("place_country_code"),
-        F.col("p.place.full_name").alias("place_full_name"),
-        F.transform("p.entities.hashtags", lambda h: h["text"]).alias("hashtags"),
-        F.transform("p.entities.urls", lambda u: u["url"]).alias("urls"),
+        text("place.name").alias("place_name"),
+        text("place.country_code").alias("place_country_code"),
+        text("place.full_name").alias("place_full_name"),
+        texts("entities.hashtags", "text").alias("hashtags"),
+        texts("entities.urls", "url").alias("urls"),
     )
 
 

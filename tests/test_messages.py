@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from compare import assert_same, data_dir, duck
+from lakeforge.operators.broker import BROKER_SCHEMA, decode_posts, is_json_object
 from lakeforge.plans import broker, posts, profiles, text
 
 CASES = [
@@ -129,3 +130,22 @@ def test_redelivered_messages_exact_under_fingerprint_collisions(spark):
         broker.redelivered_messages(spark, root, fingerprint=coarse), duck(root),
         broker.REDELIVERED_MESSAGES_SQL, "redelivered with colliding fingerprints",
     )
+
+
+def test_only_whole_json_objects_are_decodable(spark):
+    # Broken messages made up for this test.
+    whole = ['{"id":1}', ' {"id":1} ', "{}"]
+    broken = ['{"id":1} x', '{"id":1}{"id":2}', "{'id':1}", '{"id":1}]', '{"id":1},"b":2', "[1]", '{"a":"x', "", None]
+    rows = spark.createDataFrame([(v,) for v in whole + broken], "value string")
+    assert [r[0] for r in rows.select(is_json_object()).collect()] == [True] * len(whole) + [False] * len(broken)
+
+
+def test_values_of_the_wrong_json_type_are_null(spark):
+    # Posts made up for this test.
+    sent = [
+        '{"text":5,"user":{"screen_name":"a"},"entities":{"hashtags":[{"text":"x"},7,{"text":8}],"urls":[]}}',
+        '{"text":"ok","entities":{"hashtags":[{"text":"y"}]}}',
+    ]
+    rows = spark.createDataFrame([("posts", 0, i, None, None, v) for i, v in enumerate(sent)], BROKER_SCHEMA)
+    found = {r.offset: (r.text, r.screen_name, r.hashtags, r.urls) for r in decode_posts(rows).collect()}
+    assert found == {0: (None, "a", ["x", None, None], []), 1: ("ok", None, ["y"], None)}
