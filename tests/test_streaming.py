@@ -95,7 +95,7 @@ def test_post_feed_stream_upserts_latest_copy(spark, staged, scratch):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_profile_stream_one_batch_equals_batch_query(spark, scale):
     root = data_dir(scale)
-    streamed = jobs.country_lookup_refresh(spark, root)
+    streamed = jobs.country_lookup_refresh(spark, root, batches=1)
     assert rows_of_spark(streamed) == rows_of_spark(profiles.enrich_profiles(spark, root))
 
 
@@ -179,3 +179,23 @@ def test_country_lookup_reloads_between_batches(spark, staged, scratch):
     assert len(loads) == 2
     assert by_batch[0][1] == 0 and by_batch[0][0] > 0
     assert by_batch[1][0] == 0 and by_batch[1][1] > 0
+
+
+def test_registered_refresh_reloads_a_cached_lookup(spark, monkeypatch):
+    root = data_dir("sf0.01")
+    loads, cached = [], []
+    tables, enrich = jobs.table_lookups, jobs.enrich_profiles
+
+    def counted_lookups(spark, root):
+        found = tables(spark, root)
+        return jobs.ProfileLookups(found.status, lambda: loads.append(1) or found.country(), found.weblog_lines)
+
+    def observed(rows, country, *others):
+        cached.append(country.storageLevel.useMemory)
+        return enrich(rows, country, *others)
+
+    monkeypatch.setattr(jobs, "table_lookups", counted_lookups)
+    monkeypatch.setattr(jobs, "enrich_profiles", observed)
+    streamed = jobs.country_lookup_refresh(spark, root)
+    assert len(loads) >= 2 and all(cached)
+    assert streamed.select("email").distinct().count() == profiles.enrich_profiles(spark, root).select("email").distinct().count()
