@@ -99,17 +99,25 @@ def test_profile_stream_one_batch_equals_batch_query(spark, scale):
     assert rows_of_spark(streamed) == rows_of_spark(profiles.enrich_profiles(spark, root))
 
 
-def test_record_windows_emitted_only_when_final(spark, scratch):
+@pytest.fixture(params=["UTC", "Asia/Kolkata"])
+def session_zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_record_windows_emitted_only_when_final(spark, scratch, session_zone):
     root = data_dir("sf0.01")
     records = spark.read.parquet(f"{root}/broker_records.parquet").select(*BROKER_COLUMNS)
     lo, hi = records.agg(F.min("ts"), F.max("ts")).first()
-    cuts = [lo + (hi - lo) * k / 3 for k in (1, 2)]
+    cuts = [F.lit(str(lo + (hi - lo) * k / 3)).cast("timestamp_ntz") for k in (1, 2)]
     # Three deliveries in broker-time order; records of the day before each cut
     # are held back to the next delivery, arriving less than two days late.
     late = F.expr("INTERVAL 1 DAY")
     delivery = (
-        F.when(F.col("ts") < F.lit(cuts[0]) - late, 0)
-        .when(F.col("ts") < F.lit(cuts[1]) - late, 1)
+        F.when(F.col("ts") < cuts[0] - late, 0)
+        .when(F.col("ts") < cuts[1] - late, 1)
         .otherwise(2)
     )
     incoming = os.path.join(scratch, "in")
@@ -126,7 +134,7 @@ def test_record_windows_emitted_only_when_final(spark, scratch):
     # Every emitted count is final and exact ...
     assert emitted <= rows_of_spark(final)
     # ... and every window that ended two days before the newest record was emitted.
-    closed = final.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(hi) - F.expr("INTERVAL 2 DAYS"))
+    closed = final.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(str(hi)).cast("timestamp_ntz") - F.expr("INTERVAL 2 DAYS"))
     assert rows_of_spark(closed) <= emitted
     assert len(emitted) > 0
 
