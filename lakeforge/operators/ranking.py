@@ -104,14 +104,30 @@ def prior_max(
     earlier slices from a per-slice summary, so one huge group is spread over
     many tasks.
     """
+    return _prior(df, group_cols, slice_col, order_col, value_col, out_col, F.max, F.greatest)
+
+
+def prior_min(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    slice_col: Column,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+) -> DataFrame:
+    """Smallest ``value_col`` among the rows before each row of its group; otherwise as ``prior_max``."""
+    return _prior(df, group_cols, slice_col, order_col, value_col, out_col, F.min, F.least)
+
+
+def _prior(df, group_cols, slice_col, order_col, value_col, out_col, pick, better) -> DataFrame:
     group_cols = list(group_cols)
     sliced = df.withColumn("_slice", slice_col)
     before_in_slice = (
         Window.partitionBy(*group_cols, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     )
-    local = sliced.withColumn("_in_slice", F.max(value_col).over(before_in_slice))
-    slices = sliced.groupBy(*group_cols, "_slice").agg(F.max(value_col).alias("_slice_max"))
+    local = sliced.withColumn("_in_slice", pick(value_col).over(before_in_slice))
+    slices = sliced.groupBy(*group_cols, "_slice").agg(pick(value_col).alias("_slice_best"))
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.withColumn("_earlier", F.max("_slice_max").over(earlier)).drop("_slice_max")
+    offsets = slices.withColumn("_earlier", pick("_slice_best").over(earlier)).drop("_slice_best")
     joined = local.join(offsets, group_cols + ["_slice"], "left")
-    return joined.withColumn(out_col, F.greatest("_in_slice", "_earlier")).drop("_slice", "_in_slice", "_earlier")
+    return joined.withColumn(out_col, better("_in_slice", "_earlier")).drop("_slice", "_in_slice", "_earlier")

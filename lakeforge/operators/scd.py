@@ -6,7 +6,7 @@ Two forms of each merge are provided:
   does (``scd1_merge``, ``scd1_merge_distinct``, ``scd2_append``);
 * the replay form computes the target after a whole ordered series of loads
   in one pass, without iterating (``scd1_replay``, ``scd1_replay_distinct``,
-  ``scd2_replay``).  It is what a backfill or an audit of the loads runs.
+  ``scd1_replay_not_in``, ``scd2_replay``).  It is what a backfill or an audit of the loads runs.
 
 Tests check that both forms agree.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.operators.joins import anti_join
-from lakeforge.operators.ranking import running_sum
+from lakeforge.operators.ranking import prior_min, running_sum
 
 
 def scd1_merge(history: DataFrame, delta: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,6 +68,21 @@ def scd1_replay_distinct(feed: DataFrame, key: str, load_col: str) -> DataFrame:
     return joined.where(F.col(load_col) == F.col("_last_load")).select(*cols).distinct()
 
 
+def scd1_replay_not_in(feed: DataFrame, key: str, load_col: str) -> DataFrame:
+    """Result of applying loads in order, each keeping target rows by ``key NOT IN`` the load.
+
+    By SQL's null rules a load with a null key removes every earlier row, and
+    a null key never survives a later load. What stays of load L therefore
+    follows from three facts: the last load of each key, the last load that
+    holds a null key, and the last load of all. One join, however many loads.
+    """
+    last_load = feed.select(F.max(load_col)).scalar()
+    last_null = feed.select(F.max(F.when(F.col(key).isNull(), F.col(load_col)))).scalar()
+    joined = feed.join(_latest_load_of_key(feed, key, load_col), key, "left")
+    keep = (F.col(load_col) == F.coalesce("_last_load", last_load)) & (F.col(load_col) >= F.coalesce(last_null, F.col(load_col)))
+    return joined.where(keep).select(*[c for c in feed.columns if c != load_col]).distinct()
+
+
 def max_version(target: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
     """Highest version per key."""
     return target.groupBy(*keys).agg(F.max(version_col).alias("_max_version"))
@@ -159,21 +174,22 @@ def current_rows(target: DataFrame, key: str, version_col: str) -> DataFrame:
 def validity_ranges(target: DataFrame, key: str, version_col: str, changed_col: str) -> DataFrame:
     """Type-2 rows of non-null keys with ``valid_from``, ``valid_to`` and ``is_current``.
 
-    A version is valid from its own change time until the change time of the
-    key's next version; the last version is current and open-ended.  Versions
-    of a key run 1..n, so the next version is found with an equi-join on
-    (key, version + 1) instead of a window over the key's whole history.
+    A version is valid from its own change time until the earliest change time
+    of the key's later versions, so ``valid_from <= t < valid_to`` (open-ended
+    where ``valid_to`` is null) finds at most one row of a key for any moment.
+    A later version may carry an earlier change time; the versions that it
+    overtakes get an empty range.  A version without a change time is valid at
+    no moment.  ``is_current`` marks the highest version.
     """
-    rows = target.where(F.col(key).isNotNull())
-    nxt = rows.select(
-        F.col(key).alias("_k"), (F.col(version_col) - 1).alias("_v"), F.col(changed_col).alias("valid_to")
-    )
-    joined = rows.join(nxt, (rows[key] == nxt["_k"]) & (rows[version_col] == nxt["_v"]), "left")
-    return joined.select(
-        *[rows[c] for c in target.columns],
-        rows[changed_col].alias("valid_from"),
-        "valid_to",
-        F.col("_k").isNull().alias("is_current"),
+    rows = target.where(F.col(key).isNotNull()).withColumn("_newest_first", -F.col(version_col))
+    # Slices of 10,000 versions spread the history of a very active key over tasks.
+    dated = prior_min(rows, [key], F.floor(F.col("_newest_first") / 10_000), "_newest_first", changed_col, "_next")
+    highest = rows.groupBy(key).agg(F.max(version_col).alias("_highest"))
+    return dated.join(highest, key).select(
+        *target.columns,
+        F.col(changed_col).alias("valid_from"),
+        F.when(F.col("_next").isNotNull(), F.greatest(changed_col, "_next")).alias("valid_to"),
+        (F.col(version_col) == F.col("_highest")).alias("is_current"),
     )
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators import scd
-from lakeforge.operators.joins import not_in
 from lakeforge.sources.tables import read_table
 
 QUOTE_COLUMNS = ["id", "exchang", "company", "timestamp", "value"]
@@ -37,22 +36,14 @@ def scd1_merge_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd1_merge_not_in(spark: SparkSession, root: str) -> DataFrame:
-    """Set-semantics type-1 merge with SQL ``NOT IN`` null rules, load by load.
+    """Set-semantics type-1 merge with SQL ``NOT IN`` null rules after loads 0..3.
 
     This is what an overwrite statement filtering the target with
-    ``id NOT IN (SELECT id FROM staging)`` computes: target rows survive
-    when their id is ``NOT IN`` the staging ids, so a single null staging id
-    removes every target row and a null target id never survives a non-empty
-    load.  Each load is one anti join and one distinct over the previous
-    result; the number of loads is small and known from the feed.
+    ``id NOT IN (SELECT id FROM staging)`` computes load by load: a single
+    null staging id removes every target row, and a null target id never
+    survives a non-empty load.
     """
-    feed = _quotes(spark, root)
-    loads = [r[0] for r in feed.select("load_no").distinct().orderBy("load_no").collect()]
-    target = feed.where(F.lit(False)).select(*QUOTE_COLUMNS)
-    for n in loads:
-        staging = feed.where(F.col("load_no") == n).select(*QUOTE_COLUMNS)
-        target = not_in(target, staging, "id").unionByName(staging).distinct()
-    return target
+    return scd.scd1_replay_not_in(_quotes(spark, root), "id", "load_no")
 
 
 def scd1_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +67,7 @@ def scd2_current_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scd2_validity_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 dimension with validity ranges: each version valid until the next one's change time."""
+    """Type-2 dimension with validity ranges: each version valid until a later one's change time."""
     return scd.validity_ranges(scd2_append(spark, root), "idColumn", "verColumn", "Column3")
 
 
@@ -141,9 +132,12 @@ SELECT idColumn, verColumn, Column1, Column2, Column3 FROM (
 
 SCD2_VALIDITY_RANGES_SQL = f"""
 SELECT idColumn, verColumn, Column1, Column2, Column3, Column3 AS valid_from,
-       lead(Column3) OVER (PARTITION BY idColumn ORDER BY verColumn) AS valid_to,
-       lead(verColumn) OVER (PARTITION BY idColumn ORDER BY verColumn) IS NULL AS is_current
-FROM ({SCD2_APPEND_SQL}) WHERE idColumn IS NOT NULL
+       CASE WHEN later IS NOT NULL THEN greatest(Column3, later) END AS valid_to, is_current
+FROM (
+  SELECT *, min(Column3) OVER (PARTITION BY idColumn ORDER BY verColumn
+                               ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later,
+         lead(verColumn) OVER (PARTITION BY idColumn ORDER BY verColumn) IS NULL AS is_current
+  FROM ({SCD2_APPEND_SQL}) WHERE idColumn IS NOT NULL)
 """
 
 STAGING_LOAD_SUMMARY_SQL = """

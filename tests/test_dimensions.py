@@ -144,3 +144,27 @@ def test_multiset_and_set_merges_agree_on_clean_keys(spark):
     multiset = scd.scd1_replay(clean, "id", "load_no")
     as_set = scd.scd1_replay_distinct(clean, "id", "load_no")
     assert rows_of_spark(multiset) == rows_of_spark(as_set)
+
+
+def test_validity_ranges_hold_one_row_per_moment(spark):
+    # Version 3 carries an earlier change time than version 2; version 4 has none.
+    rows = [(1, 1, 10), (1, 2, 30), (1, 3, 20), (1, 4, None), (2, 1, 5)]
+    ranges = scd.validity_ranges(spark.createDataFrame(rows, "k int, v int, at int"), "k", "v", "at").collect()
+
+    def valid(key, moment):
+        return [r.v for r in ranges if r.k == key and r.valid_from is not None and r.valid_from <= moment and (r.valid_to is None or moment < r.valid_to)]
+
+    assert [valid(1, t) for t in (9, 10, 19, 20, 29, 30, 99)] == [[], [1], [1], [3], [3], [3], [3]]
+    assert valid(2, 5) == [1]
+    assert sorted((r.k, r.v) for r in ranges if r.is_current) == [(1, 4), (2, 1)]
+
+
+def test_replay_of_not_in_merges_equals_load_by_load(spark):
+    rows = [(1, "a", 0), (None, "n", 0), (1, "b", 1), (2, "c", 1), (None, "m", 2), (3, "d", 2), (3, "d", 2), (3, "e", 3), (4, "f", 3)]
+    for loads in range(1, 5):
+        feed = spark.createDataFrame([r for r in rows if r[2] < loads], "id int, v string, load int")
+        target = feed.where("load = 0").select("id", "v").distinct()
+        for n in range(1, loads):
+            staged = feed.where(F.col("load") == n).select("id", "v")
+            target = not_in(target, staged, "id").unionByName(staged).distinct()
+        assert rows_of_spark(scd.scd1_replay_not_in(feed, "id", "load")) == rows_of_spark(target)
