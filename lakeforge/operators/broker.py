@@ -219,3 +219,10 @@ def latest_per_key(df: DataFrame, key: str, order_cols: list[str], keep: list[st
     fields = order_cols + [c for c in keep if c not in order_cols]
     best = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in keep if c != key])
+
+
+def hourly_record_counts(records: DataFrame) -> DataFrame:
+    """Records per topic in one-hour tumbling windows of broker time."""
+    return records.groupBy("topic", F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("records")
+    ).select("topic", F.col("w.start").alias("window_start"), "records")

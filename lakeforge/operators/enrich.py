@@ -32,16 +32,23 @@ def enrich_profiles(
     weblog: DataFrame,
     status: DataFrame,
 ) -> DataFrame:
-    """Join profiles to the three lookups and number each username's visits.
+    """Join profiles to the three lookups and number each username's visits."""
+    return number_visits(join_visits(profiles, country, weblog, status))
+
+
+def join_visits(
+    profiles: DataFrame,
+    country: DataFrame,
+    weblog: DataFrame,
+    status: DataFrame,
+) -> DataFrame:
+    """Profiles with their country, web visits and visit status, not yet numbered.
 
     * country: ``upper(uscity) = upper(city)``; its country becomes ``countrycd``;
     * weblog: the visitor name equals the first five characters of the cell
       with '(', ')' and '-' removed.  Only log rows whose name is at most five
       characters long can match, so the rest are dropped before the shuffle;
     * status: the status text read as an integer equals ``cd``.
-
-    ``version`` numbers a username's rows by the visit time parts (as
-    strings), then by the remaining output columns, nulls first.
     """
     p = profiles.select(
         "page", "cell", "first", "age", "email", "latitude", "longitude", "uscity", "country",
@@ -61,7 +68,7 @@ def enrich_profiles(
         .join(w, "_visit_key", "left")
     )
     joined = joined.join(s, status_code(joined["statuscd"]) == s["cd"], "left")
-    shaped = joined.select(
+    return joined.select(
         visit_id("username", "day", "month", "yr", "hr", "mt", "sec").alias("custid"),
         "page", "cell", "first", "age", "email",
         coordinates("latitude", "longitude").alias("coordinates"),
@@ -71,6 +78,15 @@ def enrich_profiles(
         F.when(F.col("dt").isNull(), F.lit("new customer")).otherwise(F.lit("existing customer")).alias("custtype"),
         *[F.col(c).alias(f"_o_{c}") for c in VISIT_ORDER],
     )
+
+
+def number_visits(joined: DataFrame) -> DataFrame:
+    """Rows of ``join_visits`` with ``version``: their place among the username's visits.
+
+    Rows are ordered by the visit time parts (as strings), then by the
+    remaining output columns, nulls first.  The input is read twice, so
+    callers store it first.
+    """
     tie_breakers = [c for c in ENRICHED_COLUMNS if c != "version"]
     # Visits are numbered per username.  The count runs inside (username,
     # visit day) slices and is offset by earlier days, so a username with a
@@ -81,7 +97,7 @@ def enrich_profiles(
         F.col(c).asc_nulls_first() for c in tie_breakers
     ]
     numbered = running_sum(
-        shaped.withColumn("_day", day).withColumn("_one", F.lit(1)),
+        joined.withColumn("_day", day).withColumn("_one", F.lit(1)),
         ["username"], "_day", within_day, "_one", "version",
     ).withColumn("version", F.col("version").cast("int"))
     return numbered.select(*ENRICHED_COLUMNS)

@@ -69,7 +69,7 @@ def salted_fanout_join(
     """
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
-    fan = lc.join(rc, key).select(key, (F.col("_l") * F.col("_r")).alias("_out"))
+    fan = lc.join(rc, key).select(key, (F.col("_l").cast("double") * F.col("_r")).alias("_out"))
     total = fan.select(F.sum("_out")).scalar()
     hot = fan.where(F.col("_out") * F.lit(max_hot_keys) > total).select(key, F.lit(True).alias("_hot"))
     hot = F.broadcast(hot)

@@ -59,7 +59,7 @@ def order_products(orders: DataFrame, details: DataFrame, products: DataFrame) -
     return o.join(d, "orderNumber", "inner").join(p, "productCode", "inner").select(*ORDER_PRODUCT_COLUMNS)
 
 
-def retail_mart(cust_pay: DataFrame, order_prod: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+def retail_mart(cust_pay: DataFrame, order_prod: DataFrame, salt_buckets: int = 32) -> DataFrame:
     """Pair every payment with every order line of the same customer.
 
     p payments and n lines of a customer give p x n rows; customers lacking
@@ -67,11 +67,9 @@ def retail_mart(cust_pay: DataFrame, order_prod: DataFrame, salt_buckets: int |
     types: the phone becomes a number only when it is all digits, money
     becomes floating point and the cheque amount is truncated toward zero.
 
-    By default a very active customer is split by AQE's skew-join handling,
-    which measures shuffle partitions at run time.  ``salt_buckets`` instead
-    salts the hot customers explicitly (see ``salted_fanout_join``), which
-    also splits a customer whose input is small but whose p x n output is
-    huge.
+    A very active customer's pairs are made in ``salt_buckets`` tasks (see
+    ``salted_fanout_join``): its input may be small while its p x n output is
+    huge, which skew handling by input size does not see.
     """
     cp = cust_pay.select(
         "customerNumber",
@@ -97,13 +95,8 @@ def retail_mart(cust_pay: DataFrame, order_prod: DataFrame, salt_buckets: int |
         F.col("MSRP").cast("double").alias("MSRP"),
         F.col("orderDate").alias("orderdate"),
     )
-    if salt_buckets:
-        paired = salted_fanout_join(cp, op, "customerNumber", salt_buckets)
-    else:
-        paired = cp.join(op, "customerNumber", "inner")
-    joined = paired.withColumn(
-        "customernumber", F.col("customerNumber").cast("string")
-    )
+    paired = salted_fanout_join(cp, op, "customerNumber", salt_buckets)
+    joined = paired.withColumn("customernumber", F.col("customerNumber").cast("string"))
     return joined.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in MART_SCHEMA])
 
 

@@ -22,7 +22,7 @@ from lakeforge.operators import retail as retail_ops
 from lakeforge.operators import scd
 from lakeforge.operators.weblog import parse_weblog, weblog_rejects
 from lakeforge.sources.files import QUOTE_CSV_SCHEMA, csv_scan
-from lakeforge.sources.jdbc import JdbcConnection, jdbc_partitioned, jdbc_table
+from lakeforge.sources.jdbc import JdbcConnection, jdbc_partitioned, jdbc_value_ranges
 from lakeforge.sources.sinks import (
     SearchIndex,
     csv_options,
@@ -36,13 +36,13 @@ from lakeforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Source tables of the retail load and the integer key each is split on.
+# Source tables of the retail load and the key each is split on.
 RETAIL_SOURCES = {
     "customers": ("customers", "customerNumber"),
     "payments": ("payments", "customerNumber"),
     "orders": ("orders", "orderNumber"),
     "orderdetails": ("orderdetails", "orderNumber"),
-    "products": ("products", None),
+    "products": ("products", "productCode"),
 }
 
 
@@ -57,9 +57,8 @@ class RetailSources:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         if self.conn is not None:
             table, key = RETAIL_SOURCES[name]
-            if key is None:
-                return jdbc_table(spark, self.conn, table)
-            return jdbc_partitioned(spark, self.conn, table, key, self.num_ranges)
+            read = jdbc_value_ranges if name == "products" else jdbc_partitioned
+            return read(spark, self.conn, table, key, self.num_ranges)
         parquet_names = {
             "customers": "retail_customers", "payments": "payments", "orders": "retail_orders",
             "orderdetails": "orderdetails", "products": "products",
@@ -76,7 +75,7 @@ def retail_load_job(
     export_path: str,
     feed_index: SearchIndex,
     run_id: int | None = None,
-    salt_buckets: int | None = None,
+    salt_buckets: int = 32,
 ) -> None:
     """Export payment records, append the mart to its ORC table, index the search feed.
 
@@ -211,7 +210,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--index", default="custvisit")
     r.add_argument("--index-nodes")
     r.add_argument("--index-path")
-    r.add_argument("--salt-buckets", type=int, default=None,
+    r.add_argument("--salt-buckets", type=int, default=32,
                    help="split the payment-by-line pairs of very active customers over this many tasks")
     s1 = sub.add_parser("scd1")
     s1.add_argument("--history", required=True)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from lakeforge.functions.strings import mask_leading
 from lakeforge.operators.broker import PROFILE_COLUMNS, decode_profiles
-from lakeforge.operators.enrich import enrich_profiles as enrich
-from lakeforge.operators.enrich import index_documents
+from lakeforge.operators.enrich import index_documents, join_visits, number_visits
 from lakeforge.operators.graph import connected_components
 from lakeforge.operators.weblog import parse_weblog
+from lakeforge.session import checkpoint_root
 from lakeforge.sources.tables import read_table
 
 
@@ -80,12 +80,14 @@ def profile_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_profiles(spark: SparkSession, root: str) -> DataFrame:
     """All profile messages taken as one batch, enriched and visit-numbered."""
-    return enrich(
+    joined = join_visits(
         _decoded(spark, root),
         read_table(spark, root, "city_country"),
         parse_weblog(read_table(spark, root, "weblog_lines")),
         read_table(spark, root, "http_status"),
     )
+    checkpoint_root(spark)
+    return number_visits(joined.checkpoint())
 
 
 def profile_index_docs(spark: SparkSession, root: str) -> DataFrame:

@@ -90,13 +90,13 @@ def key_range_predicates(column_sql: str, lower: int, upper: int, num_ranges: in
 
 
 def string_range_predicates(column_sql: str, cuts: list[str]) -> list[str]:
-    """Disjoint predicates over a text key, split at the sorted ``cuts``.
+    """Disjoint predicates over a text or date key, split at the rising ``cuts``.
 
     The first range also takes the null keys, so every row is read exactly
-    once.  Cut points usually come from a sample of the key (for example
-    ``SELECT DISTINCT`` every n-th value inside the database).
+    once.  Cuts must rise in the database's own order, which may differ from
+    Python's; ``jdbc_value_ranges`` takes them from the database.
     """
-    cuts = sorted(set(cuts))
+    cuts = list(dict.fromkeys(cuts))
 
     def lit(v: str) -> str:
         return "'" + v.replace("'", "''") + "'"
@@ -147,6 +147,29 @@ def jdbc_partitioned(
     return spark.read.jdbc(conn.url, table, predicates=preds, properties=conn.properties())
 
 
+def value_cuts_sql(column_sql: str, table: str, num_ranges: int) -> str:
+    """SQL for the smallest value of each of ``num_ranges`` equal parts of a key, with the part's number."""
+    parts = f"SELECT {column_sql} AS v, NTILE({max(1, int(num_ranges))}) OVER (ORDER BY {column_sql}) AS part FROM {table} WHERE {column_sql} IS NOT NULL"
+    return f"SELECT part, MIN(v) AS cut FROM ({parts}) parts GROUP BY part"
+
+
+def jdbc_value_ranges(
+    spark: SparkSession,
+    conn: JdbcConnection,
+    table: str,
+    column: str,
+    num_ranges: int = 4,
+) -> DataFrame:
+    """Read ``table`` in parallel ranges of a text or date column (nulls included).
+
+    The database itself cuts its rows into ``num_ranges`` parts of equal size.
+    """
+    key = quoted_column(spark, conn.url, column)
+    rows = jdbc_query(spark, conn, value_cuts_sql(key, table, num_ranges), "cuts").collect()
+    cuts = [str(cut) for _, cut in sorted((tuple(r) for r in rows), key=lambda r: r[0])]
+    return spark.read.jdbc(conn.url, table, predicates=string_range_predicates(key, cuts[1:]), properties=conn.properties())
+
+
 def frame_key_bounds(df: DataFrame, column: str) -> tuple[int, int]:
     """Min and max of a key of any DataFrame source (one-row aggregate)."""
     row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()

@@ -191,6 +191,19 @@ def test_string_key_ranges_cover_every_row_once(spark, scratch):
         assert rows_of_spark(got) == rows_of_spark(spark.read.parquet(path))
 
 
+@pytest.mark.parametrize("column", ["productCode", "orderDate"])
+def test_value_ranges_cut_a_table_evenly(spark, column):
+    from lakeforge.sources.jdbc import string_range_predicates, value_cuts_sql
+
+    name = "products" if column == "productCode" else "retail_orders"
+    table = spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet")
+    table.createOrReplaceTempView("cut_source")
+    cuts = [str(r.cut) for r in spark.sql(value_cuts_sql(f"`{column}`", "cut_source", 4)).orderBy("part").collect()]
+    slices = [table.where(p).count() for p in string_range_predicates(f"`{column}`", cuts[1:])]
+    assert len(slices) == 4 and sum(slices) == table.count()
+    assert max(slices) < table.count() / 2
+
+
 def test_weblog_load_job_from_text_files(spark, scratch):
     from lakeforge.plans import weblog
     from lakeforge.plans.jobs import main as batch_main

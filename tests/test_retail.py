@@ -102,7 +102,7 @@ def test_customer_segments(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_salted_mart_equals_plain_join(spark, scale):
+def test_mart_does_not_depend_on_the_number_of_salts(spark, scale):
     from lakeforge.operators import retail as retail_ops
 
     root = data_dir(scale)

@@ -107,36 +107,18 @@ def session_zone(spark, request):
     spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_record_windows_emitted_only_when_final(spark, scratch, session_zone):
+def test_window_counts_hold_every_late_record(spark, scratch, session_zone):
     root = data_dir("sf0.01")
     records = spark.read.parquet(f"{root}/broker_records.parquet").select(*BROKER_COLUMNS)
-    lo, hi = records.agg(F.min("ts"), F.max("ts")).first()
-    cuts = [F.lit(str(lo + (hi - lo) * k / 3)).cast("timestamp_ntz") for k in (1, 2)]
-    # Three deliveries in broker-time order; records of the day before each cut
-    # are held back to the next delivery, arriving less than two days late.
-    late = F.expr("INTERVAL 1 DAY")
-    delivery = (
-        F.when(F.col("ts") < cuts[0] - late, 0)
-        .when(F.col("ts") < cuts[1] - late, 1)
-        .otherwise(2)
-    )
-    incoming = os.path.join(scratch, "in")
+    incoming, out, checkpoint = (os.path.join(scratch, d) for d in ("in", "windows", "chk"))
     os.makedirs(incoming)
-    staged = records.withColumn("d", delivery)
-    for k in range(3):
-        staged.where(F.col("d") == k).drop("d").coalesce(1).write.parquet(os.path.join(scratch, f"d{k}"))
+    # The second delivery repeats the whole month's days, so its oldest records are weeks late.
+    for k in range(2):
+        records.where(F.col("offset") % 2 == k).coalesce(1).write.parquet(os.path.join(scratch, f"d{k}"))
         _land(os.path.join(scratch, f"d{k}"), incoming, f"d{k}")
-    out = os.path.join(scratch, "windows")
-    run_to_completion(jobs.record_count_job(spark, file_records(spark, incoming, 1), out,
-                                            os.path.join(scratch, "chk"), None))
-    emitted = rows_of_spark(spark.read.parquet(out))
-    final = broker.record_counts_per_window(spark, root)
-    # Every emitted count is final and exact ...
-    assert emitted <= rows_of_spark(final)
-    # ... and every window that ended two days before the newest record was emitted.
-    closed = final.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(str(hi)).cast("timestamp_ntz") - F.expr("INTERVAL 2 DAYS"))
-    assert rows_of_spark(closed) <= emitted
-    assert len(emitted) > 0
+        # Each run resumes from the checkpoint of the one before.
+        run_to_completion(jobs.record_count_job(spark, file_records(spark, incoming, 1), out, checkpoint, None))
+    assert rows_of_spark(jobs.total_record_counts(spark, out)) == rows_of_spark(broker.record_counts_per_window(spark, root))
 
 
 def test_weblog_status_stream(spark, scratch):
