@@ -30,6 +30,7 @@ from lakeforge.sources.sinks import (
     latest_snapshot,
     orc_table_create,
     publish_snapshot,
+    stage_load,
     table_append,
 )
 from lakeforge.sources.tables import read_table
@@ -58,7 +59,7 @@ class RetailSources:
         if self.conn is not None:
             table, key = RETAIL_SOURCES[name]
             read = jdbc_value_ranges if name == "products" else jdbc_partitioned
-            return read(spark, self.conn, table, key, self.num_ranges)
+            return stage_load(read(spark, self.conn, table, key, self.num_ranges), name)
         parquet_names = {
             "customers": "retail_customers", "payments": "payments", "orders": "retail_orders",
             "orderdetails": "orderdetails", "products": "products",

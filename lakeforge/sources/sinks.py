@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.session import scratch_path
 from lakeforge.sources.files import list_dirs, path_exists
 
 SNAPSHOT_PREFIX = "snapshot="
@@ -68,6 +69,17 @@ def latest_snapshot(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def stage_load(extract: DataFrame, name: str) -> DataFrame:
+    """Land a source extract once in the shared checkpoint folder and return the landed rows.
+
+    Everything a job derives from it then reads the same rows, and the source
+    is queried once.
+    """
+    path = scratch_path(extract.sparkSession, f"stage-{name}")
+    extract.write.parquet(path)
+    return extract.sparkSession.read.schema(extract.schema).parquet(path)
+
+
 def publish_snapshot(
     df: DataFrame,
     base: str,

@@ -204,6 +204,16 @@ def test_value_ranges_cut_a_table_evenly(spark, column):
     assert max(slices) < table.count() / 2
 
 
+def test_staged_extract_is_read_once_from_its_source(spark, scratch):
+    from lakeforge.sources.sinks import stage_load
+
+    source = os.path.join(scratch, "source")
+    spark.range(5).write.parquet(source)
+    staged = stage_load(spark.read.parquet(source), "numbers")
+    spark.range(9).write.mode("append").parquet(source)
+    assert staged.count() == 5 and spark.read.parquet(source).count() == 14
+
+
 def test_weblog_load_job_from_text_files(spark, scratch):
     from lakeforge.plans import weblog
     from lakeforge.plans.jobs import main as batch_main

@@ -174,7 +174,7 @@ def test_country_lookup_reloads_between_batches(spark, staged, scratch):
 def test_registered_refresh_reloads_a_cached_lookup(spark, monkeypatch):
     root = data_dir("sf0.01")
     loads, cached = [], []
-    tables, enrich = jobs.table_lookups, jobs.enrich_profiles
+    tables, enrich = jobs.table_lookups, jobs.join_visits
 
     def counted_lookups(spark, root):
         found = tables(spark, root)
@@ -185,7 +185,7 @@ def test_registered_refresh_reloads_a_cached_lookup(spark, monkeypatch):
         return enrich(rows, country, *others)
 
     monkeypatch.setattr(jobs, "table_lookups", counted_lookups)
-    monkeypatch.setattr(jobs, "enrich_profiles", observed)
+    monkeypatch.setattr(jobs, "join_visits", observed)
     streamed = jobs.country_lookup_refresh(spark, root)
     assert len(loads) >= 2 and all(cached)
     assert streamed.select("email").distinct().count() == profiles.enrich_profiles(spark, root).select("email").distinct().count()

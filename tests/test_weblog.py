@@ -17,6 +17,7 @@ CASES = [
     (weblog.referrer_hosts, weblog.REFERRER_HOSTS_SQL),
     (weblog.page_name_match, weblog.PAGE_NAME_MATCH_SQL),
     (weblog.status_count_maps, weblog.STATUS_COUNT_MAPS_SQL),
+    (weblog.unserved_status_maps, weblog.UNSERVED_STATUS_MAPS_SQL),
     (weblog.weblog_status_summary, weblog.WEBLOG_STATUS_SUMMARY_SQL),
     (weblog.weblog_status_counts, weblog.WEBLOG_STATUS_COUNTS_SQL),
 ]
