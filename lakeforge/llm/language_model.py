@@ -3,9 +3,9 @@
 Word counts cover every training document. The recurrent model predicts the
 most frequent words one by one and all others as one word, whose chance is
 then shared out by their counts; so any text has a proper probability. Its
-weights are trained in parallel on a share of the training documents that
-grows with the corpus, and averaged. Documents are scored whole, the state
-carried from their first word to their end.
+weights are trained on all training documents, by as many parallel trainers as
+these need, and averaged. Documents are scored whole, the state carried from
+their first word to their end.
 """
 
 from __future__ import annotations
@@ -127,15 +127,12 @@ def score_documents(
     id_col: str = "doc_id",
     modelled_words: int = 2000,
     hidden: int = 32,
-    train_share: float = 0.02,
-    train_tokens: int = 1_500_000,
     rounds: int = 2,
 ) -> DataFrame:
     """Log10 likelihood of every whole text: id, n_tokens, n_known, train_tokens, base_score, score, trained.
 
-    ``trains`` marks the rows to learn from. All of them are counted; the
-    recurrent weights see ``train_share`` of them, or more where that is under
-    ``train_tokens`` words. ``base_score`` is the unigram model with 0.1 added
+    ``trains`` marks the rows to learn from: both models see all of them.
+    ``base_score`` is the unigram model with 0.1 added
     to every count, ``score`` the recurrent one; the end of a text is a token
     of both. Null texts are empty: one token. Repeated rows are scored alike,
     each for itself; an empty table gives an empty result.
@@ -151,9 +148,7 @@ def score_documents(
     numbered = np.concatenate([[other], modelled])
     # What the words outside the recurrent model share, one unseen word included.
     other_mass = math.log10(other + SMOOTHING * (distinct - len(modelled) + 1))
-    share = min(1.0, max(train_share, train_tokens / max(total, 1)))
-    chosen = F.pmod(F.xxhash64("t"), F.lit(1_000_000)) < int(share * 1_000_000)
-    weights = train_model(rows.where("trained").where(chosen).select("t"), lexicon, numbered, int(total * share), hidden, rounds)
+    weights = train_model(rows.where("trained").select("t"), lexicon, numbered, total, hidden, rounds)
     shared = spark.sparkContext.broadcast((lexicon, weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -5,7 +5,9 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
+from lakeforge.llm import language_model
 from lakeforge.llm.exact_dedup import drop_duplicates_by_content, mark_duplicates
 from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.ngram_join import drop_near_duplicates, near_duplicates
@@ -139,3 +141,17 @@ def test_likelihood_beats_word_counts_on_held_out_texts(spark):
     by_id = {r.doc_id: r for r in rows}
     assert (by_id[300].n_tokens, by_id[301].n_tokens, by_id[301].n_known) == (1, 2, 1)
     assert score_documents(docs.where("false"), trains=F.lit(True)).count() == 0
+
+
+def test_the_recurrent_model_learns_from_every_training_text(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def seen(texts, *_):
+        raise Seen(texts.count())
+
+    monkeypatch.setattr(language_model, "train_model", seen)
+    docs = spark.range(400).selectExpr("id as doc_id", "repeat(concat('w', id, ' '), 5000) as text")
+    with pytest.raises(Seen) as found:
+        score_documents(docs, trains=F.lit(True))
+    assert found.value.args == (400,)
