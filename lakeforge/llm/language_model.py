@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ SMOOTHING = 0.1
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 COMMON_WORDS = 100_000
 TOKENS_PER_TRAINER = 500_000
+TOKENS_PER_BLOCK = 500_000
 BATCH = 64
 
 
@@ -80,30 +81,52 @@ def _mean(models: pd.DataFrame) -> tuple[Parameters, int]:
     return weights, total
 
 
+def deal(texts: DataFrame, trainers: int) -> DataFrame:
+    """``texts`` in ``trainers`` partitions of equal rows; copies of one text are spread like any other rows."""
+    return texts.repartition(trainers)
+
+
+def blocks(texts: Iterable[np.ndarray], tokens: int = TOKENS_PER_BLOCK) -> Iterator[list[np.ndarray]]:
+    """The texts in lists that are closed once they hold ``tokens`` words."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= tokens:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def train_model(texts: DataFrame, lexicon: Lexicon, counts: np.ndarray, tokens: int, hidden: int, rounds: int) -> Parameters:
     """Weights trained on column ``t`` of ``texts`` (about ``tokens`` words) by rounds of parallel passes and averaging."""
     spark = texts.sparkSession
     trainers = max(1, math.ceil(tokens / TOKENS_PER_TRAINER))
     weights = GatedModel(counts, hidden).p
-    dealt = shared_table(texts.repartition(trainers, F.xxhash64("t")), "training-texts")
+    dealt = shared_table(deal(texts, trainers), "training-texts")
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((lexicon, weights))
 
         def train(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
             words, start = shared.value
             model = GatedModel(counts, hidden, parameters={k: v.copy() for k, v in start.items()})
-            own: list[np.ndarray] = []
-            for batch in slices(batches):
-                hashes, lengths = _with_ends(batch["t"])
-                own += np.split(words.look_up(hashes)[1], np.cumsum(lengths)[:-1])
-            # Texts of like length run together, so few steps have few texts.
-            own.sort(key=len)
-            groups = [own[i : i + BATCH] for i in range(0, len(own), BATCH)]
-            memory = None
-            for i in np.random.default_rng(number).permutation(len(groups)):
-                memory = model.train(groups[i], memory=memory)
-            if own:
-                yield pd.DataFrame({"model": [_pack(model.p)], "tokens": [sum(map(len, own))]})
+            rng, memory, seen = np.random.default_rng(number), None, 0
+
+            def numbered() -> Iterator[np.ndarray]:
+                for batch in slices(batches):
+                    hashes, lengths = _with_ends(batch["t"])
+                    yield from np.split(words.look_up(hashes)[1], np.cumsum(lengths)[:-1])
+
+            for own in blocks(numbered()):
+                # Texts of like length run together, so few steps have few texts.
+                own.sort(key=len)
+                groups = [own[i : i + BATCH] for i in range(0, len(own), BATCH)]
+                for i in rng.permutation(len(groups)):
+                    memory = model.train(groups[i], memory=memory)
+                seen += sum(map(len, own))
+            if seen:
+                yield pd.DataFrame({"model": [_pack(model.p)], "tokens": [seen]})
 
         def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             models = pd.concat(batches, ignore_index=True)

@@ -155,3 +155,11 @@ def test_the_recurrent_model_learns_from_every_training_text(spark, monkeypatch)
     with pytest.raises(Seen) as found:
         score_documents(docs, trains=F.lit(True))
     assert found.value.args == (400,)
+
+
+def test_copies_of_a_text_are_dealt_to_all_trainers_and_read_in_blocks(spark):
+    dealt = language_model.deal(spark.range(4000).selectExpr("if(id % 3 = 0, 'hot', string(id)) as t"), 8)
+    hot = [r["count"] for r in dealt.where("t = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
+    assert len(hot) == 8 and max(hot) < 2 * min(hot)
+    sizes = [sum(map(len, b)) for b in language_model.blocks((np.zeros(30) for _ in range(100)), tokens=300)]
+    assert sizes == [300] * 10
