@@ -53,8 +53,8 @@ def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.Dat
             yield batch.iloc[low : low + rows]
 
 
-def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of ``texts`` in order, and each text's number of words.
+def split_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """All words of ``texts`` in order, as UTF-8, and each text's number of words.
 
     Words are what white space (blank, tab, line breaks) parts, with A-Z in
     lower case. Null texts have none.
@@ -63,7 +63,13 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     counts = np.fromiter(map(len, words), np.int64, len(words))
     flat = np.empty(int(counts.sum()), dtype=object)
     flat[:] = list(chain.from_iterable(words))
-    return pd.util.hash_array(flat, categorize=False), counts
+    return flat, counts
+
+
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words that ``split_words`` finds, and each text's number of words."""
+    words, counts = split_words(texts)
+    return pd.util.hash_array(words, categorize=False), counts
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:

@@ -1,9 +1,9 @@
 """Document log-likelihood under a gated recurrent language model and a smoothed unigram model.
 
-Word counts cover every training document. The recurrent model predicts the
-most frequent words one by one and all others as one word, whose chance is
-then shared out by their counts; so any text has a proper probability. Its
-weights are trained on all training documents, by as many parallel trainers as
+Word counts cover every training document. The recurrent model has a symbol
+for each of the most frequent words and spells all others in pieces of three
+bytes, or byte by byte where a piece is rare; so it predicts every word of any
+text from what stands before it. Its weights are trained on all training documents, by as many parallel trainers as
 these need, and averaged. Documents are scored whole, the state carried from
 their first word to their end.
 """
@@ -12,14 +12,16 @@ from __future__ import annotations
 
 import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import shared_table, slices, word_hashes
+from lakeforge.llm.common import shared_table, slices, split_words
 from lakeforge.llm.recurrent import GatedModel, Parameters
 
 #: Stands for the end of a text among the word hashes.
@@ -27,44 +29,106 @@ END = np.uint64(1)
 SMOOTHING = 0.1
 #: Words whose counts every task holds; the counts of rarer ones are joined.
 COMMON_WORDS = 100_000
+#: Bytes of a piece; a word's last piece also holds a blank.
+PIECE = 3
+#: Pieces with a symbol of their own; the bytes of all others have one each.
+PIECES = 8192
 TOKENS_PER_TRAINER = 500_000
 TOKENS_PER_BLOCK = 500_000
 BATCH = 64
 
 
-def _with_ends(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Signed word hashes of all texts, each text closed by END, and their lengths."""
-    hashes, counts = word_hashes(texts.tolist())
-    return np.insert(hashes, np.cumsum(counts), END).view(np.int64), counts + 1
+def _with_ends(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words of all texts and their signed hashes, each text closed by an empty word (END), and the texts' lengths."""
+    words, counts = split_words(texts.tolist())
+    ends = np.cumsum(counts)
+    hashes = np.insert(pd.util.hash_array(words, categorize=False), ends, END).view(np.int64)
+    return np.insert(words, ends, b""), hashes, counts + 1
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n): how often each word hash occurs in column ``t``, ends included."""
+    """(word, spelling, n): how often each word hash occurs in column ``t``, ends included."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in slices(batches):
-            words, n = np.unique(_with_ends(batch["t"])[0], return_counts=True)
-            yield pd.DataFrame({"word": words, "n": n})
+            spellings, hashes, _ = _with_ends(batch["t"])
+            words, first, n = np.unique(hashes, return_index=True, return_counts=True)
+            yield pd.DataFrame({"word": words, "spelling": spellings[first], "n": n})
 
-    return texts.select("t").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = texts.select("t").mapInPandas(count, "word long, spelling binary, n long")
+    return counted.groupBy("word").agg(F.first("spelling").alias("spelling"), F.sum("n").alias("n"))
+
+
+def pieces_of(word: bytes) -> list[bytes]:
+    last = (len(word) - 1) // PIECE * PIECE
+    return [word[i : i + PIECE] + (b" " if i == last else b"") for i in range(0, len(word), PIECE)]
+
+
+def count_pieces(counts: DataFrame, modelled: np.ndarray) -> DataFrame:
+    """(piece, n): how often each piece occurs in the words of ``counts`` that are not ``modelled``."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches, 10_000):
+            found: Counter[bytes] = Counter()
+            spelled = batch[~batch["word"].isin(modelled)]
+            for word, n in zip(spelled["spelling"], spelled["n"], strict=True):
+                for piece in pieces_of(word):
+                    found[piece] += n
+            yield pd.DataFrame({"piece": list(found), "n": list(found.values())})
+
+    return counts.select("word", "spelling", "n").mapInPandas(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
 class Lexicon:
-    """Counts of common words, and the number of each in the recurrent model (0: any other word)."""
+    """Counts of common words, and the symbols in which the recurrent model reads any text.
+
+    ``counts`` of ``words`` fall; the first ``modelled`` have a symbol each.
+    ``pieces`` maps pieces to their counts, ``rest`` is the count of all others.
+    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, modelled: int) -> None:
+    def __init__(self, words: np.ndarray, counts: np.ndarray, modelled: int, pieces: dict[bytes, int], rest: int) -> None:
+        spelled = {bytes([b]): rest * PIECE / 256 for b in range(256)} | pieces
+        often = np.concatenate([counts[:modelled], np.fromiter(spelled.values(), np.float64, len(spelled))])
+        by_count = np.argsort(-often, kind="stable")
+        symbols = np.empty(len(often), np.int64)
+        symbols[by_count] = np.arange(len(often))
+        self.symbol_counts = often[by_count]
+        self.pieces = dict(zip(spelled, symbols[len(counts[:modelled]) :].tolist(), strict=True))
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
-        numbers = np.arange(1, len(words) + 1)
-        self.numbers = np.where(numbers <= modelled, numbers, 0)[order]
+        self.symbols = np.concatenate([symbols[: len(counts[:modelled])], np.full(len(counts[modelled:]), -1)])[order]
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, model number) per word; words that are not common have count -1."""
+        """(count, symbol) per word hash; -1 for words that are not common or have no symbol."""
         if not len(self.words):
-            return np.full(len(words), -1), np.zeros(len(words), np.int64)
+            return np.full(len(words), -1), np.full(len(words), -1)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         there = self.words[at] == words
-        return np.where(there, self.counts[at], -1), np.where(there, self.numbers[at], 0)
+        return np.where(there, self.counts[at], -1), np.where(there, self.symbols[at], -1)
+
+    def spell(self, word: bytes) -> list[int]:
+        """The symbols of a word's pieces; the empty word, a text's end, is a lone blank."""
+        found: list[int] = []
+        for piece in pieces_of(word) or [b" "]:
+            symbol = self.pieces.get(piece)
+            found += [self.pieces[piece[i : i + 1]] for i in range(len(piece))] if symbol is None else [symbol]
+        return found
+
+    def read(self, words: np.ndarray, hashes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """Each text's symbols, from its words and what ``look_up`` found for them."""
+        spelled = np.flatnonzero(symbols < 0)
+        sizes = np.ones(len(words), np.int64)
+        result = symbols
+        if len(spelled):
+            _, first, which = np.unique(hashes[spelled], return_index=True, return_inverse=True)
+            spellings = [self.spell(w) for w in words[spelled[first]]]
+            long = np.fromiter(map(len, spellings), np.int64, len(spellings))
+            sizes[spelled] = long[which]
+            result = np.repeat(symbols, sizes)
+            places = np.flatnonzero(result < 0)
+            shift = (np.cumsum(long) - long)[which] - (np.cumsum(sizes) - sizes)[spelled]
+            result[places] = np.fromiter(chain.from_iterable(spellings), np.int64, long.sum())[places + np.repeat(shift, sizes[spelled])]
+        return np.split(result, np.cumsum(sizes)[np.cumsum(lengths)[:-1] - 1])
 
 
 def _pack(parameters: Parameters) -> bytes:
@@ -99,26 +163,26 @@ def blocks(texts: Iterable[np.ndarray], tokens: int = TOKENS_PER_BLOCK) -> Itera
         yield held
 
 
-def train_model(texts: DataFrame, lexicon: Lexicon, counts: np.ndarray, tokens: int, hidden: int, rounds: int) -> Parameters:
+def train_model(texts: DataFrame, lexicon: Lexicon, tokens: int, hidden: int, rounds: int) -> Parameters:
     """Weights trained on column ``t`` of ``texts`` (about ``tokens`` words) by rounds of parallel passes and averaging."""
     spark = texts.sparkSession
     trainers = max(1, math.ceil(tokens / TOKENS_PER_TRAINER))
-    weights = GatedModel(counts, hidden).p
+    weights = GatedModel(lexicon.symbol_counts, hidden).p
     dealt = shared_table(deal(texts, trainers), "training-texts")
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((lexicon, weights))
 
         def train(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
             words, start = shared.value
-            model = GatedModel(counts, hidden, parameters={k: v.copy() for k, v in start.items()})
+            model = GatedModel(words.symbol_counts, hidden, parameters={k: v.copy() for k, v in start.items()})
             rng, memory, seen = np.random.default_rng(number), None, 0
 
-            def numbered() -> Iterator[np.ndarray]:
+            def symbols() -> Iterator[np.ndarray]:
                 for batch in slices(batches):
-                    hashes, lengths = _with_ends(batch["t"])
-                    yield from np.split(words.look_up(hashes)[1], np.cumsum(lengths)[:-1])
+                    spellings, hashes, lengths = _with_ends(batch["t"])
+                    yield from words.read(spellings, hashes, words.look_up(hashes)[1], lengths)
 
-            for own in blocks(numbered()):
+            for own in blocks(symbols()):
                 # Texts of like length run together, so few steps have few texts.
                 own.sort(key=len)
                 groups = [own[i : i + BATCH] for i in range(0, len(own), BATCH)]
@@ -164,22 +228,21 @@ def score_documents(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"), F.coalesce(trains, F.lit(False)).alias("trained"))
     counts = shared_table(count_words(rows.where("trained")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    lexicon = Lexicon(common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), modelled_words)
-    modelled = common["n"].to_numpy(np.int64)[:modelled_words]
-    other = total - int(modelled.sum())
-    numbered = np.concatenate([[other], modelled])
-    # What the words outside the recurrent model share, one unseen word included.
-    other_mass = math.log10(other + SMOOTHING * (distinct - len(modelled) + 1))
-    weights = train_model(rows.where("trained").select("t"), lexicon, numbered, total, hidden, rounds)
+    common = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    words = common["word"].to_numpy(np.int64)
+    pieces = shared_table(count_pieces(counts, words[:modelled_words]), "piece-counts")
+    own = {bytes(r.piece): r.n for r in pieces.orderBy(F.desc("n"), "piece").limit(PIECES).collect()}
+    rest = pieces.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] - sum(own.values())
+    lexicon = Lexicon(words, common["n"].to_numpy(np.int64), modelled_words, own, rest)
+    weights = train_model(rows.where("trained").select("t"), lexicon, total, hidden, rounds)
     shared = spark.sparkContext.broadcast((lexicon, weights))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, trained = shared.value
-        model = GatedModel(numbered, hidden, parameters=trained)
+        model = GatedModel(words.symbol_counts, hidden, parameters=trained)
         for batch in slices(batches, 1500):
-            hashes, lengths = _with_ends(batch["t"])
-            n, number = words.look_up(hashes)
+            spellings, hashes, lengths = _with_ends(batch["t"])
+            n, symbols = words.look_up(hashes)
             text = np.repeat(np.arange(len(batch)), lengths)
             share_of = np.where(n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING), 0.0)
             stops = np.cumsum(lengths)[:-1]
@@ -191,22 +254,19 @@ def score_documents(
                     "n_tokens": lengths,
                     "n_common": np.bincount(text, weights=n > 0, minlength=len(batch)).astype(np.int64),
                     "common": np.bincount(text, weights=share_of, minlength=len(batch)),
-                    "common_other": np.bincount(text, weights=share_of * (number == 0), minlength=len(batch)),
-                    "n_other": np.bincount(text, weights=number == 0, minlength=len(batch)).astype(np.int64),
-                    "recurrent": model.log_chances(np.split(number, stops)) / math.log(10),
+                    "score": model.log_chances(words.read(spellings, hashes, symbols, lengths)) / math.log(10),
                     "rare": [x[x != 0] for x in rare],
                 }
             )
 
-    schema = f"id {dict(rows.dtypes)['id']}, trained boolean, n_tokens long, n_common long, common double, common_other double, n_other long, recurrent double, rare array<long>"
+    schema = f"id {dict(rows.dtypes)['id']}, trained boolean, n_tokens long, n_common long, common double, score double, rare array<long>"
     scored = shared_table(rows.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(counts, "word", "left")
+        .join(counts.select("word", "n"), "word", "left")
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_sum"), F.count("n").alias("n_rare"))
     )
-    rare_sum = F.coalesce("rare_sum", F.lit(0.0))
     return (
         scored.drop("rare")
         .join(rare, "row", "left")
@@ -216,7 +276,7 @@ def score_documents(
             "n_tokens",
             (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
             F.lit(int(total)).cast("long").alias("train_tokens"),
-            (F.col("common") + rare_sum - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
-            (F.col("recurrent") + F.col("common_other") + rare_sum - F.col("n_other") * other_mass).alias("score"),
+            (F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
+            "score",
         )
     )

@@ -126,7 +126,7 @@ class GatedModel:
         h, before = np.zeros((len(texts), self.hidden), np.float32), np.full(len(texts), self.words)
         n = self.hidden
         for low in range(0, len(active), window):
-            gradient = {k: np.zeros_like(v) for k, v in self.p.items()}
+            gradient = {k: np.zeros_like(v) for k, v in self.p.items() if k != "inputs"}
             tape, targets = [], []
             for t in range(low, min(low + window, len(active))):
                 h, kept = self._step(before[: active[t]], h[: active[t]])
@@ -149,8 +149,14 @@ class GatedModel:
                 flows.append(gates)
             flows = np.concatenate(flows)
             gradient["gates"] += flows.sum(axis=0)
-            np.add.at(gradient["inputs"], np.concatenate(seen), flows)
             scale = 1 / len(flows)
+            # Only the rows of words that occur change, so a step's cost doesn't grow with the vocabulary.
+            inputs = np.concatenate(seen)
+            order = np.argsort(inputs, kind="stable")
+            rows, starts = np.unique(inputs[order], return_index=True)
+            g = np.add.reduceat(flows[order], starts) * np.float32(scale)
+            memory["inputs"][rows] += g * g
+            self.p["inputs"][rows] -= rate * g / np.sqrt(memory["inputs"][rows])
             for k, g in gradient.items():
                 g *= scale
                 memory[k] += g * g

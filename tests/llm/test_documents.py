@@ -5,6 +5,7 @@ import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lakeforge.llm import language_model
@@ -163,3 +164,20 @@ def test_copies_of_a_text_are_dealt_to_all_trainers_and_read_in_blocks(spark):
     assert len(hot) == 8 and max(hot) < 2 * min(hot)
     sizes = [sum(map(len, b)) for b in language_model.blocks((np.zeros(30) for _ in range(100)), tokens=300)]
     assert sizes == [300] * 10
+
+
+def test_rare_words_are_predicted_from_their_context(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [" ".join(f"a{k} b{k}" for k in (rng.randrange(9) for _ in range(20))) for _ in range(300)])
+    held = score_documents(docs, trains=F.col("doc_id") < 250, modelled_words=1).where("not trained").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > 0.9 * held[1]
+
+
+def test_words_without_a_symbol_are_spelled():
+    texts = pd.Series(["the cats sat", None, "", "the xyz"])
+    words, hashes, lengths = language_model._with_ends(texts)
+    lexicon = language_model.Lexicon(hashes[:1], np.array([2]), 1, {b"cat": 3, b"s ": 2, b"sat ": 1}, 4)
+    symbol = lexicon.pieces
+    the, end = lexicon.look_up(hashes[:1])[1][0], symbol[b" "]
+    spelled = [[the, symbol[b"cat"], symbol[b"s "], symbol[b"sat "], end], [end], [end], [the, *(symbol[c] for c in (b"x", b"y", b"z", b" ")), end]]
+    assert [t.tolist() for t in lexicon.read(words, hashes, lexicon.look_up(hashes)[1], lengths)] == spelled
