@@ -84,11 +84,39 @@ def dense_windows(run: str, window: int, bits: float) -> list[tuple[int, int]]:
     return spans
 
 
+def spans_outside(run: str, cls: CharClass, named: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """High-entropy spans of ``run`` outside the sorted spans ``named``.
+
+    The parts between named spans are scanned on their own. What adjoins a
+    named span without a separator belongs to the same key and is kept too
+    where the whole run is dense, however short it is.
+    """
+    dense = dense_windows(run, cls.window, cls.bits)
+    if not dense or not named:
+        return dense
+    spans: list[tuple[int, int]] = []
+    low = 0
+    for start, end in [*named, (len(run), len(run))]:
+        if low < start:
+            part = run[low:start]
+            found = [(a + low, b + low) for a, b in dense_windows(part, cls.window, cls.bits)]
+            keys = [(m.start() + low, m.end() + low) for m in re.finditer(r"[^/_-]+", part)]
+            touching = {k for k in keys if (k[0] == low > 0) or (k[1] == start < len(run))}
+            found += [(max(a, x), min(b, y)) for a, b in touching for x, y in dense if max(a, x) < min(b, y)]
+            for a, b in sorted(found):
+                if spans and a <= spans[-1][1] and spans[-1][0] >= low:
+                    spans[-1] = (spans[-1][0], max(b, spans[-1][1]))
+                else:
+                    spans.append((a, b))
+        low = max(low, end)
+    return spans
+
+
 def find_secrets(text: str, classes: tuple[CharClass, ...] = CHAR_CLASSES, allowed: tuple[str, ...] = ALLOWED) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in ``text``, by start, then kind as listed.
 
-    Pattern kinds always stay; a high-entropy span is dropped when its run is
-    allowed or when a pattern already covers part of it.
+    Pattern kinds always stay; of a high-entropy run that is not allowed, the
+    parts are reported that no pattern covers.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
@@ -98,10 +126,9 @@ def find_secrets(text: str, classes: tuple[CharClass, ...] = CHAR_CLASSES, allow
         for run in re.finditer(cls.pattern, text):
             if any(re.fullmatch(p, run[0]) for p in allowed):
                 continue
-            for a, b in dense_windows(run[0], cls.window, cls.bits):
-                a, b = a + run.start(), b + run.start()
-                if not any(x < b and a < y for x, y in named):
-                    found.append((a, order, b))
+            start, end = run.span()
+            covered = [(max(a, start) - start, min(b, end) - start) for a, b in named if a < end and start < b]
+            found += [(a + start, order, b + start) for a, b in spans_outside(run[0], cls, covered)]
     kinds = (*PATTERN_KINDS, *(c.kind for c in classes))
     return [(kinds[k], a, b) for a, k, b in sorted(found)]
 

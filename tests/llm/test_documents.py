@@ -13,7 +13,7 @@ from lakeforge.llm.exact_dedup import drop_duplicates_by_content, mark_duplicate
 from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.ngram_join import drop_near_duplicates, near_duplicates
 from lakeforge.llm.packing import pack_documents, plan_packing
-from lakeforge.llm.secret_scan import dense_windows, find_secrets, mask_secrets, scan_secrets
+from lakeforge.llm.secret_scan import dense_windows, find_secrets, mask_secrets, mask_spans, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
 from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
 from pyspark.sql import functions as F
@@ -106,6 +106,17 @@ def test_secrets(spark):
     assert {r.doc_id: len(r.secrets) for r in scan_secrets(docs).collect()} == {0: 4, 1: 0, 2: 0, 3: 0}
 
 
+def test_keys_joined_to_named_secrets_are_found():
+    # All credentials here are made up for the test.
+    key, access, digits = "qL7vX2mN9pR4sT8wY3zB6cD1fG5hJ0k", "AKIA" + "Q7ZK2M9XW4RT8BVN", "0a9f3c7e" * 4
+    for named in (access, digits):
+        for text in (f"{named}/{key}", f"{key}_{named}", f"{key}-{named}/{key}"):
+            assert mask_spans(text, find_secrets(text), "").strip("/_-") == ""
+    assert mask_spans(digits + key[:16], find_secrets(digits + key[:16]), "") == ""
+    path = f"/projects/archive/{digits}"
+    assert mask_spans(path, find_secrets(path), "") == "/projects/archive/"
+
+
 def test_packing(spark):
     assert sum(n for _, n in plan_packing({6: 2, 4: 1, 3: 1, 1: 1}, 10)) == 2
     texts = varied_texts(4) + ["word " * 500]
