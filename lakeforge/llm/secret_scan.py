@@ -42,16 +42,19 @@ class CharClass:
 # Random strings of 20 characters have 3.3 bits a character over 16 symbols
 # and 4.1 over 64; words and their compounds stay near 3.
 CHAR_CLASSES = (
-    CharClass("entropy_hex", r"(?<![0-9A-Za-z])[0-9A-F]{20,}(?![0-9A-Za-z])", 20, 3.0),
-    CharClass("entropy_base64", r"(?<![0-9A-Za-z+/_-])(?=[^0-9\s]{0,200}[0-9])[0-9A-Za-z+/_-]{20,}={0,2}", 20, 3.8),
+    CharClass("entropy_hex", r"(?<![0-9A-Za-z])(?:[0-9A-F]{20,}|[0-9a-f]{20,})(?![0-9A-Za-z])", 20, 3.0),
+    CharClass("entropy_base64", r"(?<![0-9A-Za-z+/_-])[0-9A-Za-z+/_-]{20,}={0,2}", 20, 3.8),
 )
 
+# A word has at most 15 letters, or is made of such by capitals inside it.
+WORD = r"(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})(?:[A-Z][a-z]{2,15})*"
+
 # Public strings: UUIDs, dates and times, paths and addresses made of words,
 # and example keys from documentation.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}[-_T0-9]*",
-    r"(?:[A-Za-z]*[/_-])*[A-Za-z]*[0-9]{0,4}",
+    rf"(?!.*[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{{6}})[/_-]*(?:{WORD}[/_-]+)*(?:{WORD})?[0-9]{{0,4}}",
     r".*EXAMPLE.*",
 )
 

@@ -117,6 +117,15 @@ def test_keys_joined_to_named_secrets_are_found():
     assert mask_spans(path, find_secrets(path), "") == "/projects/archive/"
 
 
+def test_random_keys_of_any_shape_are_found():
+    # All credentials here are made up for the test.
+    late = "x" * 250 + "qL7vX2mN9pR4sT8wY3zB6cD1fG5hJ0k"
+    for key in (late, "qLkvXwmNzpRcsTgwYfzBhJ", "QwKzRmXtPvLbNsJdHf42", "3f9a17c0e4b83f9a17c0"):
+        assert find_secrets(key), key
+    for public in ("/usr/share/documentation/getting-started/quick_brown_fox_jumps_over", "wiki/PublicHealthDepartment/guide-to-lazy-dogs-2024"):
+        assert find_secrets(public) == []
+
+
 def test_packing(spark):
     assert sum(n for _, n in plan_packing({6: 2, 4: 1, 3: 1, 1: 1}, 10)) == 2
     texts = varied_texts(4) + ["word " * 500]
