@@ -1,25 +1,33 @@
-"""Subword encoding and decoding as relations over a table of pieces.
+"""Subword encoding and decoding with a table of pieces.
 
-Each distinct word of a corpus is encoded once. Its substrings up to the
-longest piece's length are joined to the piece table; the matches are the
-edges of the word's lattice, and a fold over the positions keeps the best
-path to each. A character without a piece of its own becomes its UTF-8 bytes.
-The path of the highest summed score is taken, as unigram models define it.
+The pieces found in a word are the edges of its lattice. One walk over the
+positions keeps the best score and the last piece of the best path to each,
+so the cost grows with the text's length even where it has no blanks. A
+character without a piece of its own becomes its UTF-8 bytes. The path of the
+highest summed score is taken, as unigram models define it.
 """
 
 from __future__ import annotations
 
 import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from array import array
+from collections.abc import Iterator
+from itertools import chain
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import shared_table
+from lakeforge.llm.common import shared_table, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Text in units that no piece crosses: blanks and the characters up to the next blank.
-UNITS = f"{SPACE}*[^{SPACE}]+|{SPACE}+$"
+UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
+#: Words whose pieces a task remembers, and the longest of them.
+REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
 
 
 def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame:
@@ -35,40 +43,69 @@ def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame
     return spark.createDataFrame(rows, "id int, piece string, score double, byte string")
 
 
-def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``ids`` for every distinct value of column ``word``; empty and null words are left out."""
-    texts = pieces.where("byte is null").select("id", "piece", "score")
-    longest, lowest = texts.agg(F.max(F.char_length("piece")), F.min("score")).first()
-    first_byte = pieces.where("byte = '00'").select("id").first()["id"]
-    unique = words.where("word <> ''").select("word").distinct()
-    starts = unique.select("word", F.explode(F.sequence(F.lit(0), F.char_length("word") - 1)).alias("start"))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(longest), F.char_length("word") - F.col("start")))
-    substrings = starts.select("word", "start", F.explode(sizes).alias("size")).withColumn("piece", F.col("word").substr(F.col("start") + 1, F.col("size")))
-    # The piece table is as small as the vocabulary, whatever the corpus.
-    edges = substrings.join(F.broadcast(texts), "piece", "left").where("id is not null or size = 1")
-    digits = F.hex(F.encode("piece", "UTF-8"))
-    fallback = F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(2)), lambda i: F.conv(F.substring(digits, i, F.lit(2)), 16, 10).cast("int") + first_byte)
-    edge = F.struct(
-        F.coalesce("score", F.lit(lowest - 10.0)).alias("score"),
-        "start",
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(fallback).alias("ids"),
-    )
-    ends = edges.groupBy("word", (F.col("start") + F.col("size")).alias("end")).agg(F.collect_list(edge).alias("into"))
-    lattice = ends.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("end", "into"))).alias("ends"))
+class Encoder:
+    """Best paths through the lattices of words."""
+
+    def __init__(self, pieces: DataFrame) -> None:
+        rows = pieces.collect()
+        self.ids = {r.piece: r.id for r in rows if r.byte is None}
+        self.first_byte = next(r.id for r in rows if r.byte == "00")
+        scores = {r.piece: r.score for r in rows if r.byte is None}
+        self.unknown = min(scores.values()) - 10.0
+        # Beginnings of pieces lead on to longer ones, but are no edges themselves.
+        beginnings = {p[:n]: self.unknown if n == 1 else float("-inf") for p in scores for n in range(1, len(p))}
+        self.scores = beginnings | scores
+        self.known: dict[str, list[int]] = {}
+
+    def best_path(self, word: str) -> list[int]:
+        """The pieces of the highest summed score; of equal paths the one whose last pieces are shorter."""
+        n, find = len(word), self.scores.get
+        best, sizes = array("d", [float("-inf")]) * (n + 1), array("i", [0]) * (n + 1)
+        best[0] = 0.0
+        for start in range(n):
+            here = best[start]
+            for end in range(start + 1, n + 1):
+                score = find(word[start:end])
+                if score is None:
+                    if end > start + 1:
+                        break
+                    score = self.unknown
+                if here + score >= best[end]:
+                    best[end] = here + score
+                    sizes[end] = end - start
+        path: list[int] = []
+        while n:
+            piece = word[n - sizes[n] : n]
+            own = self.ids.get(piece)
+            path += [self.first_byte + b for b in reversed(piece.encode())] if own is None else [own]
+            n -= len(piece)
+        path.reverse()
+        return path
+
+    def encode(self, marked: str) -> np.ndarray:
+        """The pieces of a text whose blanks are marks."""
+        parts = []
+        for word in UNITS.findall(marked):
+            path = self.known.get(word)
+            if path is None:
+                path = self.best_path(word)
+                if len(word) <= LONGEST_REMEMBERED:
+                    if len(self.known) >= REMEMBERED:
+                        self.known.clear()
+                    self.known[word] = path
+            parts.append(path)
+        return np.fromiter(chain.from_iterable(parts), np.int32)
 
-    def reach(best: Column, end: Column) -> Column:
-        paths = F.transform(end["into"], lambda e: F.struct((F.get(best, e["start"])["score"] + e["score"]).alias("score"), e["start"].alias("start"), e["ids"].alias("ids")))
-        return F.concat(best, F.array(F.array_max(paths)))
 
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids")))
-    best = lattice.select("word", F.aggregate("ends", origin, reach).alias("best"))
+def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``ids`` for every distinct value of column ``word``; empty and null words are left out."""
+    shared = words.sparkSession.sparkContext.broadcast(Encoder(pieces))
 
-    def back(path: Column, _: Column) -> Column:
-        step = F.get(F.col("best"), path["at"])
-        return F.when(path["at"] == 0, path).otherwise(F.struct(step["start"].alias("at"), F.concat(step["ids"], path["ids"]).alias("ids")))
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(ids=[shared.value.best_path(w) for w in batch["word"]])
 
-    end = F.struct((F.size("best") - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
-    return best.select("word", F.aggregate("best", end, back)["ids"].alias("ids"))
+    return words.where("word <> ''").select("word").distinct().mapInPandas(encode, "word string, ids array<int>")
 
 
 def encode_documents(docs: DataFrame, pieces: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -77,22 +114,16 @@ def encode_documents(docs: DataFrame, pieces: DataFrame, text_col: str = "text",
     A blank is put before the text and every blank becomes a piece's mark, so
     ``decode_documents`` gives back exactly the text. Null and empty texts have
     no pieces. Repeated rows and null identifiers are encoded like any other;
-    an empty table gives an empty result.
+    an empty table gives an empty result. No row leaves its partition.
     """
-    marked = F.when(F.col(text_col) != "", F.concat(F.lit(SPACE), F.translate(F.col(text_col), " ", SPACE)))
-    rows = shared_table(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.regexp_extract_all(marked, F.lit(UNITS), F.lit(0)).alias("words")),
-        "document-words",
-    )
-    encoded = shared_table(encode_words(rows.select(F.explode("words").alias("word")), pieces), "encoded-words")
-    found = (
-        rows.select("row", F.posexplode("words").alias("place", "word"))
-        .join(encoded, "word")
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-        .select("row", F.flatten(F.transform("parts", lambda p: p["ids"])).alias("ids"))
-    )
-    return rows.select("row", "id").join(found, "row", "left").select(F.col("id").alias(id_col), F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(pieces))
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in slices(batches):
+            yield pd.DataFrame({id_col: batch["id"], "ids": [shared.value.encode(SPACE + t.replace(" ", SPACE) if t else "") for t in batch["t"]]})
+
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"))
+    return rows.mapInPandas(encode, f"`{id_col}` {dict(rows.dtypes)['id']}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame, id_col: str = "doc_id", out_col: str = "text") -> DataFrame:

@@ -36,5 +36,12 @@ def test_paths_have_the_highest_score(spark):
         assert abs(sum(by_id[i] for i in row.ids) - best_path(row.word, scores, -1e9)) < 1e-6
 
 
+def test_a_long_text_without_blanks_is_encoded_in_linear_time(spark):
+    text = "漢字かな交じり文abc" * 30_000
+    pieces = piece_table(spark)
+    encoded = encode_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), pieces)
+    assert decode_documents(encoded, pieces).first().text == text
+
+
 def test_model_file_comes_from_the_environment():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
