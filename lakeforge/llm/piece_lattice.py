@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import shared_table, slices
+from lakeforge.llm.common import slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -126,16 +126,19 @@ def encode_documents(docs: DataFrame, pieces: DataFrame, text_col: str = "text",
     return rows.mapInPandas(encode, f"`{id_col}` {dict(rows.dtypes)['id']}, ids array<int>")
 
 
-def decode_documents(encoded: DataFrame, pieces: DataFrame, id_col: str = "doc_id", out_col: str = "text") -> DataFrame:
-    """Per row of ``encoded`` (``id_col``, ``ids``): the text that its pieces spell; without pieces the empty text."""
-    rows = shared_table(encoded.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("key"), "ids"), "encoded-documents")
-    spelled = pieces.select("id", F.coalesce("byte", F.hex(F.encode("piece", "UTF-8"))).alias("digits"))
-    texts = (
-        rows.select("row", F.posexplode("ids").alias("place", "id"))
-        .join(F.broadcast(spelled), "id")
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "digits"))).alias("parts"))
-        .select("row", F.decode(F.unhex(F.array_join(F.transform("parts", lambda p: p["digits"]), "")), "UTF-8").alias("marked"))
-    )
-    plain = F.translate(F.expr("substring(marked, 2)"), SPACE, " ")
-    return rows.select("row", "key").join(texts, "row", "left").select(F.col("key").alias(id_col), F.coalesce(plain, F.lit("")).alias(out_col))
+def decode_documents(encoded: DataFrame, pieces: DataFrame, out_col: str = "text") -> DataFrame:
+    """``encoded`` with ``out_col``: the text that the pieces in ``ids`` spell; without pieces the empty text.
+
+    A column already named ``out_col`` is replaced. No row leaves its partition.
+    """
+    spelled = {r.id: bytes.fromhex(r.byte) if r.byte else r.piece.encode() for r in pieces.collect()}
+    shared = encoded.sparkSession.sparkContext.broadcast(spelled)
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        spelling = shared.value.__getitem__
+        for batch in batches:
+            texts = [b"".join(map(spelling, ids.tolist())) if ids is not None else b"" for ids in batch]
+            yield pd.Series([t.decode("utf-8", "replace")[1:].replace(SPACE, " ") for t in texts], dtype=object)
+
+    return encoded.withColumn(out_col, decode("ids"))

@@ -12,7 +12,7 @@ from lakeforge.llm.exact_dedup import mark_duplicates
 from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.ngram_join import near_duplicates
 from lakeforge.llm.packing import pack_documents
-from lakeforge.llm.piece_lattice import encode_documents, piece_table
+from lakeforge.llm.piece_lattice import decode_documents, encode_documents, piece_table
 from lakeforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
 from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
@@ -105,6 +105,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's whole text as ids of a 32,000-piece vocabulary."""
-    encoded = encode_documents(_table(spark, root, "documents"), piece_table(spark))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids")
+    """Every document's whole text as ids of a 32,000-piece vocabulary, with the digest of the text decoded from them."""
+    pieces = piece_table(spark)
+    decoded = decode_documents(encode_documents(_table(spark, root, "documents"), pieces), pieces)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("text_sha256"))

@@ -1,6 +1,8 @@
+import hashlib
 import os
 
 from lakeforge.llm.piece_lattice import SPACE, decode_documents, encode_documents, encode_words, piece_table
+from lakeforge.llm.queries import encoded_documents
 
 TEXTS = {1: "The cat sat.  Twice ", 2: "", 3: None, 4: " \n\tÜber ß 漢字 \U0001f600!", 5: "a" * 300, 6: "The cat sat.  Twice ", 7: "   "}
 
@@ -25,6 +27,12 @@ def test_round_trip_of_odd_texts(spark):
     assert encode_documents(docs.where("false"), pieces).count() == 0
 
 
+def test_encoded_table_carries_the_digest_of_the_decoded_text(spark, scratch):
+    spark.createDataFrame(list(TEXTS.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: r.text_sha256 for r in encoded_documents(spark, scratch).collect()}
+    assert found == {k: hashlib.sha256((v or "").encode()).hexdigest() for k, v in TEXTS.items()}
+
+
 def test_paths_have_the_highest_score(spark):
     pieces = piece_table(spark)
     scores = {r.piece: r.score for r in pieces.collect() if r.byte is None}
