@@ -19,13 +19,19 @@ WEBLOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 
 
 def _tokens(value: Column) -> Column:
-    return F.split(value, ",", -1)
+    """Comma-separated tokens without the empty ones at the end.
+
+    A line of commas only has none; an empty line has one, the empty text.
+    """
+    filled = F.rtrim(value, F.lit(","))
+    return F.when((filled == "") & (value != ""), F.array().cast("array<string>")).otherwise(F.split(filled, ",", -1))
 
 
 def parse_weblog(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines with at least 17 comma-separated tokens, as 18 string columns.
 
-    No quoting and no trimming; tokens past the seventeenth are ignored.
+    No quoting and no trimming; empty tokens at the end of a line don't count,
+    and tokens past the seventeenth are ignored.
     """
     tokens = _tokens(F.col(value_col))
     staged = lines.select(tokens.alias("_t")).where(F.size("_t") >= MIN_TOKENS)
@@ -33,7 +39,7 @@ def parse_weblog(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def weblog_rejects(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Lines with fewer than 17 tokens (an empty line has one), with their count."""
+    """Lines with fewer than 17 tokens, counted as ``parse_weblog`` counts them, with that count."""
     counted = lines.select(F.col(value_col).alias("value"), F.size(_tokens(F.col(value_col))).alias("tokens"))
     return counted.where(F.col("tokens") < MIN_TOKENS).withColumn("tokens", F.col("tokens").cast("int"))
 

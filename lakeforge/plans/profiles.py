@@ -147,7 +147,7 @@ FROM ({PROFILE_DECODE_SQL})
 _WEBLOG_ROWS_SQL = """
 SELECT t[1] AS username, t[2] AS ip, t[3] AS dt, t[4] AS day, t[5] AS month, t[6] AS time1, t[7] AS yr,
        t[8] AS hr, t[9] AS mt, t[10] AS sec, t[12] AS verb, t[13] AS page, t[17] AS statuscd
-FROM (SELECT string_split(value, ',') AS t FROM weblog_lines) WHERE len(t) >= 17
+FROM (SELECT string_split(rtrim(value, ','), ',') AS t FROM weblog_lines) WHERE len(t) >= 17
 """
 
 _ENRICH_ORDER = ", ".join(

@@ -1,5 +1,6 @@
 """Access-log queries against reference SQL, plus the approximate distinct bound."""
 
+import duckdb
 import pytest
 
 from compare import assert_same, data_dir, duck
@@ -50,3 +51,18 @@ def test_short_and_long_lines(spark):
     assert len(parsed) == 1 and parsed[0].statuscd == "200" and parsed[0].referrer == parsed[0].referrer2 == "15"
     rejects = sorted((r.value, r.tokens) for r in weblog_rejects(lines).collect())
     assert rejects == [("", 1), (base, 16)]
+
+
+def test_empty_tokens_at_the_end_do_not_count(spark):
+    # Made-up log lines for the test.
+    sixteen = ",".join(str(i) for i in range(16))
+    rejected = {sixteen + ",": 16, sixteen + ",,,": 16, "a,b,,,": 2, ",,,": 0, ",": 0, "": 1, ",a": 2, "a,,b,": 3}
+    parsed = [sixteen + ",200,,", ",,,,,,,,,,,,,,,,404", sixteen + ",,more"]
+    lines = spark.createDataFrame([(v,) for v in [*rejected, *parsed]], "value string")
+    assert {r.value: r.tokens for r in weblog_rejects(lines).collect()} == rejected
+    assert sorted((r.username, r.referrer, r.statuscd) for r in parse_weblog(lines).collect()) == [("", "", "404"), ("0", "15", ""), ("0", "15", "200")]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE weblog_lines (value VARCHAR)")
+    con.executemany("INSERT INTO weblog_lines VALUES (?)", [(v,) for v in [*rejected, *parsed]])
+    assert_same(parse_weblog(lines), con, weblog.WEBLOG_PARSE_SQL)
+    assert_same(weblog_rejects(lines), con, weblog.WEBLOG_REJECTS_SQL)
