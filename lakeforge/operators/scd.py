@@ -83,6 +83,40 @@ def scd1_replay_not_in(feed: DataFrame, key: str, load_col: str) -> DataFrame:
     return joined.where(keep).select(*[c for c in feed.columns if c != load_col]).distinct()
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that only one side holds: ``change`` is 'insert' for ``new``, 'delete' for ``old``.
+
+    Both sides hold distinct rows of the same columns; nulls are equal.
+    """
+    sides = new.withColumn("_side", F.lit(1)).unionByName(old.withColumn("_side", F.lit(-1)))
+    moved = sides.groupBy(*new.columns).agg(F.sum("_side").alias("_side")).where(F.col("_side") != 0)
+    return moved.select(F.when(F.col("_side") > 0, "insert").otherwise("delete").alias("change"), *new.columns)
+
+
+def scd1_replay_changes(feed: DataFrame, key: str, load_col: str) -> DataFrame:
+    """What each load changes when loads are applied in order with ``scd1_merge_distinct``.
+
+    A key's rows come with the load that stages them and go with the next load
+    that mentions the key; a row that goes and comes in one load is unchanged.
+    One pass, however many loads: only a key's load numbers are sorted, never
+    its rows.
+    """
+    columns = [c for c in feed.columns if c != load_col]
+    rows = feed.where(F.col(key).isNotNull()).distinct()
+    following = F.lead(load_col).over(Window.partitionBy(key).orderBy(load_col)).alias("_next")
+    loads = rows.select(key, load_col).distinct().select(key, load_col, following)
+    moves = F.array(F.struct(F.col(load_col).alias("l"), F.lit(1).alias("m")), F.struct(F.col("_next").alias("l"), F.lit(-1).alias("m")))
+    moved = (
+        rows.join(loads, [key, load_col])
+        .select(*columns, F.explode(moves).alias("_move"))
+        .where("_move.l is not null")
+        .groupBy(F.col("_move.l").alias(load_col), *columns)
+        .agg(F.sum("_move.m").alias("_sum"))
+        .where(F.col("_sum") != 0)
+    )
+    return moved.select(load_col, F.when(F.col("_sum") > 0, "insert").otherwise("delete").alias("change"), *columns)
+
+
 def max_version(target: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
     """Highest version per key."""
     return target.groupBy(*keys).agg(F.max(version_col).alias("_max_version"))

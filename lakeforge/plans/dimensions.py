@@ -53,6 +53,12 @@ def scd1_rejects(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dimension_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each type-1 load brought into the quote dimension or removed from it, for copies elsewhere to follow."""
+    changes = scd.scd1_replay_changes(_quotes(spark, root), "id", "load_no")
+    return changes.select("load_no", "change", *QUOTE_COLUMNS)
+
+
 def scd2_append(spark: SparkSession, root: str) -> DataFrame:
     """Version-numbered type-2 dimension after staging loads 1..4."""
     return scd.scd2_replay(
@@ -108,6 +114,20 @@ def _not_in_chain(loads: int) -> str:
 # Four loads (0..3), as the quote feed holds them.
 SCD1_MERGE_NOT_IN_SQL = _not_in_chain(4)
 
+def _change_chain(loads: int) -> str:
+    """The dimension after each load, and the set differences between neighbours."""
+    cols = "id, exchang, company, timestamp, value"
+    parts, changes = [f"t0 AS (SELECT {cols} FROM quote_feed WHERE false)"], []
+    for n in range(1, loads + 1):
+        parts.append(f"s{n} AS (SELECT {cols} FROM quote_feed WHERE load_no = {n - 1} AND id IS NOT NULL)")
+        parts.append(f"t{n} AS (SELECT * FROM t{n - 1} ANTI JOIN s{n} USING (id) UNION SELECT * FROM s{n})")
+        for change, new, old in (("insert", n, n - 1), ("delete", n - 1, n)):
+            changes.append(f"SELECT {n - 1} AS load_no, '{change}' AS change, * FROM (SELECT * FROM t{new} EXCEPT SELECT * FROM t{old})")
+    return "WITH " + ",\n".join(parts) + "\n" + "\nUNION ALL ".join(changes)
+
+
+DIMENSION_CHANGE_FEED_SQL = _change_chain(4)
+
 SCD1_REJECTS_SQL = """
 SELECT exchang, company, timestamp, value, load_no FROM quote_feed WHERE id IS NULL
 """

@@ -11,94 +11,25 @@ from __future__ import annotations
 
 import argparse
 import logging
-import time
-from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators import retail as retail_ops
 from lakeforge.operators import scd
+from lakeforge.plans.retail_load import RetailSources, retail_load_job
 from lakeforge.operators.weblog import parse_weblog, weblog_rejects
 from lakeforge.sources.files import QUOTE_CSV_SCHEMA, csv_scan
-from lakeforge.sources.jdbc import JdbcConnection, jdbc_partitioned, jdbc_value_ranges
+from lakeforge.sources.jdbc import JdbcConnection
 from lakeforge.sources.sinks import (
     SearchIndex,
     csv_options,
-    csv_write,
     latest_snapshot,
-    orc_table_create,
     publish_snapshot,
-    stage_load,
-    table_append,
 )
-from lakeforge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Source tables of the retail load and the key each is split on.
-RETAIL_SOURCES = {
-    "customers": ("customers", "customerNumber"),
-    "payments": ("payments", "customerNumber"),
-    "orders": ("orders", "orderNumber"),
-    "orderdetails": ("orderdetails", "orderNumber"),
-    "products": ("products", "productCode"),
-}
-
-
-@dataclass(frozen=True)
-class RetailSources:
-    """Where the five retail extracts come from: a database or a folder of parquet tables."""
-
-    conn: JdbcConnection | None = None
-    root: str | None = None
-    num_ranges: int = 4
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        if self.conn is not None:
-            table, key = RETAIL_SOURCES[name]
-            read = jdbc_value_ranges if name == "products" else jdbc_partitioned
-            return stage_load(read(spark, self.conn, table, key, self.num_ranges), name)
-        parquet_names = {
-            "customers": "retail_customers", "payments": "payments", "orders": "retail_orders",
-            "orderdetails": "orderdetails", "products": "products",
-        }
-        return read_table(spark, self.root, parquet_names[name])
-
-
-def retail_load_job(
-    spark: SparkSession,
-    sources: RetailSources,
-    database: str,
-    table: str,
-    location: str,
-    export_path: str,
-    feed_index: SearchIndex,
-    run_id: int | None = None,
-    salt_buckets: int = 32,
-) -> None:
-    """Export payment records, append the mart to its ORC table, index the search feed.
-
-    The mart join is persisted (memory and disk) so the ORC append and the
-    search feed are derived from the same rows without a second extract.
-    Every run adds its feed rows as new documents (``run_id``, by default the
-    start time in milliseconds, names the run's folder in an offline index).
-    """
-    run_id = int(time.time() * 1000) if run_id is None else run_id
-    cust_pay = retail_ops.customer_payments(sources.read(spark, "customers"), sources.read(spark, "payments"))
-    order_prod = retail_ops.order_products(
-        sources.read(spark, "orders"), sources.read(spark, "orderdetails"), sources.read(spark, "products")
-    )
-    csv_write(retail_ops.payment_export(cust_pay), export_path, header=True)
-    orc_table_create(spark, database, table, retail_ops.MART_SCHEMA, location)
-    mart = retail_ops.retail_mart(cust_pay, order_prod, salt_buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table_append(mart, f"`{database}`.`{table}`", retail_ops.MART_SCHEMA)
-        feed_index.write(retail_ops.search_feed(mart), run_id)
-    finally:
-        mart.unpersist()
-
 
 def scd1_job(
     spark: SparkSession,
@@ -202,11 +133,13 @@ def main(argv: list[str] | None = None) -> None:
     r = sub.add_parser("retail")
     r.add_argument("--jdbc-properties")
     r.add_argument("--database-name", help="source database in the connection URL")
+    r.add_argument("--orders-database-name", help="source database of the orders, if another")
     r.add_argument("--parquet-root", help="read the extracts from parquet tables instead")
     r.add_argument("--ranges", type=int, default=4)
     r.add_argument("--mart-database", default="retail_mart")
     r.add_argument("--mart-table", default="custordprodpay")
     r.add_argument("--mart-location", required=True)
+    r.add_argument("--landing", required=True, help="folder of the landed extracts")
     r.add_argument("--export", required=True)
     r.add_argument("--index", default="custvisit")
     r.add_argument("--index-nodes")
@@ -235,16 +168,16 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"lakeforge-{args.job}")
     if args.job == "retail":
-        conn = (
-            JdbcConnection.from_properties_file(args.jdbc_properties, args.database_name)
-            if args.jdbc_properties else None
+        conn, orders_conn = (
+            JdbcConnection.from_properties_file(args.jdbc_properties, name) if args.jdbc_properties else None
+            for name in (args.database_name, args.orders_database_name or args.database_name)
         )
         retail_load_job(
-            spark, RetailSources(conn=conn, root=args.parquet_root, num_ranges=args.ranges),
-            args.mart_database, args.mart_table, args.mart_location, args.export,
+            spark, RetailSources(conn, orders_conn, args.parquet_root, args.ranges),
+            args.mart_database, args.mart_table, args.mart_location, args.landing, args.export,
             SearchIndex(args.index, nodes=args.index_nodes, path=args.index_path),
             salt_buckets=args.salt_buckets,
-        )
+        ).show(truncate=False)
     elif args.job == "scd1":
         scd1_job(spark, args.history, args.delta, header=not args.no_header, single_file=args.single_file)
     elif args.job == "weblog":

@@ -159,13 +159,17 @@ def jdbc_value_ranges(
     table: str,
     column: str,
     num_ranges: int = 4,
+    cuts_from: str | None = None,
 ) -> DataFrame:
     """Read ``table`` in parallel ranges of a text or date column (nulls included).
 
     The database itself cuts its rows into ``num_ranges`` parts of equal size.
+    ``table`` may be a join in brackets with an alias; the cuts then come from
+    ``cuts_from``, the base table that holds the column, so that the join runs
+    once per range and no more.
     """
     key = quoted_column(spark, conn.url, column)
-    rows = jdbc_query(spark, conn, value_cuts_sql(key, table, num_ranges), "cuts").collect()
+    rows = jdbc_query(spark, conn, value_cuts_sql(key, cuts_from or table, num_ranges), "cuts").collect()
     cuts = [str(cut) for _, cut in sorted((tuple(r) for r in rows), key=lambda r: r[0])]
     return spark.read.jdbc(conn.url, table, predicates=string_range_predicates(key, cuts[1:]), properties=conn.properties())
 

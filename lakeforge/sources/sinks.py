@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.session import scratch_path
 from lakeforge.sources.files import list_dirs, path_exists
 
 SNAPSHOT_PREFIX = "snapshot="
@@ -69,17 +68,6 @@ def latest_snapshot(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def stage_load(extract: DataFrame, name: str) -> DataFrame:
-    """Land a source extract once in the shared checkpoint folder and return the landed rows.
-
-    Everything a job derives from it then reads the same rows, and the source
-    is queried once.
-    """
-    path = scratch_path(extract.sparkSession, f"stage-{name}")
-    extract.write.parquet(path)
-    return extract.sparkSession.read.schema(extract.schema).parquet(path)
-
-
 def publish_snapshot(
     df: DataFrame,
     base: str,
@@ -121,19 +109,49 @@ def table_append(df: DataFrame, qualified_table: str, columns: Sequence[tuple[st
     typed.write.insertInto(qualified_table, overwrite=False)
 
 
-def table_replace(spark: SparkSession, df: DataFrame, qualified_table: str, base: str, fmt: str = "orc") -> str:
+def table_replace(
+    spark: SparkSession,
+    df: DataFrame,
+    qualified_table: str,
+    base: str,
+    fmt: str = "orc",
+    before_switch: Callable[[DataFrame], None] | None = None,
+) -> str:
     """Replace a table's contents with ``df``, which may read that same table.
 
     The result is written completely to a new snapshot folder under ``base``
     first; only then is the table pointed at it.  A failure before the switch
     leaves the table as it was, and the previous folder is kept.
+    ``before_switch`` is called with the complete new rows while the table
+    still holds the old ones.
     """
     target = publish_snapshot(df, base, fmt=fmt)
+    if before_switch:
+        before_switch(spark.read.schema(df.schema).format(fmt).load(target))
     spark.sql(f"ALTER TABLE {qualified_table} SET LOCATION '{target}'")
     spark.catalog.refreshTable(qualified_table)
     return target
 
 
+def land_table(df: DataFrame, database: str, table: str, base: str) -> DataFrame:
+    """Replace a staging table (created if absent) with ``df`` and return the landed rows.
+
+    The rows are written once, to a new folder under ``base``, before the
+    table points at them. Folders of earlier loads are left to the lake's own
+    clean-up.
+    """
+    spark, name = df.sparkSession, f"`{database}`.`{table}`"
+    orc_table_create(spark, database, table, [(f.name, f.dataType.simpleString()) for f in df.schema.fields], f"{base}/new")
+    table_replace(spark, df, name, base)
+    return spark.table(name)
+
+
+def count_written(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """``df`` and a function that tells, after its next write, how many rows were written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), lambda: seen.get.get("rows", 0)
+
+
 # ------------------------------------------------------------- stream sinks
 
 

@@ -13,29 +13,6 @@ from lakeforge.sources.jdbc import key_range_predicates, read_in_ranges
 from lakeforge.sources.sinks import SearchIndex, csv_write_single, latest_snapshot, publish_snapshot
 
 
-def test_retail_load_job_appends_typed_mart(spark, scratch):
-    root = data_dir("sf0.001")
-    location = os.path.join(scratch, "mart")
-    export = os.path.join(scratch, "export")
-    index = SearchIndex("custvisit", path=os.path.join(scratch, "index"))
-    sources = jobs.RetailSources(root=root)
-    jobs.retail_load_job(spark, sources, "lf_mart", "custordprodpay", location, export, index)
-    mart = spark.table("lf_mart.custordprodpay")
-    expected = retail.retail_mart(spark, root)
-    assert rows_of_spark(mart) == rows_of_spark(expected)
-    assert [(f.name, f.dataType.simpleString()) for f in mart.schema.fields] == [
-        (n, t) for n, t in retail_ops.MART_SCHEMA
-    ]
-    # A rerun appends the same rows again.
-    jobs.retail_load_job(spark, sources, "lf_mart", "custordprodpay", location, export, index)
-    assert spark.table("lf_mart.custordprodpay").count() == 2 * expected.count()
-    exported = spark.read.option("header", True).csv(export)
-    assert exported.columns == ["payment_record"]
-    assert rows_of_spark(exported) == rows_of_spark(retail.payment_export(spark, root))
-    feed = spark.read.json(os.path.join(scratch, "index", "custvisit")).drop("batch_id")
-    assert feed.count() == 2 * expected.count()
-
-
 def _write_csv(df, path, header=True):
     csv_write_single(df, path, header)
 
@@ -204,16 +181,6 @@ def test_value_ranges_cut_a_table_evenly(spark, column):
     assert max(slices) < table.count() / 2
 
 
-def test_staged_extract_is_read_once_from_its_source(spark, scratch):
-    from lakeforge.sources.sinks import stage_load
-
-    source = os.path.join(scratch, "source")
-    spark.range(5).write.parquet(source)
-    staged = stage_load(spark.read.parquet(source), "numbers")
-    spark.range(9).write.mode("append").parquet(source)
-    assert staged.count() == 5 and spark.read.parquet(source).count() == 14
-
-
 def test_weblog_load_job_from_text_files(spark, scratch):
     from lakeforge.plans import weblog
     from lakeforge.plans.jobs import main as batch_main
