@@ -133,6 +133,59 @@ def decode_profiles(records: DataFrame) -> DataFrame:
     )
 
 
+# Attributes kept per person, and where a profile holds them.
+PROFILE_ATTRIBUTES = {
+    "username": "login.username",
+    "first": "name.first",
+    "cell": "cell",
+    "email": "email",
+    "uscity": "location.city",
+    "state": "location.state",
+    "country": "location.country",
+    "latitude": "location.coordinates.latitude",
+    "longitude": "location.coordinates.longitude",
+}
+
+
+def profile_attributes(records: DataFrame) -> DataFrame:
+    """One map of attributes per person (``uuid``), after all profile messages in order of time, partition, offset and place.
+
+    Text replaces an attribute, an explicit null (also of an object above it)
+    removes it, and a missing field or one of another type leaves it. Only the
+    latest message that says anything about an attribute matters, and the
+    latest of many is a partial aggregate: a person with very many messages is
+    reduced before the shuffle.
+    """
+    sent = F.try_variant_get(F.try_parse_json("value"), "$.results", "array<variant>")
+    messages = records.where((F.col("topic") == PROFILE_TOPIC) & is_json_object())
+    people = messages.select("ts", "partition", "offset", F.posexplode(sent).alias("elem", "person"))
+
+    def part(path: str) -> Column:
+        return F.try_variant_get("person", f"$.{path}", "variant")
+
+    def text(path: str) -> Column:
+        return F.when(F.schema_of_variant(part(path)) == "STRING", F.try_variant_get("person", f"$.{path}", "string"))
+
+    def removed(path: str) -> Column:
+        steps = path.split(".")
+        above = [F.is_variant_null(part(".".join(steps[:n]))) for n in range(1, len(steps) + 1)]
+        return F.coalesce(F.greatest(*above) if len(above) > 1 else above[0], F.lit(False))
+
+    told = people.select(
+        text("login.uuid").alias("uuid"),
+        F.struct("ts", "partition", "offset", "elem").alias("at"),
+        *[F.struct(text(path).alias("value"), removed(path).alias("removed")).alias(name) for name, path in PROFILE_ATTRIBUTES.items()],
+    ).where("uuid is not null")
+    latest = [
+        F.max(F.when(F.col(name)["value"].isNotNull() | F.col(name)["removed"], F.struct("at", F.col(name)["value"].alias("value")))).alias(name)
+        for name in PROFILE_ATTRIBUTES
+    ]
+    entries = F.array(*[F.struct(F.lit(name).alias("key"), F.col(name)["value"].alias("value")) for name in PROFILE_ATTRIBUTES])
+    return told.groupBy("uuid").agg(*latest, F.count("*").alias("updates")).select(
+        "uuid", F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull())).alias("attributes"), "updates"
+    )
+
+
 # A text field of a post sent as something else than text or null, or a key with escaped letters.
 ODD_TEXT = r'"(created_at|text|screen_name|name|country_code|full_name|url)"\s*:\s*[^"n\s]|\\u00[4-7]'
 

@@ -7,10 +7,12 @@ keeps one row; duplicate lookup keys multiply rows, as a SQL join does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.functions.strings import coordinates, full_date, key_prefix, strip_phone, visit_id
+from lakeforge.functions.strings import coordinates, full_date, key_prefix, mask_leading, strip_phone, visit_id
 from lakeforge.operators.ranking import running_sum
 from lakeforge.operators.weblog import status_code
 
@@ -41,9 +43,12 @@ def join_visits(
     country: DataFrame,
     weblog: DataFrame,
     status: DataFrame,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Profiles with their country, web visits and visit status, not yet numbered.
 
+    Columns named in ``carry`` are kept as well.
+
     * country: ``upper(uscity) = upper(city)``; its country becomes ``countrycd``;
     * weblog: the visitor name equals the first five characters of the cell
       with '(', ')' and '-' removed.  Only log rows whose name is at most five
@@ -52,7 +57,7 @@ def join_visits(
     """
     p = profiles.select(
         "page", "cell", "first", "age", "email", "latitude", "longitude", "uscity", "country",
-        "state", "username",
+        "state", "username", *carry,
         key_prefix(strip_phone("cell"), CUSTOMER_KEY_LENGTH).alias("_visit_key"),
     )
     c = country.select(F.upper("city").alias("_city_key"), F.col("country").alias("countrycd"))
@@ -69,6 +74,7 @@ def join_visits(
     )
     joined = joined.join(s, status_code(joined["statuscd"]) == s["cd"], "left")
     return joined.select(
+        *carry,
         visit_id("username", "day", "month", "yr", "hr", "mt", "sec").alias("custid"),
         "page", "cell", "first", "age", "email",
         coordinates("latitude", "longitude").alias("coordinates"),
@@ -80,9 +86,12 @@ def join_visits(
     )
 
 
-def number_visits(joined: DataFrame) -> DataFrame:
+def number_visits(joined: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Rows of ``join_visits`` with ``version``: their place among the username's visits.
 
+    With ``within`` (carried columns, for example a batch number) the count
+    starts again for each of their values.
+
     Rows are ordered by the visit time parts (as strings), then by the
     remaining output columns, nulls first.  The input is read twice, so
     callers store it first.
@@ -98,9 +107,9 @@ def number_visits(joined: DataFrame) -> DataFrame:
     ]
     numbered = running_sum(
         joined.withColumn("_day", day).withColumn("_one", F.lit(1)),
-        ["username"], "_day", within_day, "_one", "version",
+        [*within, "username"], "_day", within_day, "_one", "version",
     ).withColumn("version", F.col("version").cast("int"))
-    return numbered.select(*ENRICHED_COLUMNS)
+    return numbered.select(*within, *ENRICHED_COLUMNS)
 
 
 def index_documents(enriched: DataFrame) -> DataFrame:
@@ -113,3 +122,8 @@ def index_documents(enriched: DataFrame) -> DataFrame:
     docs = enriched.withColumn("doc_id", F.coalesce("custid", "username")).where(F.col("doc_id").isNotNull())
     best = docs.groupBy("doc_id").agg(F.max(F.struct("version", *others)).alias("_best"))
     return best.select("doc_id", *[F.col(f"_best.{c}").alias(c) for c in ENRICHED_COLUMNS])
+
+
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """Index documents whose cell numbers and e-mail addresses have their leading characters masked."""
+    return docs.withColumns({"cell": mask_leading("cell", 4), "email": mask_leading("email", 5)})

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.strings import mask_leading
-from lakeforge.operators.broker import PROFILE_COLUMNS, decode_profiles
-from lakeforge.operators.enrich import index_documents, join_visits, number_visits
+from lakeforge.operators.broker import PROFILE_ATTRIBUTES, PROFILE_COLUMNS, decode_profiles, profile_attributes
+from lakeforge.operators.enrich import index_documents, join_visits, mask_documents, number_visits
 from lakeforge.operators.graph import connected_components
 from lakeforge.operators.weblog import parse_weblog
 from lakeforge.session import checkpoint_root
@@ -95,6 +95,16 @@ def profile_index_docs(spark: SparkSession, root: str) -> DataFrame:
     return index_documents(enrich_profiles(spark, root))
 
 
+def masked_profile_index(spark: SparkSession, root: str) -> DataFrame:
+    """The documents of the profile index as published: cell numbers and e-mail addresses masked."""
+    return mask_documents(profile_index_docs(spark, root))
+
+
+def profile_attribute_store(spark: SparkSession, root: str) -> DataFrame:
+    """One attribute map per person, kept up to date by every profile message."""
+    return profile_attributes(read_table(spark, root, "broker_records"))
+
+
 # Reference SQL for DuckDB over the same tables.
 
 def _json_int(path: str, doc: str = "j") -> str:
@@ -197,6 +207,37 @@ FROM (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY {_INDEX_ORDER})
 WHERE rn = 1
 """
 
+MASKED_PROFILE_INDEX_SQL = f"""
+SELECT * REPLACE (repeat('*', least(length(cell), 4)) || substr(cell, 5) AS cell,
+                  repeat('*', least(length(email), 5)) || substr(email, 6) AS email)
+FROM ({PROFILE_INDEX_DOCS_SQL})
+"""
+
+
+def _attribute_entry(name: str, path: str) -> str:
+    """The value that the latest message about an attribute leaves; null when it was removed."""
+    steps = path.split(".")
+    nulls = " OR ".join(f"json_type(p, '$.{'.'.join(steps[:n])}') = 'NULL'" for n in range(1, len(steps) + 1))
+    text = f"json_type(p, '$.{path}') = 'VARCHAR'"
+    value = f"CASE WHEN {text} THEN json_extract_string(p, '$.{path}') END"
+    return f"{{'k': '{name}', 'v': arg_max_null({value}, sent_at) FILTER (WHERE {text} OR {nulls})}}"
+
+
+PROFILE_ATTRIBUTE_STORE_SQL = f"""
+WITH m AS (
+  SELECT "partition", "offset", ts, value::JSON AS j FROM broker_records
+  WHERE topic = 'user_profiles' AND json_valid(value) AND json_type(value::JSON) = 'OBJECT'),
+e AS (
+  SELECT "partition", "offset", ts, unnest(json_extract(j, '$.results[*]')) AS p,
+         unnest(range(CAST(json_array_length(j, '$.results') AS BIGINT))) AS elem
+  FROM m WHERE json_type(j, '$.results') = 'ARRAY'),
+a AS (SELECT p, {{'a': ts, 'b': "partition", 'c': "offset", 'd': elem}} AS sent_at FROM e WHERE json_type(p, '$.login.uuid') = 'VARCHAR')
+SELECT json_extract_string(p, '$.login.uuid') AS uuid,
+       map_from_entries(list_filter([{', '.join(_attribute_entry(*item) for item in PROFILE_ATTRIBUTES.items())}], lambda x: x.v IS NOT NULL)) AS attributes,
+       count(*) AS updates
+FROM a GROUP BY 1
+"""
+
 PROFILE_IDENTITY_GROUPS_SQL = f"""
 WITH RECURSIVE d AS (SELECT uuid, cell, email FROM ({PROFILE_DECODE_SQL}) WHERE uuid IS NOT NULL),
 links AS (

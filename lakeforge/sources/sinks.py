@@ -166,6 +166,12 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -
     return target
 
 
+def write_partitions(df: DataFrame, base: str, column: str) -> None:
+    """Replace the folders of the values that ``column`` takes in ``df``; other folders under ``base`` stay."""
+    rows = df.repartition(column)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(base)
+
+
 def read_batches(spark: SparkSession, base: str, fmt: str = "parquet") -> DataFrame:
     """All batch folders under ``base``, with their ``batch_id`` column."""
     return spark.read.format(fmt).load(base)

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "retail_customers", "payments", "retail_orders", "orderdetails", "products",
-    "quote_feed", "dim_staging", "broker_records", "weblog_lines", "http_status", "city_country",
+    "retail_load_runs", "quote_feed", "dim_staging", "broker_records", "weblog_lines", "http_status", "city_country",
 ]
 
 

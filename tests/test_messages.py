@@ -1,11 +1,12 @@
 """Broker, profile, post and text queries against reference SQL and brute force."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
 
 from compare import assert_same, data_dir, duck
-from lakeforge.operators.broker import BROKER_SCHEMA, decode_posts, is_json_object
+from lakeforge.operators.broker import BROKER_SCHEMA, decode_posts, is_json_object, profile_attributes
 from lakeforge.plans import broker, posts, profiles, text
 
 CASES = [
@@ -19,6 +20,8 @@ CASES = [
     (profiles.masked_profiles, profiles.MASKED_PROFILES_SQL),
     (profiles.enrich_profiles, profiles.ENRICH_PROFILES_SQL),
     (profiles.profile_index_docs, profiles.PROFILE_INDEX_DOCS_SQL),
+    (profiles.masked_profile_index, profiles.MASKED_PROFILE_INDEX_SQL),
+    (profiles.profile_attribute_store, profiles.PROFILE_ATTRIBUTE_STORE_SQL),
     (profiles.profile_identity_groups, profiles.PROFILE_IDENTITY_GROUPS_SQL),
     (posts.post_decode, posts.POST_DECODE_SQL),
     (posts.post_feed, posts.POST_FEED_SQL),
@@ -149,3 +152,25 @@ def test_values_of_the_wrong_json_type_are_null(spark):
     rows = spark.createDataFrame([("posts", 0, i, None, None, v) for i, v in enumerate(sent)], BROKER_SCHEMA)
     found = {r.offset: (r.text, r.screen_name, r.hashtags, r.urls) for r in decode_posts(rows).collect()}
     assert found == {0: (None, "a", ["x", None, None], []), 1: ("ok", None, ["y"], None)}
+
+
+def test_attributes_are_set_removed_and_left(spark):
+    # Made-up profile messages for the test.
+    def person(uuid='"u"', **fields):
+        return "{" + ", ".join([f'"login": {{"uuid": {uuid}, "username": "n"}}', *[f'"{k}": {v}' for k, v in fields.items()]]) + "}"
+
+    place = '{"city": "C", "state": "S", "coordinates": {"latitude": "1", "longitude": "2"}}'
+    sent = [
+        [person(cell='"1"', email='"e"', location=place)],
+        [person(cell='""', email="null"), person(uuid='"v"', name='{"first": "A"}'), person(uuid="5", cell='"9"')],
+        [person(email="7", location='{"city": null, "coordinates": null, "state": ["x"]}'), "3", "null"],
+    ]
+    start = dt.datetime(2026, 6, 1)
+    rows = [("user_profiles", 0, i, start + dt.timedelta(hours=i), None, '{"results": [' + ", ".join(people) + "]}") for i, people in enumerate(sent)]
+    # Delivered last, sent first: it must not bring anything back.
+    rows.append(("user_profiles", 0, 9, start - dt.timedelta(hours=1), None, '{"results": [' + person(email='"old"', name='{"first": "B"}') + "]}"))
+    rows.append(("user_profiles", 0, 10, start, None, '{"results": [' + person(uuid='"w"', location="null") + ']} trailing'))
+    found = {r.uuid: (r.attributes, r.updates) for r in profile_attributes(spark.createDataFrame(rows, BROKER_SCHEMA)).collect()}
+    assert found == {"u": ({"username": "n", "first": "B", "cell": "", "state": "S"}, 4), "v": ({"username": "n", "first": "A"}, 1)}
+    gone = [("user_profiles", 0, 0, start, None, '{"results": [' + person(location=place) + ", " + person(location="null") + "]}")]
+    assert profile_attributes(spark.createDataFrame(gone, BROKER_SCHEMA)).first().attributes == {"username": "n"}

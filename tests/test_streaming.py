@@ -1,17 +1,18 @@
 """Stream jobs on replayed files: batches, restarts, replays and final results."""
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
-from lakeforge.operators.broker import BROKER_COLUMNS, text_records
+from lakeforge.operators.broker import BROKER_COLUMNS, BROKER_SCHEMA, is_json_object, text_records
 from lakeforge.operators.text import word_count
 from lakeforge.plans import broker, posts, profiles, weblog
 from lakeforge.sources.sinks import SearchIndex, read_batches, write_batch
 from lakeforge.sources.streams import file_records, line_files
-from lakeforge.streaming import jobs
+from lakeforge.streaming import jobs, offset_batches
 from lakeforge.streaming.runner import run_per_batch, run_to_completion
 
 
@@ -189,3 +190,41 @@ def test_registered_refresh_reloads_a_cached_lookup(spark, monkeypatch):
     streamed = jobs.country_lookup_refresh(spark, root)
     assert len(loads) >= 2 and all(cached)
     assert streamed.select("email").distinct().count() == profiles.enrich_profiles(spark, root).select("email").distinct().count()
+
+
+def test_offset_batches_restart_and_replay(spark, scratch):
+    root, size = data_dir("odd"), 20
+    records = spark.read.parquet(f"{root}/broker_records.parquet").where(F.col("topic") == "user_profiles")
+    offset_batches.land_offset_batches(records, f"{scratch}/in", size, 6)
+    lookups, out, rejects = jobs.table_lookups(spark, root), f"{scratch}/out", f"{scratch}/rejects"
+
+    def stream(path):
+        return offset_batches.offset_batch_job(file_records(spark, path, 2), lookups, out, rejects, f"{scratch}/chk", size)
+
+    run_to_completion(stream(f"{scratch}/in"))
+    found = offset_batches.enriched_batches(spark, out)
+    first = rows_of_spark(found)
+    # Apart from the visit numbers, the rows are those of one large batch.
+    assert rows_of_spark(found.drop("batch", "version")) == rows_of_spark(profiles.enrich_profiles(spark, root).drop("version"))
+    counted = found.groupBy("batch", "username").agg(F.max("version").alias("last"), F.count_distinct("version").alias("n"), F.count("*").alias("rows"))
+    assert counted.where("last <> n or n <> rows").isEmpty()
+    assert read_batches(spark, rejects).drop("batch").count() == records.where(~is_json_object()).count()
+    # Started again, the stream has nothing left to do; one batch replayed by its offsets replaces its own rows.
+    run_to_completion(stream(f"{scratch}/in"))
+    offset_batches.enrich_offset_batches(records.where(f"offset >= {size} and offset < {2 * size}"), lookups, out, rejects, size)
+    assert rows_of_spark(offset_batches.enriched_batches(spark, out)) == first
+    assert rows_of_spark(offset_batches.enrich_profiles_per_batch(spark, root, size)) == first
+
+
+def test_windows_close_once_and_later_records_correct_them(spark, scratch):
+    # Made-up records: the third batch passes the two days, the fourth holds late ones.
+    hours = [[0, 0, 1], [5, 0], [60, 12], [0, 1, 11, 70, 2]]
+    rows = [[("posts", 0, i, dt.datetime(2026, 6, 1) + dt.timedelta(hours=h), None, "") for i, h in enumerate(batch)] for batch in hours]
+    out, final, chk = (os.path.join(scratch, n) for n in ("out", "final", "chk"))
+    for i, batch in enumerate(rows):
+        spark.createDataFrame(batch, BROKER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        if i % 2:  # two batches in each run, so progress has to outlive a restart
+            run_to_completion(jobs.record_count_job(spark, file_records(spark, f"{scratch}/in", 1), out, chk, None, final))
+    published = sorted((r.batch_id, r.window_start.hour, r.kind, r.records) for r in read_batches(spark, final).collect())
+    assert published == [(2, 0, "final", 3), (2, 1, "final", 1), (2, 5, "final", 1), (3, 0, "correction", 1), (3, 1, "correction", 1),
+                         (3, 2, "correction", 1), (3, 11, "correction", 1), (3, 12, "final", 1)]
