@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.decontamination import find_benchmark_text
 from lakeforge.llm.embedding_dedup import link_embeddings
 from lakeforge.llm.exact_dedup import mark_duplicates
 from lakeforge.llm.language_model import score_documents
@@ -17,6 +18,7 @@ from lakeforge.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
 from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
 from lakeforge.llm.warc import archive_pages
+from lakeforge.llm.whitening import whiten_embeddings
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -109,3 +111,18 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = piece_table(spark)
     decoded = decode_documents(encode_documents(_table(spark, root, "documents"), pieces), pieces)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on each of the four leading components, scaled to unit variance."""
+    found = whiten_embeddings(_table(spark, root, "embeddings"))
+    return found.select("vec_id", "n", "deviation", "identity_error", "explained", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error"
+    )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the words and items of the benchmark that it repeats."""
+    found = find_benchmark_text(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    items = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
