@@ -31,18 +31,24 @@ WIDTH = 8
 SLICE = 10_000
 
 WIDE = "decimal(38,0)"
+#: More turns than any conversation has.
+COUNTED = 1 << 40
 
 
-def number_turns(turns: DataFrame) -> DataFrame:
-    """``turns`` (``conv_id``, ``turn``, ``role``, ``text``) with ``pos``, their place in the conversation from 1.
+def _total_so_far(turns: DataFrame, value: Column, out: str) -> DataFrame:
+    """``turns`` with the total of ``value`` over a conversation's turns up to each one.
 
     Rows are ordered by ``turn``, null first, then role and text. One very
     long conversation is ordered in slices, by many tasks.
     """
-    rows = turns.withColumn("_one", F.lit(1))
-    sliced = rows.withColumn("_slice", F.floor(F.col("turn") / SLICE))
+    sliced = turns.withColumn("_value", value).withColumn("_slice", F.floor(F.col("turn") / SLICE))
     order = [F.col(c).asc_nulls_first() for c in ("turn", "role", "text")]
-    return running_sum(sliced, ["conv_id"], "_slice", order, "_one", "pos").drop("_one", "_slice")
+    return running_sum(sliced, ["conv_id"], "_slice", order, "_value", out).drop("_value", "_slice")
+
+
+def number_turns(turns: DataFrame) -> DataFrame:
+    """``turns`` (``conv_id``, ``turn``, ``role``, ``text``) with ``pos``, their place in the conversation from 1."""
+    return _total_so_far(turns, F.lit(1), "pos")
 
 
 def _turn_id() -> Column:
@@ -68,20 +74,24 @@ def _rows_of_turns(turns: DataFrame, conversations: DataFrame | None) -> DataFra
         F.col("conv_id").cast("long").alias("conv_id"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
     narrow = known.select("conv_id", "turn", "role", "text", _turn_id().alias("id"), F.char_length("text").cast("long").alias("chars"))
-    placed = number_turns(narrow).select("conv_id", F.col("pos").cast("long").alias("pos"), "id", "chars")
-    placed = placed.withColumn("mark", _mark(F.col("pos"), F.col("id")))
+    # One running total counts turns and, in steps of COUNTED, characters.
+    counted = _total_so_far(narrow, (F.col("chars").cast(WIDE) * F.lit(COUNTED) + 1).cast(WIDE), "total")
+    placed = shared_table(
+        counted.select("conv_id", (F.col("total") % COUNTED).cast("long").alias("pos"), "id", "chars", F.floor(F.col("total") / COUNTED).cast("long").alias("through")),
+        "placed-turns",
+    )
+    placed = placed.select("conv_id", "pos", "id", "chars", _mark(F.col("pos"), F.col("id")).alias("mark"), (F.col("through") - F.col("chars")).alias("chars_before"))
     if conversations is not None:
         ids = conversations.where("conv_id is not null").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
-        placed = placed.unionByName(ids.withColumns({"pos": F.lit(None).cast("long"), "id": F.lit(None).cast(WIDE), "chars": F.lit(0).cast("long"), "mark": F.lit(0).cast(WIDE)}))
+        placed = placed.unionByName(ids.withColumns({"pos": F.lit(None).cast("long"), "id": F.lit(None).cast(WIDE), "chars": F.lit(0).cast("long"), "mark": F.lit(0).cast(WIDE), "chars_before": F.lit(0).cast("long")}))
     place = F.coalesce(F.col("pos") - 1, F.lit(0))
     slots = [F.max(F.when(F.pmod("pos", F.lit(WIDTH)) == (i + 1) % WIDTH, F.col(c))).alias(f"{name}{i}") for i in range(WIDTH) for c, name in (("id", "t"), ("chars", "l"))]
     rows = placed.groupBy("conv_id", F.floor(place / WIDTH).alias("block")).agg(
-        F.count("pos").alias("turns"), F.sum("mark").cast(WIDE).alias("marks"), F.sum("chars").alias("chars"), *slots
+        F.count("pos").alias("turns"), F.sum("mark").cast(WIDE).alias("marks"), F.sum("chars").alias("chars"), F.min("chars_before").alias("chars_before"), *slots
     )
-    for value, before in (("marks", "before"), ("chars", "chars_before")):
-        rows = running_sum(rows.withColumn("_slice", F.floor(F.col("block") / SLICE)), ["conv_id"], "_slice", [F.col("block")], value, before).drop("_slice")
-        rows = rows.withColumn(before, (F.col(before) - F.col(value)).cast(rows.schema[value].dataType))
-    return rows
+    sliced = rows.withColumn("_slice", F.floor(F.col("block") / SLICE))
+    through = running_sum(sliced, ["conv_id"], "_slice", [F.col("block")], "marks", "before").drop("_slice")
+    return through.withColumn("before", (F.col("before") - F.col("marks")).cast(WIDE))
 
 
 def _rollup(rows: DataFrame, measures: str) -> DataFrame:
