@@ -14,91 +14,30 @@ broadcast and meets every document once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeforge.llm.words import Words, folding, mixed, split_texts, text_frames
+
 #: Words of benchmark text that one broadcast block holds at most, on average.
 BLOCK_WORDS = 500_000
 #: Words of one item that stay together; longer items are cut, with windows overlapping the cuts.
 PIECE_WORDS = 10_000
-#: Bytes of text searched at a time (one longer text is searched alone).
-FRAME_BYTES = 4 << 20
 #: Positions that one cursor of the search walks through.
 STRETCH = 256
 
-# Each byte of UTF-8 text as the search sees it: A-Z in lower case, and 0 for ASCII characters that part words.
-FOLD = np.arange(256, dtype=np.uint8)
-FOLD[ord("A") : ord("Z") + 1] += 32
-FOLD[[b for b in range(128) if not chr(b).isalnum()]] = 0
-
-_BASE = 0x9E3779B97F4A7C15 | 1
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-@dataclass
-class Words:
-    """The words of several texts: folded bytes, each word's place in them and hash, each text's first word."""
-
-    data: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    hash: np.ndarray
-    first: np.ndarray
-
-
-def split_texts(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """Words of the texts that lie between neighbouring ``bounds`` of the UTF-8 bytes ``data``."""
-    data = FOLD[data]
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = data != 0
-    cut = np.zeros(len(data) + 1, dtype=bool)
-    cut[bounds] = True
-    start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
-    end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return Words(data, start, end, word_hashes(data, start, end), np.searchsorted(start, bounds))
-
-
-def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, step: int = 1 << 18) -> np.ndarray:
-    """A 64-bit hash of every word, from running sums of bytes times powers of an odd number."""
-    out = np.empty(len(start), dtype=np.uint64)
-    low = 0
-    while low < len(start):
-        high = max(low + 1, int(np.searchsorted(end, start[low] + step)))
-        origin, stop = start[low], end[high - 1]
-        power, inverse = _powers(stop - origin)
-        sums = np.zeros(stop - origin + 1, dtype=np.uint64)
-        np.cumsum(data[origin:stop] * power, out=sums[1:])
-        a, b = start[low:high] - origin, end[low:high] - origin
-        out[low:high] = _mixed((sums[b] - sums[a]) * inverse[a])
-        low = high
-    return out
-
-
-_POWERS: list[np.ndarray] = []
-
-
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
-    if not _POWERS or len(_POWERS[0]) < count:
-        steps = np.full((2, max(count, 1 << 18)), [[_BASE], [pow(_BASE, -1, 1 << 64)]], dtype=np.uint64)
-        steps[:, 0] = 1
-        _POWERS[:] = np.multiply.accumulate(steps, axis=1)
-    return _POWERS[0][:count], _POWERS[1]
-
-
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * _MIX
-    return h ^ (h >> np.uint64(29))
+# ASCII characters other than digits and letters part words.
+FOLD = folding([b for b in range(128) if not chr(b).isalnum()])
 
 
 def _run_hash(hashes: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
     """One hash for the ``length`` words that end with each word of ``last``."""
     out = np.zeros(len(last), dtype=np.uint64)
     for back in range(length):
-        out = _mixed(out + hashes[last - back])
+        out = mixed(out + hashes[last - back])
     return out
 
 
@@ -184,7 +123,7 @@ class Benchmark:
         self.names, item = np.unique(np.array(items, dtype=object), return_inverse=True)
         encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
         bounds = np.r_[0, np.cumsum([len(t) for t in encoded], dtype=np.int64)].astype(np.int64)
-        words = split_texts(np.frombuffer(b"".join(encoded), dtype=np.uint8), bounds)
+        words = split_texts(np.frombuffer(b"".join(encoded), dtype=np.uint8), bounds, FOLD)
         size = np.diff(words.first)
         length = np.minimum(size, window)
         self.strings = []
@@ -217,25 +156,12 @@ class Benchmark:
         return np.cumsum(depth[:-1]) > 0, found
 
 
-def _frames(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, bounds) of stretches of texts of bounded size."""
-    texts = texts.cast(pa.large_string()).fill_null("")
-    _, offsets, data = texts.buffers()
-    bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, dtype=np.uint8)
-    low = 0
-    while low < len(texts):
-        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + FRAME_BYTES, "right")) - 1)
-        yield low, high, data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low]
-        low = high
-
-
 FOUND = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 
 
 def _search_batch(block: Benchmark, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for low, high, data, bounds in _frames(batch.column("text")):
-        text = split_texts(data, bounds)
+    for low, high, data, bounds in text_frames(batch.column("text")):
+        text = split_texts(data, bounds, FOLD)
         hit, found = block.search(text)
         # Stretches of hit words, cut where a text begins.
         edge = np.r_[False, hit, False]

@@ -1,209 +1,173 @@
 """Document log-likelihood under a gated recurrent language model and a smoothed unigram model.
 
 Word counts cover every training document. The recurrent model has a symbol
-for each of the most frequent words and spells all others in pieces of three
-bytes, or byte by byte where a piece is rare; so it predicts every word of any
-text from what stands before it. Its weights are trained on all training documents, by as many parallel trainers as
-these need, and averaged. Documents are scored whole, the state carried from
-their first word to their end.
+for each of the most frequent words. All others share symbols by their last
+two letters, so their language and inflection are predicted from what stands
+before; within such a group, a word's chance follows from its count. The
+weights learn from every training document once, in rounds of parallel
+trainers whose models are averaged. Documents are scored whole, the state
+carried from their first word to their end.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import shared_table, slices, split_words
-from lakeforge.llm.recurrent import GatedModel, Parameters
+from lakeforge.llm.common import shared_table
+from lakeforge.llm.recurrent import CLOSE, GatedModel, Parameters, new_parameters
+from lakeforge.llm.words import folding, split_texts, text_frames
 
 #: Stands for the end of a text among the word hashes.
-END = np.uint64(1)
+END = np.int64(1)
 SMOOTHING = 0.1
 #: Words whose counts every task holds; the counts of rarer ones are joined.
-COMMON_WORDS = 100_000
-#: Bytes of a piece; a word's last piece also holds a blank.
-PIECE = 3
-#: Pieces with a symbol of their own; the bytes of all others have one each.
-PIECES = 8192
-TOKENS_PER_TRAINER = 500_000
-TOKENS_PER_BLOCK = 500_000
-BATCH = 64
-
-
-def _with_ends(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts and their signed hashes, each text closed by an empty word (END), and the texts' lengths."""
-    words, counts = split_words(texts.tolist())
-    ends = np.cumsum(counts)
-    hashes = np.insert(pd.util.hash_array(words, categorize=False), ends, END).view(np.int64)
-    return np.insert(words, ends, b""), hashes, counts + 1
+COMMON_WORDS = 400_000
+#: Groups of words without a symbol of their own.
+GROUPS = 128
+#: Symbols that a trainer reads at a time, and the fewest worth a trainer of its own.
+BLOCK = 1_000_000
+#: Models that the driver averages at most.
+MERGERS = 16
+#: Bytes of text scored together: texts run side by side, so a long one costs less among many.
+SCORED_BYTES = 16 << 20
+
+FOLD = folding([0x20, *range(0x09, 0x0E)])
+FOLD[0] = 0xFF  # A null character is part of a word; no UTF-8 text holds this byte.
+
+
+def read_words(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, end row, word hashes, groups, lengths) of stretches of texts; END closes each text and counts in its length."""
+    for low, high, data, bounds in text_frames(texts, size):
+        words = split_texts(data, bounds, FOLD)
+        last = words.end - 1
+        tail = words.data[last].astype(np.int64) * 256 + words.data[np.maximum(last - 1, words.start)]
+        stops = words.first[1:]
+        groups = (tail * 2654435761 >> 7) % GROUPS
+        yield low, high, np.insert(words.hash.view(np.int64), stops, END), np.insert(groups, stops, 0), np.diff(words.first) + 1
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, spelling, n): how often each word hash occurs in column ``t``, ends included."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            spellings, hashes, _ = _with_ends(batch["t"])
-            words, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": words, "spelling": spellings[first], "n": n})
-
-    counted = texts.select("t").mapInPandas(count, "word long, spelling binary, n long")
-    return counted.groupBy("word").agg(F.first("spelling").alias("spelling"), F.sum("n").alias("n"))
-
+    """(word, group, n): how often each word hash occurs in column ``t``, ends included."""
 
-def pieces_of(word: bytes) -> list[bytes]:
-    last = (len(word) - 1) // PIECE * PIECE
-    return [word[i : i + PIECE] + (b" " if i == last else b"") for i in range(0, len(word), PIECE)]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, hashes, groups, _ in read_words(batch.column("t"), SCORED_BYTES):
+                words, first, n = np.unique(hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(groups[first]), pa.array(n)], names=["word", "group", "n"])
 
-
-def count_pieces(counts: DataFrame, modelled: np.ndarray) -> DataFrame:
-    """(piece, n): how often each piece occurs in the words of ``counts`` that are not ``modelled``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches, 10_000):
-            found: Counter[bytes] = Counter()
-            spelled = batch[~batch["word"].isin(modelled)]
-            for word, n in zip(spelled["spelling"], spelled["n"], strict=True):
-                for piece in pieces_of(word):
-                    found[piece] += n
-            yield pd.DataFrame({"piece": list(found), "n": list(found.values())})
-
-    return counts.select("word", "spelling", "n").mapInPandas(count, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counted = texts.select("t").mapInArrow(count, "word long, group long, n long")
+    return counted.groupBy("word").agg(F.max("group").alias("group"), F.sum("n").alias("n"))
 
 
 class Lexicon:
     """Counts of common words, and the symbols in which the recurrent model reads any text.
 
-    ``counts`` of ``words`` fall; the first ``modelled`` have a symbol each.
-    ``pieces`` maps pieces to their counts, ``rest`` is the count of all others.
+    ``words`` and their ``counts`` and ``groups`` come by falling count; the
+    first ``modelled`` have a symbol each. ``totals`` and ``kinds`` are the
+    tokens and distinct words of each group over the whole corpus.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, modelled: int, pieces: dict[bytes, int], rest: int) -> None:
-        spelled = {bytes([b]): rest * PIECE / 256 for b in range(256)} | pieces
-        often = np.concatenate([counts[:modelled], np.fromiter(spelled.values(), np.float64, len(spelled))])
-        by_count = np.argsort(-often, kind="stable")
-        symbols = np.empty(len(often), np.int64)
-        symbols[by_count] = np.arange(len(often))
-        self.symbol_counts = often[by_count]
-        self.pieces = dict(zip(spelled, symbols[len(counts[:modelled]) :].tolist(), strict=True))
+    def __init__(self, words: np.ndarray, counts: np.ndarray, groups: np.ndarray, totals: np.ndarray, kinds: np.ndarray, modelled: int) -> None:
+        own = np.flatnonzero(words[: modelled + 1] != END)[:modelled]
+        totals = totals - np.bincount(groups[own], counts[own], GROUPS)
+        kinds = kinds - np.bincount(groups[own], minlength=GROUPS)
+        closed = int(counts[words == END].sum())
+        if closed:  # the end of a text counts in group 0, but has a symbol
+            totals[0], kinds[0] = totals[0] - closed, kinds[0] - 1
+        self.symbol_counts = np.concatenate([[closed], counts[own], totals])
+        self.first_group = 1 + len(own)
+        #: The logarithm of what a word's smoothed count is divided by within its group.
+        self.shares = np.log10(totals + SMOOTHING * (kinds + 1))
+        symbols = np.full(len(words), -1)
+        symbols[own] = 1 + np.arange(len(own))
         order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.symbols = np.concatenate([symbols[: len(counts[:modelled])], np.full(len(counts[modelled:]), -1)])[order]
-
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, symbol) per word hash; -1 for words that are not common or have no symbol."""
-        if not len(self.words):
-            return np.full(len(words), -1), np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        there = self.words[at] == words
-        return np.where(there, self.counts[at], -1), np.where(there, self.symbols[at], -1)
-
-    def spell(self, word: bytes) -> list[int]:
-        """The symbols of a word's pieces; the empty word, a text's end, is a lone blank."""
-        found: list[int] = []
-        for piece in pieces_of(word) or [b" "]:
-            symbol = self.pieces.get(piece)
-            found += [self.pieces[piece[i : i + 1]] for i in range(len(piece))] if symbol is None else [symbol]
-        return found
-
-    def read(self, words: np.ndarray, hashes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """Each text's symbols, from its words and what ``look_up`` found for them."""
-        spelled = np.flatnonzero(symbols < 0)
-        sizes = np.ones(len(words), np.int64)
-        result = symbols
-        if len(spelled):
-            _, first, which = np.unique(hashes[spelled], return_index=True, return_inverse=True)
-            spellings = [self.spell(w) for w in words[spelled[first]]]
-            long = np.fromiter(map(len, spellings), np.int64, len(spellings))
-            sizes[spelled] = long[which]
-            result = np.repeat(symbols, sizes)
-            places = np.flatnonzero(result < 0)
-            shift = (np.cumsum(long) - long)[which] - (np.cumsum(sizes) - sizes)[spelled]
-            result[places] = np.fromiter(chain.from_iterable(spellings), np.int64, long.sum())[places + np.repeat(shift, sizes[spelled])]
-        return np.split(result, np.cumsum(sizes)[np.cumsum(lengths)[:-1] - 1])
-
-
-def _pack(parameters: Parameters) -> bytes:
-    data = io.BytesIO()
-    np.savez(data, **parameters)
-    return data.getvalue()
-
-
-def _mean(models: pd.DataFrame) -> tuple[Parameters, int]:
-    total, weights = int(models["tokens"].sum()), {}
-    for data, tokens in zip(models["model"], models["tokens"], strict=True):
-        for k, v in np.load(io.BytesIO(data)).items():
-            weights[k] = weights.get(k, 0) + v * np.float32(tokens / total)
-    return weights, total
-
+        self.words, self.counts, self.symbols = words[order], counts[order], symbols[order]
 
-def deal(texts: DataFrame, trainers: int) -> DataFrame:
-    """``texts`` in ``trainers`` partitions of equal rows; copies of one text are spread like any other rows."""
-    return texts.repartition(trainers)
+    def look_up(self, words: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(count, symbol) per word hash; the count of words that are not common is -1."""
+        counts, symbols = np.full(len(words), -1), np.full(len(words), -1)
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+            there = self.words[at] == words
+            counts[there], symbols[there] = self.counts[at[there]], self.symbols[at[there]]
+        symbols = np.where(symbols < 0, self.first_group + groups, symbols)
+        symbols[words == END] = CLOSE
+        return counts, symbols
 
 
-def blocks(texts: Iterable[np.ndarray], tokens: int = TOKENS_PER_BLOCK) -> Iterator[list[np.ndarray]]:
-    """The texts in lists that are closed once they hold ``tokens`` words."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text)
-        size += len(text)
-        if size >= tokens:
-            yield held
-            held, size = [], 0
+def _pack(parameters: Parameters, tokens: int) -> pa.RecordBatch:
+    data = io.BytesIO()
+    np.savez(data, **parameters)
+    return pa.RecordBatch.from_arrays([pa.array([data.getvalue()], pa.binary()), pa.array([tokens])], names=["model", "tokens"])
+
+
+def average(models: Iterable[tuple[bytes, int]]) -> tuple[Parameters | None, int]:
+    """The mean of models weighted by their tokens, and all tokens; holds two models at a time. None without any."""
+    mean, total = None, 0
+    for data, tokens in models:
+        model = dict(np.load(io.BytesIO(data)))
+        total += tokens
+        if mean is None:
+            mean = model
+        else:
+            for k, v in model.items():
+                if k != "order":
+                    mean[k] += (v - mean[k]) * np.float32(tokens / total)
+    return mean, total
+
+
+def blocks(parts: Iterable[np.ndarray], size: int = BLOCK) -> Iterator[np.ndarray]:
+    """The parts joined to arrays that are closed once they hold ``size`` symbols."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part)
+        count += len(part)
+        if count >= size:
+            yield np.concatenate(held)
+            held, count = [], 0
     if held:
-        yield held
+        yield np.concatenate(held)
 
 
 def train_model(texts: DataFrame, lexicon: Lexicon, tokens: int, hidden: int, rounds: int) -> Parameters:
-    """Weights trained on column ``t`` of ``texts`` (about ``tokens`` words) by rounds of parallel passes and averaging."""
+    """Weights that have learned from column ``t`` of every row of ``texts`` (about ``tokens`` words) once.
+
+    A round takes the rows whose ``id`` falls to it. Its trainers, at most one
+    per core, read whole file splits, so no text is shuffled.
+    """
     spark = texts.sparkSession
-    trainers = max(1, math.ceil(tokens / TOKENS_PER_TRAINER))
-    weights = GatedModel(lexicon.symbol_counts, hidden).p
-    dealt = shared_table(deal(texts, trainers), "training-texts")
+    trainers = max(1, min(spark.sparkContext.defaultParallelism, tokens // rounds // BLOCK))
+    weights = new_parameters(lexicon.symbol_counts, hidden)
     for number in range(rounds):
         shared = spark.sparkContext.broadcast((lexicon, weights))
 
-        def train(batches: Iterator[pd.DataFrame], shared=shared, number=number) -> Iterator[pd.DataFrame]:
-            words, start = shared.value
-            model = GatedModel(words.symbol_counts, hidden, parameters={k: v.copy() for k, v in start.items()})
-            rng, memory, seen = np.random.default_rng(number), None, 0
-
-            def symbols() -> Iterator[np.ndarray]:
-                for batch in slices(batches):
-                    spellings, hashes, lengths = _with_ends(batch["t"])
-                    yield from words.read(spellings, hashes, words.look_up(hashes)[1], lengths)
-
-            for own in blocks(symbols()):
-                # Texts of like length run together, so few steps have few texts.
-                own.sort(key=len)
-                groups = [own[i : i + BATCH] for i in range(0, len(own), BATCH)]
-                for i in rng.permutation(len(groups)):
-                    memory = model.train(groups[i], memory=memory)
-                seen += sum(map(len, own))
+        def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            lexicon, start = shared.value
+            model, seen = GatedModel({k: v.copy() for k, v in start.items()}), 0
+            parts = (part for batch in batches for part in read_words(batch.column("t"), SCORED_BYTES))
+            for block in blocks(lexicon.look_up(hashes, groups)[1] for _, _, hashes, groups, _ in parts):
+                model.train(block)
+                seen += len(block)
             if seen:
-                yield pd.DataFrame({"model": [_pack(model.p)], "tokens": [seen]})
-
-        def average(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            models = pd.concat(batches, ignore_index=True)
-            if len(models):
-                mean, total = _mean(models)
-                yield pd.DataFrame({"model": [_pack(mean)], "tokens": [total]})
-
-        trained = dealt.mapInPandas(train, "model binary, tokens long")
-        if trainers > 16:  # so that the driver gets few models however many there are
-            trained = trained.repartition(16).mapInPandas(average, "model binary, tokens long")
-        models = trained.toPandas()
-        if len(models):
-            weights, _ = _mean(models)
+                yield _pack(model.p, seen)
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mean, total = average((m.as_py(), n.as_py()) for b in batches for m, n in zip(b.column("model"), b.column("tokens"), strict=True))
+            if mean:
+                yield _pack(mean, total)
+
+        own = texts.where(F.pmod(F.xxhash64("id"), F.lit(rounds)) == number).select("t")
+        trained = own.coalesce(trainers).mapInArrow(train, "model binary, tokens long")
+        if trainers > MERGERS:
+            trained = trained.repartition(MERGERS).mapInArrow(merge, "model binary, tokens long")
+        weights = average((bytes(r.model), r.tokens) for r in trained.toLocalIterator())[0] or weights
     return weights
 
 
@@ -213,8 +177,8 @@ def score_documents(
     text_col: str = "text",
     id_col: str = "doc_id",
     modelled_words: int = 2000,
-    hidden: int = 32,
-    rounds: int = 2,
+    hidden: int = 16,
+    rounds: int = 4,
 ) -> DataFrame:
     """Log10 likelihood of every whole text: id, n_tokens, n_known, train_tokens, base_score, score, trained.
 
@@ -227,46 +191,53 @@ def score_documents(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"), F.coalesce(trains, F.lit(False)).alias("trained"))
     counts = shared_table(count_words(rows.where("trained")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    words = common["word"].to_numpy(np.int64)
-    pieces = shared_table(count_pieces(counts, words[:modelled_words]), "piece-counts")
-    own = {bytes(r.piece): r.n for r in pieces.orderBy(F.desc("n"), "piece").limit(PIECES).collect()}
-    rest = pieces.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] - sum(own.values())
-    lexicon = Lexicon(words, common["n"].to_numpy(np.int64), modelled_words, own, rest)
-    weights = train_model(rows.where("trained").select("t"), lexicon, total, hidden, rounds)
+    by_group = counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
+    totals, kinds = np.zeros(GROUPS), np.zeros(GROUPS)
+    for r in by_group:
+        totals[r.group], kinds[r.group] = r.n, r.kinds
+    total, distinct = int(totals.sum()), int(kinds.sum())
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    lexicon = Lexicon(*(common[c].to_numpy(np.int64) for c in ("word", "n", "group")), totals, kinds, modelled_words)
+    weights = train_model(rows.where("trained").select("id", "t"), lexicon, total, hidden, rounds)
+    weights = {k: v for k, v in weights.items() if not k.startswith("squares_")}
     shared = spark.sparkContext.broadcast((lexicon, weights))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, trained = shared.value
-        model = GatedModel(words.symbol_counts, hidden, parameters=trained)
-        for batch in slices(batches, 1500):
-            spellings, hashes, lengths = _with_ends(batch["t"])
-            n, symbols = words.look_up(hashes)
-            text = np.repeat(np.arange(len(batch)), lengths)
-            share_of = np.where(n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING), 0.0)
-            stops = np.cumsum(lengths)[:-1]
-            rare = np.split(np.where(n < 0, hashes, 0), stops)
-            yield pd.DataFrame(
-                {
-                    "id": batch["id"],
-                    "trained": batch["trained"],
-                    "n_tokens": lengths,
-                    "n_common": np.bincount(text, weights=n > 0, minlength=len(batch)).astype(np.int64),
-                    "common": np.bincount(text, weights=share_of, minlength=len(batch)),
-                    "score": model.log_chances(words.read(spellings, hashes, symbols, lengths)) / math.log(10),
-                    "rare": [x[x != 0] for x in rare],
-                }
-            )
-
-    schema = f"id {dict(rows.dtypes)['id']}, trained boolean, n_tokens long, n_common long, common double, score double, rare array<long>"
-    scored = shared_table(rows.mapInPandas(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon, weights = shared.value
+        model = GatedModel(weights)
+        for batch in batches:
+            for low, high, hashes, groups, lengths in read_words(batch.column("t"), SCORED_BYTES):
+                n, symbols = lexicon.look_up(hashes, groups)
+                text = np.repeat(np.arange(high - low), lengths)
+                counted = np.where(n >= 0, np.log10(np.maximum(n, 0) + SMOOTHING), 0.0)
+                chances = model.log_chances(symbols, lengths) / math.log(10)
+                grouped = symbols >= lexicon.first_group
+                chances[grouped] += counted[grouped] - lexicon.shares[groups[grouped]]
+                rare = n < 0
+                bounds = np.r_[0, np.cumsum(np.bincount(text[rare], minlength=high - low))]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").slice(low, high - low),
+                        batch.column("trained").slice(low, high - low),
+                        pa.array(lengths),
+                        pa.array(np.bincount(text, weights=n > 0, minlength=high - low).astype(np.int64)),
+                        pa.array(np.bincount(text, weights=counted, minlength=high - low)),
+                        pa.array(np.bincount(text, weights=chances, minlength=high - low)),
+                        pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes[rare])),
+                    ],
+                    names=["id", "trained", "n_tokens", "n_common", "common", "modelled", "rare"],
+                )
+
+    schema = f"id {dict(rows.dtypes)['id']}, trained boolean, n_tokens long, n_common long, common double, modelled double, rare array<long>"
+    scored = shared_table(rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    # The counts of rare words belong to both scores; within its group, a word's chance follows from its count.
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
         .join(counts.select("word", "n"), "word", "left")
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_sum"), F.count("n").alias("n_rare"))
     )
+    rare_sum = F.coalesce("rare_sum", F.lit(0.0))
     return (
         scored.drop("rare")
         .join(rare, "row", "left")
@@ -275,8 +246,8 @@ def score_documents(
             "trained",
             "n_tokens",
             (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            F.lit(int(total)).cast("long").alias("train_tokens"),
-            (F.col("common") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
-            "score",
+            F.lit(total).cast("long").alias("train_tokens"),
+            (F.col("common") + rare_sum - F.col("n_tokens") * math.log10(total + SMOOTHING * (distinct + 1))).alias("base_score"),
+            (F.col("modelled") + rare_sum).alias("score"),
         )
     )

@@ -1,10 +1,10 @@
 """A gated recurrent language model in numpy with a class-factored output.
 
-The chance of a word is the chance of its class times that of the word within
-the class, so a step computes two short softmaxes instead of one over the
-vocabulary. Texts of a batch run in lockstep, longest first; their states are
-carried from window to window, in scoring through the whole document and in
-training with gradients cut at the window's start.
+The chance of a symbol is the chance of its class times that of the symbol
+within the class, so a step computes two short softmaxes instead of one over
+all symbols. A text starts from an empty state, after the symbol that closes
+texts. Training reads a block of texts as parallel streams, with gradients cut
+at each window's start; scoring carries a text's state to its end.
 """
 
 from __future__ import annotations
@@ -13,39 +13,51 @@ import numpy as np
 
 Parameters = dict[str, np.ndarray]
 
+#: The symbol that closes every text.
+CLOSE = 0
 
-class GatedModel:
-    """Next-word model over word numbers 0..words-1.
 
-    ``counts`` are corpus counts of the words, most frequent first: the
-    untrained model gives exactly their relative frequencies.
+def new_parameters(counts: np.ndarray, hidden: int = 32, seed: int = 3) -> Parameters:
+    """An untrained model of symbols 0, 1, ...: it gives exactly their relative frequencies.
+
+    Symbols of like frequency share a class; ``order`` says where each stands
+    among all classes, put one after the other. ``squares`` are the running
+    squares of the gradients, which set each weight's step.
     """
+    rng = np.random.default_rng(seed)
+    symbols = len(counts)
+    size = max(1, round(np.sqrt(symbols)))
+    classes = -(-symbols // size)
+    order = np.empty(symbols, np.int64)
+    order[np.argsort(-counts, kind="stable")] = np.arange(symbols)
+    padded = np.zeros(classes * size)
+    padded[order] = np.maximum(counts, 0.5)
+    grid = padded.reshape(classes, size)
+    with np.errstate(divide="ignore"):
+        inner = np.maximum(np.log(grid / grid.sum(axis=1, keepdims=True)), -1e4)
+    weights = {
+        "inputs": rng.normal(0, 0.3, (symbols, 3 * hidden)),
+        "states": rng.normal(0, 0.5 / np.sqrt(hidden), (hidden, 3 * hidden)),
+        "gates": np.zeros(3 * hidden),
+        "class_w": np.zeros((hidden, classes)),
+        "class_b": np.log(grid.sum(axis=1) / grid.sum()),
+        "word_w": np.zeros((classes, hidden, size)),
+        "word_b": inner,
+    }
+    weights = {k: v.astype(np.float32) for k, v in weights.items()}
+    return weights | {f"squares_{k}": np.full_like(v, 1e-6) for k, v in weights.items()} | {"order": order}
+
+
+class GatedModel:
+    """Next-symbol model over ``parameters``, which training changes in place."""
 
-    def __init__(self, counts: np.ndarray, hidden: int = 32, seed: int = 3, parameters: Parameters | None = None) -> None:
-        self.words, self.hidden = len(counts), hidden
-        self.per_class = max(1, int(np.sqrt(self.words)))
-        self.classes = -(-self.words // self.per_class)
-        if parameters is None:
-            rng = np.random.default_rng(seed)
-            padded = np.zeros(self.classes * self.per_class)
-            padded[: self.words] = np.maximum(counts, 0.5)
-            grid = padded.reshape(self.classes, self.per_class)
-            with np.errstate(divide="ignore"):
-                inner = np.maximum(np.log(grid / grid.sum(axis=1, keepdims=True)), -1e4)
-            parameters = {
-                "inputs": rng.normal(0, 0.3, (self.words + 1, 3 * hidden)),
-                "states": rng.normal(0, 0.5 / np.sqrt(hidden), (hidden, 3 * hidden)),
-                "gates": np.zeros(3 * hidden),
-                "class_w": np.zeros((hidden, self.classes)),
-                "class_b": np.log(grid.sum(axis=1) / grid.sum()),
-                "word_w": np.zeros((self.classes, hidden, self.per_class)),
-                "word_b": inner,
-            }
-            parameters = {k: v.astype(np.float32) for k, v in parameters.items()}
+    def __init__(self, parameters: Parameters) -> None:
         self.p = parameters
+        self.hidden = len(parameters["states"])
+        self.size = parameters["word_b"].shape[1]
 
     def _step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """New states from the words ``x`` before and the old states."""
+        """New states from the symbols ``x`` before and the old states."""
         n = self.hidden
         a = self.p["inputs"][x] + self.p["gates"]
         b = h @ self.p["states"]
@@ -54,111 +66,103 @@ class GatedModel:
         c = np.tanh(a[:, 2 * n :] + r * b[:, 2 * n :])
         return c + z * (h - c), (x, h, z, r, c, b[:, 2 * n :])
 
-    def _outputs(self, h: np.ndarray, y: np.ndarray, gradient: Parameters | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Log chances of the words ``y`` after the states ``h``; with ``gradient``, also what flows back to ``h``."""
-        kind, place = np.divmod(y, self.per_class)
-        logits = h @ self.p["class_w"] + self.p["class_b"]
+    @staticmethod
+    def _softmax(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log chance of the right column of each row, and all chances."""
         logits -= logits.max(axis=1, keepdims=True)
-        chances = np.exp(logits)
+        found = logits[np.arange(len(right)), right]
+        chances = np.exp(logits, out=logits)
         total = chances.sum(axis=1)
-        rows = np.arange(len(y))
-        result = logits[rows, kind] - np.log(total)
-        back = None
-        if gradient is not None:
-            chances /= total[:, None]
+        chances /= total[:, None]
+        return found - np.log(total), chances
+
+    def _outputs(self, h: np.ndarray, y: np.ndarray, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """Log chances of the symbols ``y`` after the states ``h``; with a ``rate``, learns them and gives what flows back to ``h``."""
+        kind, place = np.divmod(self.p["order"][y], self.size)
+        by_kind = np.argsort(kind, kind="stable")
+        h, kind, place = h[by_kind], kind[by_kind], place[by_kind]
+        rows, share = np.arange(len(y)), 1 / len(y)
+        found, chances = self._softmax(h @ self.p["class_w"] + self.p["class_b"], kind)
+        back = np.zeros_like(h)
+        if rate:
             chances[rows, kind] -= 1
-            gradient["class_w"] += h.T @ chances
-            gradient["class_b"] += chances.sum(axis=0)
             back = chances @ self.p["class_w"].T
-        order = np.argsort(kind, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(kind[order])) + 1):
-            if not len(own):
-                continue
-            k = kind[own[0]]
-            inner = h[own] @ self.p["word_w"][k] + self.p["word_b"][k]
-            inner -= inner.max(axis=1, keepdims=True)
-            chances = np.exp(inner)
-            total = chances.sum(axis=1)
-            among = np.arange(len(own))
-            result[own] += inner[among, place[own]] - np.log(total)
-            if gradient is not None:
-                chances /= total[:, None]
-                chances[among, place[own]] -= 1
-                gradient["word_w"][k] += h[own].T @ chances
-                gradient["word_b"][k] += chances.sum(axis=0)
-                back[own] += chances @ self.p["word_w"][k].T
-        return result, back
-
-    def _lockstep(self, texts: list[np.ndarray]):
-        """Texts by falling length, how many are active at each step, and a step's words."""
-        order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
-        lengths = np.array([len(texts[i]) for i in order])
-        flat = np.concatenate([texts[i] for i in order]) if order else np.zeros(0, np.int64)
-        starts = np.cumsum(lengths) - lengths
-        active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0] if len(lengths) else 0), side="right")
-        return order, active, lambda t: flat[starts[: active[t]] + t]
-
-    def log_chances(self, texts: list[np.ndarray], window: int = 64) -> np.ndarray:
-        """Natural log-likelihood of each whole text, states carried throughout."""
-        order, active, words_at = self._lockstep(texts)
-        scores = np.zeros(len(texts))
-        h, before = np.zeros((len(texts), self.hidden), np.float32), np.full(len(texts), self.words)
-        for low in range(0, len(active), window):
-            states, targets, sizes = [], [], []
-            for t in range(low, min(low + window, len(active))):
+            self._learn("class_w", ..., h.T @ chances * share, rate)
+            self._learn("class_b", ..., chances.sum(axis=0) * share, rate)
+        bounds = np.flatnonzero(np.diff(kind, prepend=-1, append=-1))
+        for low, high in zip(bounds[:-1], bounds[1:], strict=True):
+            k, own = kind[low], h[low:high]
+            inner, chances = self._softmax(own @ self.p["word_w"][k] + self.p["word_b"][k], place[low:high])
+            found[low:high] += inner
+            if rate:
+                chances[rows[: high - low], place[low:high]] -= 1
+                back[low:high] += chances @ self.p["word_w"][k].T
+                self._learn("word_w", k, own.T @ chances * share, rate)
+                self._learn("word_b", k, chances.sum(axis=0) * share, rate)
+        log_chances, flow = np.empty_like(found), np.empty_like(back)
+        log_chances[by_kind], flow[by_kind] = found, back
+        return log_chances, flow
+
+    def _learn(self, name: str, at, gradient: np.ndarray, rate: float) -> None:
+        squares = self.p[f"squares_{name}"]
+        squares[at] += gradient * gradient
+        self.p[name][at] -= rate * gradient / np.sqrt(squares[at])
+
+    def log_chances(self, symbols: np.ndarray, lengths: np.ndarray, window: int = 64) -> np.ndarray:
+        """Natural log chance of every symbol of the texts that ``symbols`` holds one after the other.
+
+        Texts run in lockstep, longest first, each from its first symbol to its end.
+        """
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        steps = int(lengths[0]) if len(lengths) else 0
+        active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(steps), side="right")
+        result = np.empty(len(symbols))
+        h, before = np.zeros((len(lengths), self.hidden), np.float32), np.full(len(lengths), CLOSE)
+        for low in range(0, steps, window):
+            states, places = [], []
+            for t in range(low, min(low + window, steps)):
                 n = active[t]
                 h, _ = self._step(before[:n], h[:n])
-                before = words_at(t)
                 states.append(h)
-                targets.append(before)
-                sizes.append(n)
-            found, _ = self._outputs(np.concatenate(states), np.concatenate(targets))
-            texts_of = np.concatenate([np.arange(n) for n in sizes])
-            scores[: sizes[0]] += np.bincount(texts_of, weights=found, minlength=sizes[0])
-        result = np.empty(len(texts))
-        result[order] = scores
+                places.append(starts[:n] + t)
+                before = symbols[places[-1]]
+            places = np.concatenate(places)
+            result[places] = self._outputs(np.concatenate(states), symbols[places])[0]
         return result
 
-    def train(self, texts: list[np.ndarray], window: int = 24, rate: float = 0.02, memory: Parameters | None = None) -> Parameters:
-        """One pass of truncated backpropagation with adaptive steps; returns their running squares."""
-        memory = memory or {k: np.full_like(v, 1e-6) for k, v in self.p.items()}
-        order, active, words_at = self._lockstep(texts)
-        h, before = np.zeros((len(texts), self.hidden), np.float32), np.full(len(texts), self.words)
+    def train(self, symbols: np.ndarray, streams: int = 384, window: int = 24, rate: float = 0.05) -> None:
+        """One pass of truncated backpropagation over texts put one after the other, read as parallel streams."""
+        streams = max(1, min(streams, len(symbols) // window))
+        steps = -(-len(symbols) // streams)
+        padded = np.append(symbols, np.full(steps * streams - len(symbols), CLOSE)).reshape(streams, steps).T
+        before = np.vstack([np.full((1, streams), CLOSE), padded[:-1]])
+        h = np.zeros((streams, self.hidden), np.float32)
         n = self.hidden
-        for low in range(0, len(active), window):
-            gradient = {k: np.zeros_like(v) for k, v in self.p.items() if k != "inputs"}
-            tape, targets = [], []
-            for t in range(low, min(low + window, len(active))):
-                h, kept = self._step(before[: active[t]], h[: active[t]])
-                before = words_at(t)
-                tape.append((h, kept))
-                targets.append(before)
-            _, back = self._outputs(np.concatenate([x for x, _ in tape]), np.concatenate(targets), gradient)
-            ends = np.cumsum([len(x) for x in targets])
-            carried = np.zeros((0, n), np.float32)
-            seen, flows = [], []
-            for (_, (x, old, z, r, c, s)), end in zip(reversed(tape), reversed(ends), strict=True):
-                d = back[end - len(x) : end].copy()
-                d[: len(carried)] += carried
+        for low in range(0, steps, window):
+            tape, states = [], []
+            for x in before[low : low + window]:
+                h, kept = self._step(x, h * (x != CLOSE)[:, None])
+                tape.append(kept)
+                states.append(h)
+            _, back = self._outputs(np.concatenate(states), padded[low : low + window].ravel(), rate)
+            back = back.reshape(len(tape), streams, n)
+            carried, flows = np.zeros((streams, n), np.float32), []
+            inner_states = np.zeros((n, 3 * n), np.float32)
+            for (x, old, z, r, c, s), flow in zip(reversed(tape), back[::-1], strict=True):
+                d = flow + carried
                 dc = d * (1 - z) * (1 - c * c)
                 gates = np.hstack([d * (old - c) * z * (1 - z), dc * s * r * (1 - r), dc])
                 inner = np.hstack([gates[:, : 2 * n], dc * r])
-                gradient["states"] += old.T @ inner
-                carried = d * z + inner @ self.p["states"].T
-                seen.append(x)
+                inner_states += old.T @ inner
+                carried = (d * z + inner @ self.p["states"].T) * (x != CLOSE)[:, None]
                 flows.append(gates)
-            flows = np.concatenate(flows)
-            gradient["gates"] += flows.sum(axis=0)
-            scale = 1 / len(flows)
-            # Only the rows of words that occur change, so a step's cost doesn't grow with the vocabulary.
-            inputs = np.concatenate(seen)
-            order = np.argsort(inputs, kind="stable")
-            rows, starts = np.unique(inputs[order], return_index=True)
-            g = np.add.reduceat(flows[order], starts) * np.float32(scale)
-            memory["inputs"][rows] += g * g
-            self.p["inputs"][rows] -= rate * g / np.sqrt(memory["inputs"][rows])
-            for k, g in gradient.items():
-                g *= scale
-                memory[k] += g * g
-                self.p[k] -= rate * g / np.sqrt(memory[k])
-        return memory
+            share = np.float32(1 / (len(tape) * streams))
+            flows = np.concatenate(flows[::-1]) * share
+            self._learn("states", ..., inner_states * share, rate)
+            self._learn("gates", ..., flows.sum(axis=0), rate)
+            # Only the rows of symbols that occur change, so a step's cost doesn't grow with their number.
+            read = before[low : low + window].ravel()
+            by_symbol = np.argsort(read, kind="stable")
+            rows, first = np.unique(read[by_symbol], return_index=True)
+            self._learn("inputs", rows, np.add.reduceat(flows[by_symbol], first), rate)

@@ -2,10 +2,12 @@
 
 import hashlib
 import itertools
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from lakeforge.llm import language_model
@@ -13,6 +15,7 @@ from lakeforge.llm.exact_dedup import drop_duplicates_by_content, mark_duplicate
 from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.ngram_join import drop_near_duplicates, near_duplicates
 from lakeforge.llm.packing import pack_documents, plan_packing
+from lakeforge.llm.recurrent import GatedModel, new_parameters
 from lakeforge.llm.secret_scan import dense_windows, find_secrets, mask_secrets, mask_spans, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
 from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
@@ -178,26 +181,35 @@ def test_the_recurrent_model_learns_from_every_training_text(spark, monkeypatch)
     assert found.value.args == (400,)
 
 
-def test_copies_of_a_text_are_dealt_to_all_trainers_and_read_in_blocks(spark):
-    dealt = language_model.deal(spark.range(4000).selectExpr("if(id % 3 = 0, 'hot', string(id)) as t"), 8)
-    hot = [r["count"] for r in dealt.where("t = 'hot'").groupBy(F.spark_partition_id()).count().collect()]
-    assert len(hot) == 8 and max(hot) < 2 * min(hot)
-    sizes = [sum(map(len, b)) for b in language_model.blocks((np.zeros(30) for _ in range(100)), tokens=300)]
-    assert sizes == [300] * 10
-
-
-def test_rare_words_are_predicted_from_their_context(spark):
-    rng = random.Random(8)
-    docs = documents(spark, [" ".join(f"a{k} b{k}" for k in (rng.randrange(9) for _ in range(20))) for _ in range(300)])
-    held = score_documents(docs, trains=F.col("doc_id") < 250, modelled_words=1).where("not trained").agg(F.sum("score"), F.sum("base_score")).first()
-    assert held[0] > 0.9 * held[1]
-
-
-def test_words_without_a_symbol_are_spelled():
-    texts = pd.Series(["the cats sat", None, "", "the xyz"])
-    words, hashes, lengths = language_model._with_ends(texts)
-    lexicon = language_model.Lexicon(hashes[:1], np.array([2]), 1, {b"cat": 3, b"s ": 2, b"sat ": 1}, 4)
-    symbol = lexicon.pieces
-    the, end = lexicon.look_up(hashes[:1])[1][0], symbol[b" "]
-    spelled = [[the, symbol[b"cat"], symbol[b"s "], symbol[b"sat "], end], [end], [end], [the, *(symbol[c] for c in (b"x", b"y", b"z", b" ")), end]]
-    assert [t.tolist() for t in lexicon.read(words, hashes, lexicon.look_up(hashes)[1], lengths)] == spelled
+def test_training_reads_blocks_of_bounded_size():
+    sizes = [len(b) for b in language_model.blocks((np.zeros(30) for _ in range(101)), size=300)]
+    assert sizes == [300] * 10 + [30]
+
+
+def test_likelihood_by_many_trainers(spark, monkeypatch):
+    """More trainers than merging tasks, some without texts; word counts as in plain Python."""
+    monkeypatch.setattr(language_model, "BLOCK", 40)
+    monkeypatch.setattr(language_model, "MERGERS", 2)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
+    rng = random.Random(9)
+    texts = [" ".join(rng.choice("abcdefgh") + rng.choice(["ing", "ED"]) for _ in range(rng.randrange(40))) for _ in range(200)] + [None, "new\x00 a\x0bING"]
+    docs = documents(spark, texts).repartition(40)
+    rows = {r.doc_id: r for r in score_documents(docs, trains=F.col("doc_id") % 4 != 0, modelled_words=3).collect()}
+    tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [""] for t in texts]
+    counts = Counter(w for i, ws in enumerate(tokens) if i % 4 for w in ws)
+    total, distinct = sum(counts.values()), len(counts)
+    for i, ws in enumerate(tokens):
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in ws)
+        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(ws), sum(counts[w] > 0 for w in ws), total)
+        assert abs(rows[i].base_score - base) < 1e-6 and rows[i].score < 0
+
+
+def test_chances_of_all_next_words_add_up_to_one():
+    model = GatedModel(new_parameters(np.array([5.0, 9, 1, 1, 0, 3, 2]), hidden=4))
+    model.train(np.random.default_rng(0).integers(0, 7, 3000))
+    start = np.array([3, 1, 5])
+    total = sum(np.exp(model.log_chances(np.append(start, s), np.array([4]))[-1]) for s in range(7))
+    assert abs(total - 1) < 1e-5
+    # Scoring texts together or apart gives the same.
+    apart = np.concatenate([model.log_chances(t, np.array([len(t)])) for t in (start, start[1:], np.array([0]))])
+    assert np.allclose(model.log_chances(np.r_[start, start[1:], 0], np.array([3, 2, 1])), apart, atol=1e-5)
