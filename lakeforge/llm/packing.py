@@ -10,21 +10,26 @@ among the pieces of their length.
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.common import shared_table, shuffle_partitions
+from lakeforge.llm.words import folding, split_texts, text_frames, word_hashes
+from lakeforge.operators.ranking import running_sum
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+#: Bytes of text encoded together; a word is looked up once in them.
+FRAME_BYTES = 8 << 20
+
 
 def _take(counts: np.ndarray, lengths: tuple[int, ...]) -> int:
     """Use ``lengths`` together as often as the counts allow; how often that was."""
@@ -104,19 +109,26 @@ def places(recipes: list[tuple[tuple[int, ...], int]]) -> dict[int, np.ndarray]:
 class WordEncoder:
     """Token ids of many texts; a distinct word is encoded once and remembered.
 
-    For vocabularies that never merge across white space. At most
-    ``remembered`` words are held; then the memory starts afresh.
+    For vocabularies that never merge across white space. Words are told apart
+    by a 64-bit hash of their bytes. At most about ``remembered`` words are
+    held; then the memory starts afresh. Texts that may hold a special token,
+    or a control character that other software takes for a blank, are encoded
+    whole.
     """
 
-    # Sentence marks behind a letter or digit are tokens of their own, so
-    # parting them changes no ids and leaves far fewer distinct words.
-    MARK = re.compile(r"([.,;:!?])(?<=[^\W_].)(?!\S)")
+    BLANKS = folding([0x20, *range(0x09, 0x0E)])
+    CONTROL = np.isin(np.arange(256), [0, *range(0x1C, 0x20)])
+    # Kinds of bytes: 0 blanks, 1 letters, 2 digits, 3 signs, 4 the apostrophe, 5 beyond ASCII. A token never holds
+    # two of the first kinds or two digits, but an apostrophe may begin one with letters. Words are parted there,
+    # which changes no ids and leaves far fewer distinct ones.
+    KIND = np.array([5 if b > 127 else 4 if b == 39 else 2 if chr(b).isdigit() else 1 if chr(b).isalpha() else 3 if b > 32 else 0 for b in range(256)], np.uint8)
+    PARTED = np.zeros((6, 6), dtype=bool)
+    PARTED[[1, 1, 1, 2, 2, 2, 2, 3, 3, 4], [2, 3, 4, 1, 2, 3, 4, 1, 2, 2]] = True
 
-    def __init__(self, vocabulary: str, remembered: int = 400_000) -> None:
+    def __init__(self, vocabulary: str, remembered: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         pieces = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(pieces.values()) + 1, dtype=bool)
@@ -124,42 +136,67 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known: dict[int, int] = {}
         self.flat = np.zeros(0, np.uint32)
         self.sizes = np.zeros(0, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
         """Letters-only words go in one call: each ends with its only closing token."""
-        plain = [w for w in words if w.isalpha()]
-        joined = self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids
+        plain = [i for i, w in enumerate(words) if w.isalpha()]
+        joined = self.tokenizer.encode_batch_fast([" ".join(words[i] for i in plain)], add_special_tokens=False)[0].ids
         flat = np.array(joined, dtype=np.uint32)
         stops = np.flatnonzero(self.ends[flat]) + 1
         if len(stops) != len(plain):
             plain, flat, stops = [], flat[:0], stops[:0]
         taken = set(plain)
-        rest = [w for w in words if w not in taken]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        rest = [i for i in range(len(words)) if i not in taken]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
         self.flat = np.concatenate([self.flat, flat, *(np.array(x, dtype=np.uint32) for x in ids)])
         self.sizes = np.concatenate([self.sizes, np.diff(stops, prepend=0), np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.known.update(zip([*plain, *rest], range(len(self.known), len(self.known) + len(words)), strict=True))
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        words = [self.MARK.sub(r" \1", t.encode().lower().decode()).split() for t in texts]
-        codes, distinct = pd.factorize(np.array(list(chain.from_iterable(words)), dtype=object))
+        self.known.update(zip([hashes[i] for i in [*plain, *rest]], range(len(self.known), len(self.known) + len(words)), strict=True))
+
+    def _words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Folded bytes, start and end of each part of a word, and each text's first part."""
+        words = split_texts(data, bounds, self.BLANKS, hashed=False)
+        kind = self.KIND[words.data]
+        parted = self.PARTED[kind[:-1], kind[1:]]
+        parted[bounds[(bounds > 0) & (bounds < len(data))] - 1] = False
+        cuts = np.flatnonzero(parted) + 1
+        start, end = (np.sort(np.concatenate([edges, cuts]), kind="stable") for edges in (words.start, words.end))
+        return words.data, start, end, np.searchsorted(start, bounds)
+
+    def __call__(self, data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text that lies between neighbouring ``bounds`` of the UTF-8 bytes ``data``."""
+        folded, start, end, first = self._words(data, bounds)
+        codes, distinct = pd.factorize(word_hashes(folded, start, end))
         if len(self.known) > self.remembered:
             self._forget()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        codes = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))[codes]
-        starts = np.cumsum(self.sizes) - self.sizes
-        out, done = [], 0
-        for ws in words:
-            own = codes[done : done + len(ws)]
-            done += len(ws)
-            n = self.sizes[own]
-            steps = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            out.append(self.flat[np.repeat(starts[own], n) + steps])
-        return out
+        places = np.zeros(len(distinct), np.int64)
+        places[codes[::-1]] = np.arange(len(codes))[::-1]
+        distinct = distinct.tolist()
+        if new := [i for i, h in enumerate(distinct) if h not in self.known]:
+            at = places[new]
+            text = folded.tobytes()
+            words = [text[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+            self._learn([distinct[i] for i in new], words)
+        codes = np.fromiter((self.known[h] for h in distinct), np.int64, len(distinct))[codes]
+        sizes = self.sizes[codes]
+        ahead = np.r_[0, np.cumsum(sizes)]
+        begins = (np.cumsum(self.sizes) - self.sizes)[codes]
+        ids = self.flat[np.repeat(begins - ahead[:-1], sizes) + np.arange(ahead[-1])]
+        found = np.split(ids, ahead[first[1:-1]])
+
+        special = np.flatnonzero(self.CONTROL[data] | ((data == ord("<")) & (np.append(data[1:], 0) == ord("|"))))
+        for i in np.unique(np.searchsorted(bounds, special, "right") - 1):
+            whole = data[bounds[i] : bounds[i + 1]].tobytes().decode("utf-8", "replace")
+            found[i] = np.array(self.tokenizer.encode(whole, add_special_tokens=False).ids, dtype=np.uint32)
+        return found
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder that a Python worker keeps, with the words it knows, from task to task."""
+    return WordEncoder(vocabulary)
 
 
 def tokenised_pieces(docs: DataFrame, capacity: int, vocabulary_file: str, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -171,23 +208,22 @@ def tokenised_pieces(docs: DataFrame, capacity: int, vocabulary_file: str, text_
     with open(vocabulary_file, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = WordEncoder(vocabulary.value)
+        encode = word_encoder(vocabulary.value)
         for batch in batches:
-            for low in range(0, len(batch), 1000):
-                part = batch.iloc[low : low + 1000]
+            for low, high, data, bounds in text_frames(batch.column("t"), FRAME_BYTES):
                 rows = []
-                for doc, ids in zip(part["id"], encode([t or "" for t in part["t"]]), strict=True):
-                    data = np.append(ids, 0).astype("<u4")
-                    for number, start in enumerate(range(0, len(data), capacity)):
-                        own = data[start : start + capacity]
-                        rows.append((None if pd.isna(doc) else int(doc), number, start, len(own), zlib.crc32(own.tobytes())))
-                frame = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-                yield frame.astype({"doc_id": "Int64"})
+                for doc, ids in zip(batch.column("id").slice(low, high - low).to_pylist(), encode(data, bounds), strict=True):
+                    closed = np.append(ids, 0).astype("<u4")
+                    for number, start in enumerate(range(0, len(closed), capacity)):
+                        own = closed[start : start + capacity]
+                        rows.append((doc, number, start, len(own), zlib.crc32(own)))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.int64()] * 3), strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("t")).mapInPandas(pieces, schema)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("t")).mapInArrow(pieces, schema)
 
 
 def pack_documents(
@@ -207,30 +243,24 @@ def pack_documents(
     """
     file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     pieces = shared_table(tokenised_pieces(docs, capacity, file, text_col, id_col), "packing-pieces")
-    # A frequent length is numbered in slices, so no task holds all its pieces.
-    slices = shuffle_partitions(docs.sparkSession)
-    pieces = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)).cast("int"))
-    sizes = {(r.length, r.slice): r.n for r in pieces.groupBy("length", "slice").agg(F.count("*").alias("n")).collect()}
-    histogram: dict[int, int] = {}
-    before = {}
-    for (length, part), n in sorted(sizes.items()):
-        before[length, part] = histogram.get(length, 0)
-        histogram[length] = before[length, part] + n
-    table = docs.sparkSession.sparkContext.broadcast((before, places(plan_packing(histogram, capacity))))
+    histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
+    table = docs.sparkSession.sparkContext.broadcast(places(plan_packing(histogram, capacity)))
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ahead, by_length = table.value
+        by_length = table.value
         for batch in batches:
             sequence, offset = np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for (length, part), rows in batch.groupby(["length", "slice"]).indices.items():
+            ranks = batch["place"].to_numpy() - 1
+            for length, rows in batch.groupby("length").indices.items():
                 runs = by_length[length]
-                rank = batch["place"].to_numpy()[rows] + ahead[length, part]
+                rank = ranks[rows]
                 run = np.searchsorted(runs[:, 0], rank, side="right") - 1
                 sequence[rows] = runs[run, 1] + rank - runs[run, 0]
                 offset[rows] = runs[run, 2]
-            yield batch.drop(columns=["slice", "place"]).assign(sequence_id=sequence, offset=offset)
+            yield batch.drop(columns="place").assign(sequence_id=sequence, offset=offset)
 
-    order = Window.partitionBy("length", "slice").orderBy("doc_id", "piece", "ids_crc32")
-    return pieces.withColumn("place", F.row_number().over(order).cast("long") - 1).mapInPandas(
-        locate, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    )
+    # A frequent length is numbered in slices, so no task holds all its pieces.
+    slices = shuffle_partitions(docs.sparkSession)
+    sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)).cast("int")).withColumn("one", F.lit(1))
+    ranked = running_sum(sliced, ["length"], "slice", [F.col(c) for c in ("doc_id", "piece", "ids_crc32")], "one", "place").drop("slice", "one")
+    return ranked.mapInPandas(locate, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
