@@ -27,8 +27,8 @@ from lakeforge.llm.words import folding, split_texts, text_frames
 #: Stands for the end of a text among the word hashes.
 END = np.int64(1)
 SMOOTHING = 0.1
-#: Words whose counts every task holds; the counts of rarer ones are joined.
-COMMON_WORDS = 400_000
+#: Every task holds the counts of words that make up more than one in so many tokens; the counts of rarer ones are joined.
+COMMON_WORDS = 2_000_000
 #: Groups of words without a symbol of their own.
 GROUPS = 128
 #: Symbols that a trainer reads at a time, and the fewest worth a trainer of its own.
@@ -167,7 +167,7 @@ def train_model(texts: DataFrame, lexicon: Lexicon, tokens: int, hidden: int, ro
         trained = own.coalesce(trainers).mapInArrow(train, "model binary, tokens long")
         if trainers > MERGERS:
             trained = trained.repartition(MERGERS).mapInArrow(merge, "model binary, tokens long")
-        weights = average((bytes(r.model), r.tokens) for r in trained.toLocalIterator())[0] or weights
+        weights = average((bytes(r.model), r.tokens) for r in trained.collect())[0] or weights
     return weights
 
 
@@ -196,7 +196,7 @@ def score_documents(
     for r in by_group:
         totals[r.group], kinds[r.group] = r.n, r.kinds
     total, distinct = int(totals.sum()), int(kinds.sum())
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    common = counts.where(F.col("n") * COMMON_WORDS > total).toPandas().sort_values(["n", "word"], ascending=[False, True])
     lexicon = Lexicon(*(common[c].to_numpy(np.int64) for c in ("word", "n", "group")), totals, kinds, modelled_words)
     weights = train_model(rows.where("trained").select("id", "t"), lexicon, total, hidden, rounds)
     weights = {k: v for k, v in weights.items() if not k.startswith("squares_")}

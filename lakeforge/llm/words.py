@@ -35,8 +35,8 @@ class Words:
     first: np.ndarray
 
 
-def split_texts(data: np.ndarray, bounds: np.ndarray, fold: np.ndarray) -> Words:
-    """Words of the texts that lie between neighbouring ``bounds`` of the UTF-8 bytes ``data``."""
+def split_texts(data: np.ndarray, bounds: np.ndarray, fold: np.ndarray, hashed: bool = True) -> Words:
+    """Words of the texts that lie between neighbouring ``bounds`` of the UTF-8 bytes ``data``; ``hashed`` may be left out."""
     data = fold[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
     inside[1:-1] = data != 0
@@ -44,7 +44,7 @@ def split_texts(data: np.ndarray, bounds: np.ndarray, fold: np.ndarray) -> Words
     cut[bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return Words(data, start, end, word_hashes(data, start, end), np.searchsorted(start, bounds))
+    return Words(data, start, end, word_hashes(data, start, end) if hashed else start[:0], np.searchsorted(start, bounds))
 
 
 def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, step: int = 1 << 18) -> np.ndarray:

@@ -3,8 +3,10 @@
 import hashlib
 import itertools
 import math
+import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -190,7 +192,7 @@ def test_likelihood_by_many_trainers(spark, monkeypatch):
     """More trainers than merging tasks, some without texts; word counts as in plain Python."""
     monkeypatch.setattr(language_model, "BLOCK", 40)
     monkeypatch.setattr(language_model, "MERGERS", 2)
-    monkeypatch.setattr(language_model, "COMMON_WORDS", 5)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 12)
     rng = random.Random(9)
     texts = [" ".join(rng.choice("abcdefgh") + rng.choice(["ing", "ED"]) for _ in range(rng.randrange(40))) for _ in range(200)] + [None, "new\x00 a\x0bING"]
     docs = documents(spark, texts).repartition(40)
@@ -213,3 +215,21 @@ def test_chances_of_all_next_words_add_up_to_one():
     # Scoring texts together or apart gives the same.
     apart = np.concatenate([model.log_chances(t, np.array([len(t)])) for t in (start, start[1:], np.array([0]))])
     assert np.allclose(model.log_chances(np.r_[start, start[1:], 0], np.array([3, 2, 1])), apart, atol=1e-5)
+
+
+def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts with special tokens in both cases, control characters, odd blanks and combined letters.
+    texts = ["Hello, world. It's fine!", "a<|endoftext|>b", "A <|STARTOFTEXT|> <|startoftext|>", "one\x1ctwo \x1f three\x00", "x\u00a0y\u2003z\x85w\u200bv",
+             "e\u0301 \u0301e İstanbul ΣΑΣ", "don't... stop?! 12,5 a_b. c.d", "中文 字。 ok", None, "", "word " * 3000, "!!! ,a ,", "<| not special |>"]
+    rows = pack_documents(documents(spark, texts)).collect()
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
+        pieces = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in rows if r.doc_id == i)
+        assert pieces == [(n, low, len(ids[low : low + 2048]), zlib.crc32(ids[low : low + 2048].tobytes())) for n, low in enumerate(range(0, len(ids), 2048))], text
+    places = sorted((r.sequence_id, r.offset, r.length) for r in rows)
+    for (s, offset, length), (t, following, _) in itertools.pairwise(places):
+        assert following == (offset + length if s == t else 0)
+    assert places[0][1] == 0 and all(offset + length <= 2048 for _, offset, length in places)
