@@ -122,5 +122,7 @@ def mark_duplicates(
 
 
 def drop_duplicates_by_content(rows: DataFrame, text_col: str = "text", id_col: str = "doc_id", keep: str = "smallest") -> DataFrame:
-    """The rows that stay, one of each group of equal texts, with their own columns."""
-    return mark_duplicates(rows, text_col, id_col, keep).where("kept").select(*[f"`{c}`" for c in rows.columns])
+    """The rows that stay, one of each group of equal texts, with their own columns, whatever their names."""
+    own = rows.select(F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("own"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = mark_duplicates(own, "text", "id", keep, carry=["own"]).where("kept")
+    return marked.select(*[F.col("own").getField(c).alias(c) for c in rows.columns])

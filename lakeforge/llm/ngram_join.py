@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeforge.llm.common import Forest, shared_table, shuffle_partitions, slices, whole_groups, word_hashes
 from lakeforge.llm.count_tree import candidate_pairs, count_vector
@@ -218,15 +219,20 @@ def _searcher(percent: int, verify: bool):
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 5, percent: int = 75) -> DataFrame:
     """One row of each group of near-duplicates, with its own columns; see ``near_duplicates``.
 
-    Rows are told apart by identifier and text together, so a repeated or null
-    identifier costs no text. Of fully repeated rows one stays. Texts without
+    Rows are told apart by whole-number identifiers where no identifier is null
+    or repeated, else by a hash of identifier and text together, so that none
+    of these costs a text. Of fully repeated rows one stays. Texts without
     words are no duplicates of each other.
     """
     row = "identifier and text"
-    keyed = docs.withColumn(row, F.xxhash64(id_col, text_col))
+    numbered = isinstance(docs.schema[id_col].dataType, T.IntegralType)
+    if numbered and docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        keyed = docs.withColumn(row, F.col(id_col).cast("long"))
+    else:
+        keyed = docs.withColumn(row, F.xxhash64(id_col, text_col))
     found = shared_table(near_duplicates(keyed, text_col, row, words, percent), "near-duplicates")
     kept = keyed.join(found.where(F.col(row) == F.col("component_id")).select(row).distinct(), row, "left_semi")
     repeated = found.groupBy(row).count().where("count > 1").select(row)
     if not repeated.isEmpty():
-        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row]))
+        kept = kept.join(repeated, row, "left_anti").unionByName(kept.join(repeated, row, "left_semi").dropDuplicates([row, id_col, text_col]))
     return kept.select(*[f"`{c}`" for c in docs.columns])

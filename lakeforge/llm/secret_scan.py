@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -49,12 +51,13 @@ CHAR_CLASSES = (
 # A word has at most 15 letters, or is made of such by capitals inside it.
 WORD = r"(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})(?:[A-Z][a-z]{2,15})*"
 
-# Public strings: UUIDs, dates and times, paths and addresses made of words,
-# and example keys from documentation.
+# Public strings: UUIDs, dates and times, paths and addresses made of words
+# and short numbers, alphabets, and example keys from documentation.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9]{4}-[0-9]{2}-[0-9]{2}[-_T0-9]*",
-    rf"(?!.*[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{{6}})[/_-]*(?:{WORD}[/_-]+)*(?:{WORD})?[0-9]{{0,4}}",
+    rf"(?!.*[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{{6}})[/_-]*(?:(?:{WORD}|[0-9]{{1,4}})[/_-]+)*(?:{WORD})?[0-9]{{0,4}}",
+    r"(?i:abcdefghijklmnopqrstuvwxyz)[0-9A-Za-z+/_-]*",
     r".*EXAMPLE.*",
 )
 
@@ -98,6 +101,7 @@ def spans_outside(run: str, cls: CharClass, named: list[tuple[int, int]]) -> lis
     if not dense or not named:
         return dense
     spans: list[tuple[int, int]] = []
+    starts, ends = [a for a, _ in dense], [b for _, b in dense]
     low = 0
     for start, end in [*named, (len(run), len(run))]:
         if low < start:
@@ -105,7 +109,7 @@ def spans_outside(run: str, cls: CharClass, named: list[tuple[int, int]]) -> lis
             found = [(a + low, b + low) for a, b in dense_windows(part, cls.window, cls.bits)]
             keys = [(m.start() + low, m.end() + low) for m in re.finditer(r"[^/_-]+", part)]
             touching = {k for k in keys if (k[0] == low > 0) or (k[1] == start < len(run))}
-            found += [(max(a, x), min(b, y)) for a, b in touching for x, y in dense if max(a, x) < min(b, y)]
+            found += [(max(a, x), min(b, y)) for a, b in touching for x, y in dense[bisect_right(ends, low) : bisect_left(starts, start)] if max(a, x) < min(b, y)]
             for a, b in sorted(found):
                 if spans and a <= spans[-1][1] and spans[-1][0] >= low:
                     spans[-1] = (spans[-1][0], max(b, spans[-1][1]))
@@ -125,12 +129,14 @@ def find_secrets(text: str, classes: tuple[CharClass, ...] = CHAR_CLASSES, allow
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     named = sorted((a, b) for a, _, b in found)
+    # Named spans that meet a run lie between two places of these rising lists.
+    starts, furthest = [a for a, _ in named], list(accumulate((b for _, b in named), max))
     for order, cls in enumerate(classes, start=len(PATTERN_KINDS)):
         for run in re.finditer(cls.pattern, text):
             if any(re.fullmatch(p, run[0]) for p in allowed):
                 continue
             start, end = run.span()
-            covered = [(max(a, start) - start, min(b, end) - start) for a, b in named if a < end and start < b]
+            covered = [(max(a, start) - start, min(b, end) - start) for a, b in named[bisect_right(furthest, start) : bisect_left(starts, end)] if start < b]
             found += [(a + start, order, b + start) for a, b in spans_outside(run[0], cls, covered)]
     kinds = (*PATTERN_KINDS, *(c.kind for c in classes))
     return [(kinds[k], a, b) for a, k, b in sorted(found)]

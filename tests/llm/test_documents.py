@@ -233,3 +233,20 @@ def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
     for (s, offset, length), (t, following, _) in itertools.pairwise(places):
         assert following == (offset + length if s == t else 0)
     assert places[0][1] == 0 and all(offset + length <= 2048 for _, offset, length in places)
+
+
+def test_surviving_rows_keep_their_own_values(spark):
+    schema = "doc_id long, text string, kept string, keep_id string, group_size string, text_sha256 string, id int, `a.b` int"
+    docs = spark.createDataFrame([(i, "same", "k", "i", "g", "s", i, i) for i in range(3)], schema)
+    assert [tuple(r) for r in drop_duplicates_by_content(docs).collect()] == [(0, "same", "k", "i", "g", "s", 0, 0)]
+
+
+def test_links_stay_readable_and_long_key_lists_are_scanned():
+    # Made-up links and keys.
+    for text in ("see //example.com/articles/2024/05/12/some-long-title-about-rivers-and-stones", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"):
+        assert find_secrets(text) == []
+    rng = random.Random(4)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(20_000)]
+    found = find_secrets("\n".join(keys))
+    assert [(a, b) for kind, a, b in found if kind == "hex"] == [(41 * i, 41 * i + 40) for i in range(20_000)]
+    assert len(found) == 20_000
