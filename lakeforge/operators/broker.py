@@ -83,7 +83,8 @@ def is_json_object(value: Column | str = "value") -> Column:
 
     The JSON functions stop reading after the first object, so the text is
     also read as a list's only element and as an object's only member: text
-    or brackets after the object break one of the two.
+    or brackets after the object break one of the two. They also take single
+    quotes for double ones; only texts that hold any are read strictly.
     """
     c = F.col(value) if isinstance(value, str) else value
     strict = F.from_json(c, "_text string, _corrupt string", {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"})
@@ -91,7 +92,7 @@ def is_json_object(value: Column | str = "value") -> Column:
         F.json_object_keys(c).isNotNull()
         & (F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
         & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), c, F.lit("}")))) == 1)
-        & strict["_corrupt"].isNull()
+        & F.when(c.contains("'"), strict["_corrupt"].isNull()).otherwise(True)
     )
     return F.coalesce(checks, F.lit(False))
 
