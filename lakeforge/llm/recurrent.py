@@ -56,25 +56,37 @@ class GatedModel:
         self.hidden = len(parameters["states"])
         self.size = parameters["word_b"].shape[1]
 
-    def _step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """New states from the symbols ``x`` before and the old states."""
+    def _step(self, a: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """New states from what the symbols before bring in and the old states; also the gates, the candidates and their share of the old states."""
         n = self.hidden
-        a = self.p["inputs"][x] + self.p["gates"]
         b = h @ self.p["states"]
-        gates = 1 / (1 + np.exp(-(a[:, : 2 * n] + b[:, : 2 * n])))
-        z, r = gates[:, :n], gates[:, n:]
-        c = np.tanh(a[:, 2 * n :] + r * b[:, 2 * n :])
-        return c + z * (h - c), (x, h, z, r, c, b[:, 2 * n :])
+        gates = a[:, : 2 * n] + b[:, : 2 * n]
+        np.negative(gates, out=gates)
+        np.exp(gates, out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
+        inner = b[:, 2 * n :]
+        c = gates[:, n:] * inner
+        c += a[:, 2 * n :]
+        np.tanh(c, out=c)
+        new = h - c
+        new *= gates[:, :n]
+        new += c
+        return new, gates, c, inner
 
     @staticmethod
     def _softmax(logits: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log chance of the right column of each row, and all chances."""
-        logits -= logits.max(axis=1, keepdims=True)
-        found = logits[np.arange(len(right)), right]
-        chances = np.exp(logits, out=logits)
-        total = chances.sum(axis=1)
+        logits -= logits.max()
+        chances = np.exp(logits)
+        total = chances @ np.ones(chances.shape[1], np.float32)
+        if total.min() < 1e-30:  # a row far below the largest value needs one of its own
+            logits -= logits.max(axis=1, keepdims=True)
+            chances = np.exp(logits)
+            total = chances.sum(axis=1)
+        found = logits[np.arange(len(right)), right] - np.log(total)
         chances /= total[:, None]
-        return found - np.log(total), chances
+        return found, chances
 
     def _outputs(self, h: np.ndarray, y: np.ndarray, rate: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Log chances of the symbols ``y`` after the states ``h``; with a ``rate``, learns them and gives what flows back to ``h``."""
@@ -108,10 +120,11 @@ class GatedModel:
         squares[at] += gradient * gradient
         self.p[name][at] -= rate * gradient / np.sqrt(squares[at])
 
-    def log_chances(self, symbols: np.ndarray, lengths: np.ndarray, window: int = 64) -> np.ndarray:
+    def log_chances(self, symbols: np.ndarray, lengths: np.ndarray, together: int = 32_768) -> np.ndarray:
         """Natural log chance of every symbol of the texts that ``symbols`` holds one after the other.
 
-        Texts run in lockstep, longest first, each from its first symbol to its end.
+        Texts run in lockstep, longest first, each from its first symbol to its
+        end. About ``together`` chances are worked out at a time.
         """
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
@@ -119,16 +132,18 @@ class GatedModel:
         active = len(lengths) - np.searchsorted(lengths[::-1], np.arange(steps), side="right")
         result = np.empty(len(symbols))
         h, before = np.zeros((len(lengths), self.hidden), np.float32), np.full(len(lengths), CLOSE)
-        for low in range(0, steps, window):
-            states, places = [], []
-            for t in range(low, min(low + window, steps)):
-                n = active[t]
-                h, _ = self._step(before[:n], h[:n])
-                states.append(h)
-                places.append(starts[:n] + t)
-                before = symbols[places[-1]]
-            places = np.concatenate(places)
-            result[places] = self._outputs(np.concatenate(states), symbols[places])[0]
+        states, places, held = [], [], 0
+        for t in range(steps):
+            n = active[t]
+            h = self._step(self.p["inputs"][before[:n]] + self.p["gates"], h[:n])[0]
+            states.append(h)
+            places.append(starts[:n] + t)
+            before = symbols[places[-1]]
+            held += n
+            if held >= together or t == steps - 1:
+                at = np.concatenate(places)
+                result[at] = self._outputs(np.concatenate(states), symbols[at])[0]
+                states, places, held = [], [], 0
         return result
 
     def train(self, symbols: np.ndarray, streams: int = 384, window: int = 24, rate: float = 0.05) -> None:
@@ -140,29 +155,36 @@ class GatedModel:
         h = np.zeros((streams, self.hidden), np.float32)
         n = self.hidden
         for low in range(0, steps, window):
-            tape, states = [], []
-            for x in before[low : low + window]:
-                h, kept = self._step(x, h * (x != CLOSE)[:, None])
+            read, go_on = before[low : low + window], (before[low : low + window] != CLOSE)[:, :, None].astype(np.float32)
+            brought = self.p["inputs"][read] + self.p["gates"]
+            old, states = np.empty((2, len(read), streams, n), np.float32)
+            tape = []
+            for t in range(len(read)):
+                np.multiply(h, go_on[t], out=old[t])
+                h, *kept = self._step(brought[t], old[t])
+                states[t] = h
                 tape.append(kept)
-                states.append(h)
-            _, back = self._outputs(np.concatenate(states), padded[low : low + window].ravel(), rate)
-            back = back.reshape(len(tape), streams, n)
-            carried, flows = np.zeros((streams, n), np.float32), []
-            inner_states = np.zeros((n, 3 * n), np.float32)
-            for (x, old, z, r, c, s), flow in zip(reversed(tape), back[::-1], strict=True):
-                d = flow + carried
+            _, back = self._outputs(states.reshape(-1, n), padded[low : low + window].ravel(), rate)
+            back = back.reshape(states.shape)
+            carried = np.zeros((streams, n), np.float32)
+            # What flows back to the symbols' part of a step, and to the old states' part of it.
+            outer, inner = np.empty((2, len(read), streams, 3 * n), np.float32)
+            for t in range(len(read) - 1, -1, -1):
+                gates, c, own = tape[t]
+                z, r = gates[:, :n], gates[:, n:]
+                d = back[t] + carried
                 dc = d * (1 - z) * (1 - c * c)
-                gates = np.hstack([d * (old - c) * z * (1 - z), dc * s * r * (1 - r), dc])
-                inner = np.hstack([gates[:, : 2 * n], dc * r])
-                inner_states += old.T @ inner
-                carried = (d * z + inner @ self.p["states"].T) * (x != CLOSE)[:, None]
-                flows.append(gates)
-            share = np.float32(1 / (len(tape) * streams))
-            flows = np.concatenate(flows[::-1]) * share
-            self._learn("states", ..., inner_states * share, rate)
+                outer[t, :, :n] = d * (old[t] - c) * z * (1 - z)
+                outer[t, :, n : 2 * n] = dc * own * r * (1 - r)
+                outer[t, :, 2 * n :] = dc
+                inner[t, :, : 2 * n] = outer[t, :, : 2 * n]
+                np.multiply(dc, r, out=inner[t, :, 2 * n :])
+                carried = (d * z + inner[t] @ self.p["states"].T) * go_on[t]
+            share = np.float32(1 / read.size)
+            flows = outer.reshape(-1, 3 * n) * share
+            self._learn("states", ..., old.reshape(-1, n).T @ inner.reshape(-1, 3 * n) * share, rate)
             self._learn("gates", ..., flows.sum(axis=0), rate)
             # Only the rows of symbols that occur change, so a step's cost doesn't grow with their number.
-            read = before[low : low + window].ravel()
-            by_symbol = np.argsort(read, kind="stable")
-            rows, first = np.unique(read[by_symbol], return_index=True)
+            by_symbol = np.argsort(read, axis=None, kind="stable")
+            rows, first = np.unique(read.ravel()[by_symbol], return_index=True)
             self._learn("inputs", rows, np.add.reduceat(flows[by_symbol], first), rate)
