@@ -66,3 +66,40 @@ def sessionize(
     return numbered.groupBy("_u", "_sid").agg(
         F.min("_t").alias("session_start"), F.max("_t").alias("session_end"), F.sum("_w").alias("hits")
     ).select(F.col("_u").alias(user_col), "session_start", "session_end", "hits")
+
+
+def session_steps(events: DataFrame, user_col: str, time_col: str, page_col: str, gap_seconds: int, bucket: str = "hour") -> DataFrame:
+    """Every step of every session as ``(from_page, to_page)``; null stands before its first and after its last page.
+
+    A user's events are ordered by time, then page. Steps inside a slice of
+    time come from that slice alone; the steps between slices need only each
+    slice's first and last event.
+    """
+    at = F.col(time_col).cast("timestamp")
+    rows = events.select(
+        F.col(user_col).alias("_u"),
+        F.date_trunc(bucket, at).alias("_b"),
+        F.struct(F.unix_seconds(at).alias("s"), F.col(page_col).alias("page")).alias("_e"),
+    )
+
+    def step(start, end):
+        return F.struct(start.alias("from_page"), end.alias("to_page"))
+
+    def between(before, after):
+        """One step within a session, or the end of one session and the start of the next."""
+        same = after["s"] - before["s"] <= gap_seconds
+        nowhere = F.lit(None).cast("string")
+        return F.when(same, F.array(step(before["page"], after["page"]))).otherwise(
+            F.array(step(before["page"], nowhere), step(nowhere, after["page"]))
+        )
+
+    before = F.lag("_e").over(Window.partitionBy("_u", "_b").orderBy("_e"))
+    inside = rows.withColumn("_before", before).where(F.col("_before").isNotNull()).select(between(F.col("_before"), F.col("_e")).alias("_steps"))
+    by_user = Window.partitionBy("_u").orderBy("_b")
+    slices = rows.groupBy("_u", "_b").agg(F.min("_e").alias("_first"), F.max("_e").alias("_last"))
+    edges = slices.select("_first", "_last", F.lag("_last").over(by_user).alias("_before"), F.lead("_b").over(by_user).isNull().alias("_ends"))
+    nowhere = F.lit(None).cast("string")
+    entered = F.when(F.col("_before").isNull(), F.array(step(nowhere, F.col("_first.page")))).otherwise(between(F.col("_before"), F.col("_first")))
+    left = F.when(F.col("_ends"), F.array(step(F.col("_last.page"), nowhere))).otherwise(F.array())
+    outside = edges.select(F.concat(entered, left).alias("_steps"))
+    return inside.unionByName(outside).select(F.inline("_steps"))

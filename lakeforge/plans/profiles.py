@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.strings import mask_leading
+from lakeforge.operators.anonymity import published_groups
 from lakeforge.operators.broker import PROFILE_ATTRIBUTES, PROFILE_COLUMNS, decode_profiles, profile_attributes
 from lakeforge.operators.enrich import index_documents, join_visits, mask_documents, number_visits
 from lakeforge.operators.graph import connected_components
@@ -105,6 +106,21 @@ def profile_attribute_store(spark: SparkSession, root: str) -> DataFrame:
     return profile_attributes(read_table(spark, root, "broker_records"))
 
 
+def anonymous_profiles(spark: SparkSession, root: str, at_least: int = 5) -> DataFrame:
+    """Where profiled people live and their age in decades, in groups of at least ``at_least`` people.
+
+    A person counts once, as first seen. People in smaller groups are counted
+    without their city, then without their state, then without their age.
+    """
+    seen = _decoded(spark, root).where(F.col("uuid").isNotNull())
+    first = F.min(F.struct("ts", "partition", "offset", "elem", "country", "state", "uscity", "age")).alias("f")
+    people = seen.groupBy("uuid").agg(first).select(
+        "f.country", "f.state", F.upper("f.uscity").alias("uscity"), (F.col("f.age") - F.pmod("f.age", F.lit(10))).cast("bigint").alias("age_from")
+    )
+    passes = [["country", "state", "uscity", "age_from"], ["country", "state", "age_from"], ["country", "age_from"], ["country"]]
+    return published_groups(people, passes, at_least)
+
+
 # Reference SQL for DuckDB over the same tables.
 
 def _json_int(path: str, doc: str = "j") -> str:
@@ -147,6 +163,20 @@ SELECT uuid, username, cell, email, ts AS first_ts, sightings FROM (
   FROM ({_DECODED_WITH_TS_SQL}) WHERE uuid IS NOT NULL) WHERE rn = 1
 """
 
+ANONYMOUS_PROFILES_SQL = f"""
+WITH u AS (SELECT country, state, upper(uscity) AS uscity, CAST(floor(age / 10) * 10 AS BIGINT) AS age_from FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY ts, "partition", "offset", elem) AS rn
+  FROM ({_DECODED_WITH_TS_SQL}) WHERE uuid IS NOT NULL) WHERE rn = 1),
+a AS (SELECT *, count(*) OVER (PARTITION BY country, state, uscity, age_from) AS n FROM u),
+b AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY country, state, age_from) AS n FROM a WHERE n < 5),
+c AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY country, age_from) AS n FROM b WHERE n < 5),
+d AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY country) AS n FROM c WHERE n < 5)
+SELECT DISTINCT 1 AS level, country, state, uscity, age_from, n AS people FROM a WHERE n >= 5
+UNION ALL SELECT DISTINCT 2, country, state, NULL, age_from, n FROM b WHERE n >= 5
+UNION ALL SELECT DISTINCT 3, country, NULL, NULL, age_from, n FROM c WHERE n >= 5
+UNION ALL SELECT DISTINCT 4, country, NULL, NULL, NULL, n FROM d WHERE n >= 5
+"""
+
 MASKED_PROFILES_SQL = f"""
 SELECT "partition", "offset", elem, username,
        CASE WHEN cell IS NOT NULL THEN repeat('*', least(length(cell), 4)) || substr(cell, 5) END AS cell,
