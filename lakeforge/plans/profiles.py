@@ -151,7 +151,7 @@ SELECT "partition", "offset", CAST(elem AS INTEGER) AS elem, page,
 FROM e
 """
 
-_DECODED_WITH_TS_SQL = PROFILE_DECODE_SQL.replace(
+DECODED_WITH_TS_SQL = PROFILE_DECODE_SQL.replace(
     'SELECT "partition", "offset", CAST(elem AS INTEGER) AS elem, page,',
     'SELECT "partition", "offset", ts, CAST(elem AS INTEGER) AS elem, page,',
 )
@@ -160,13 +160,13 @@ UNIQUE_PROFILES_SQL = f"""
 SELECT uuid, username, cell, email, ts AS first_ts, sightings FROM (
   SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY ts, "partition", "offset", elem) AS rn,
          count(*) OVER (PARTITION BY uuid) AS sightings
-  FROM ({_DECODED_WITH_TS_SQL}) WHERE uuid IS NOT NULL) WHERE rn = 1
+  FROM ({DECODED_WITH_TS_SQL}) WHERE uuid IS NOT NULL) WHERE rn = 1
 """
 
 ANONYMOUS_PROFILES_SQL = f"""
 WITH u AS (SELECT country, state, upper(uscity) AS uscity, CAST(floor(age / 10) * 10 AS BIGINT) AS age_from FROM (
   SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY ts, "partition", "offset", elem) AS rn
-  FROM ({_DECODED_WITH_TS_SQL}) WHERE uuid IS NOT NULL) WHERE rn = 1),
+  FROM ({DECODED_WITH_TS_SQL}) WHERE uuid IS NOT NULL) WHERE rn = 1),
 a AS (SELECT *, count(*) OVER (PARTITION BY country, state, uscity, age_from) AS n FROM u),
 b AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY country, state, age_from) AS n FROM a WHERE n < 5),
 c AS (SELECT * EXCLUDE n, count(*) OVER (PARTITION BY country, age_from) AS n FROM b WHERE n < 5),
