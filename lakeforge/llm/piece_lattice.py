@@ -5,41 +5,54 @@ positions keeps the best score and the last piece of the best path to each,
 so the cost grows with the text's length even where it has no blanks. A
 character without a piece of its own becomes its UTF-8 bytes. The path of the
 highest summed score is taken, as unigram models define it.
+
+Texts are cut into words, and words turned into pieces, many at a time in
+their bytes; a lattice is only walked for words that a task hasn't met yet.
 """
 
 from __future__ import annotations
 
+import math
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import slices
+from lakeforge.llm.words import text_frames, word_hashes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-SPACE = "▁"
-#: Text in units that no piece crosses: blanks and the characters up to the next blank.
-UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+$")
-#: Words whose pieces a task remembers, and the longest of them.
-REMEMBERED, LONGEST_REMEMBERED = 200_000, 64
+#: How model files write a blank.
+MARK = "▁"
+BLANK = ord(" ")
+#: Words whose pieces a task remembers, and the most bytes of one.
+REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
+#: Pieces decoded at a time (one longer text is decoded alone).
+DECODED = 1 << 20
 
 
 def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame:
-    """Pieces of a SentencePiece model: id, piece, score and ``byte`` (two hexadecimal digits, or null)."""
+    """Pieces of a SentencePiece model: id, piece (the text it stands for), score and ``byte`` (two hexadecimal digits, or null).
+
+    Scores are log probabilities. A merge model holds the negative rank of
+    each piece instead; as words do by Zipf's law, a piece is then taken to
+    occur about as often as one divided by its rank.
+    """
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     rows = [
-        (i, model.id_to_piece(i), float(model.get_score(i)), model.id_to_piece(i)[3:5] if model.is_byte(i) else None)
+        (i, model.id_to_piece(i).replace(MARK, " "), float(model.get_score(i)), model.id_to_piece(i)[3:5] if model.is_byte(i) else None)
         for i in range(model.get_piece_size())
         if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
     ]
+    if all(score == int(score) for _, _, score, _ in rows):
+        rows = [(i, piece, -3.0 - math.log(11.0 - score), byte) for i, piece, score, byte in rows]
     return spark.createDataFrame(rows, "id int, piece string, score double, byte string")
 
 
@@ -55,7 +68,7 @@ class Encoder:
         # Beginnings of pieces lead on to longer ones, but are no edges themselves.
         beginnings = {p[:n]: self.unknown if n == 1 else float("-inf") for p in scores for n in range(1, len(p))}
         self.scores = beginnings | scores
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[int, list[int]] = {}
 
     def best_path(self, word: str) -> list[int]:
         """The pieces of the highest summed score; of equal paths the one whose last pieces are shorter."""
@@ -82,19 +95,40 @@ class Encoder:
         path.reverse()
         return path
 
-    def encode(self, marked: str) -> np.ndarray:
-        """The pieces of a text whose blanks are marks."""
-        parts = []
-        for word in UNITS.findall(marked):
-            path = self.known.get(word)
-            if path is None:
-                path = self.best_path(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[word] = path
-            parts.append(path)
-        return np.fromiter(chain.from_iterable(parts), np.int32)
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of the texts between neighbouring ``bounds`` of UTF-8 ``data``, and where each text's pieces begin.
+
+        No piece crosses from a word to the blanks after it.
+        """
+        filled = data != BLANK
+        cut = np.zeros(len(data) + 1, dtype=bool)
+        cut[1:-1] = filled[:-1] & ~filled[1:]
+        cut[bounds] = True
+        at = np.flatnonzero(cut)
+        start, end = at[:-1], at[1:]
+        # No byte of UTF-8 is 255, so none becomes 0 here, which the hashes couldn't tell from nothing.
+        hashes, first, word = np.unique(word_hashes(data + np.uint8(1), start, end), return_index=True, return_inverse=True)
+        paths = [self._path(h, data[a:b]) for h, a, b in zip(hashes.tolist(), start[first].tolist(), end[first].tolist())]
+        sizes = np.fromiter(map(len, paths), np.int64, len(paths))
+        flat = np.fromiter(chain.from_iterable(paths), np.int32, int(sizes.sum()))
+        begins = np.r_[0, np.cumsum(sizes[word])]
+        return stretches(flat, (np.cumsum(sizes) - sizes)[word], sizes[word]), begins[np.searchsorted(at, bounds)]
+
+    def _path(self, key: int, word: np.ndarray) -> list[int]:
+        path = self.known.get(key)
+        if path is None:
+            path = self.best_path(word.tobytes().decode())
+            if len(word) <= LONGEST_REMEMBERED:
+                if len(self.known) >= REMEMBERED:
+                    self.known.clear()
+                self.known[key] = path
+        return path
+
+
+def stretches(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with the given starts and sizes, one after the other."""
+    shift = start - (np.cumsum(size) - size)
+    return values[np.repeat(shift, size) + np.arange(int(size.sum()))]
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -111,34 +145,51 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
 def encode_documents(docs: DataFrame, pieces: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Per document: ``id_col`` and ``ids``, the pieces of its whole text in order.
 
-    A blank is put before the text and every blank becomes a piece's mark, so
-    ``decode_documents`` gives back exactly the text. Null and empty texts have
-    no pieces. Repeated rows and null identifiers are encoded like any other;
-    an empty table gives an empty result. No row leaves its partition.
+    A blank is put before the text, so that its first word has the pieces that
+    it has elsewhere; ``decode_documents`` gives back exactly the text. Null
+    and empty texts have no pieces. Repeated rows and null identifiers are
+    encoded like any other; an empty table gives an empty result. No row
+    leaves its partition.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(pieces))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in slices(batches):
-            yield pd.DataFrame({id_col: batch["id"], "ids": [shared.value.encode(SPACE + t.replace(" ", SPACE) if t else "") for t in batch["t"]]})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, bounds in text_frames(batch.column("t")):
+                ids, begins = shared.value.encode(data, bounds)
+                lists = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([batch.column("id")[low:high], lists], [id_col, "ids"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"))
-    return rows.mapInPandas(encode, f"`{id_col}` {dict(rows.dtypes)['id']}, ids array<int>")
+    text = F.when(F.col(text_col) != "", F.concat(F.lit(" "), F.col(text_col))).otherwise("")
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("t"))
+    return rows.mapInArrow(encode, f"`{id_col}` {dict(rows.dtypes)['id']}, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, pieces: DataFrame, out_col: str = "text") -> DataFrame:
     """``encoded`` with ``out_col``: the text that the pieces in ``ids`` spell; without pieces the empty text.
 
-    A column already named ``out_col`` is replaced. No row leaves its partition.
+    Bytes that are no valid UTF-8 become U+FFFD. A column already named
+    ``out_col`` is replaced. No row leaves its partition.
     """
     spelled = {r.id: bytes.fromhex(r.byte) if r.byte else r.piece.encode() for r in pieces.collect()}
-    shared = encoded.sparkSession.sparkContext.broadcast(spelled)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        spelling = shared.value.__getitem__
-        for batch in batches:
-            texts = [b"".join(map(spelling, ids.tolist())) if ids is not None else b"" for ids in batch]
-            yield pd.Series([t.decode("utf-8", "replace")[1:].replace(SPACE, " ") for t in texts], dtype=object)
-
-    return encoded.withColumn(out_col, decode("ids"))
+    parts = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+    shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts])))
+
+    @F.arrow_udf("binary")
+    def decode(lists: pa.Array) -> pa.Array:
+        letters, size = shared.value
+        start = np.cumsum(size) - size
+        bounds = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        texts, low = [], 0
+        while low < len(lists):
+            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + DECODED, "right")) - 1)
+            some = ids[bounds[low] : bounds[high]]
+            data = stretches(letters, start[some], size[some]).tobytes()
+            ends = np.r_[0, np.cumsum(size[some])][bounds[low : high + 1] - bounds[low]].tolist()
+            # Without the blank put before the text.
+            texts += [data[a + 1 : b] for a, b in zip(ends, ends[1:])]
+            low = high
+        return pa.array(texts, pa.binary())
+
+    return encoded.withColumn(out_col, F.make_valid_utf8(decode("ids").cast("string")))

@@ -1,10 +1,13 @@
 import hashlib
 import os
 
-from lakeforge.llm.piece_lattice import SPACE, decode_documents, encode_documents, encode_words, piece_table
+from sentencepiece import SentencePieceProcessor
+
+from compare import data_dir
+from lakeforge.llm.piece_lattice import DEFAULT_MODEL, decode_documents, encode_documents, encode_words, piece_table
 from lakeforge.llm.queries import encoded_documents
 
-TEXTS = {1: "The cat sat.  Twice ", 2: "", 3: None, 4: " \n\tÜber ß 漢字 \U0001f600!", 5: "a" * 300, 6: "The cat sat.  Twice ", 7: "   "}
+TEXTS = {1: "The cat sat.  Twice ", 2: "", 3: None, 4: " \n\tÜber ß 漢字 \U0001f600!", 5: "a" * 300, 6: "The cat sat.  Twice ", 7: "   ", 8: "▁a \0b\0 ▁"}
 
 
 def best_path(word, scores, unknown):
@@ -37,13 +40,21 @@ def test_paths_have_the_highest_score(spark):
     pieces = piece_table(spark)
     scores = {r.piece: r.score for r in pieces.collect() if r.byte is None}
     by_id = {r.id: r.score for r in pieces.collect()}
-    words = [SPACE + w for w in ("unbelievable", "internationalisation", "xqzj", "the", "Donaudampfschiff")]
+    words = [" " + w for w in ("unbelievable", "internationalisation", "xqzj", "the", "Donaudampfschiff")]
     found = encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces).collect()
     assert len(found) == len(words)
     for row in found:
         assert abs(sum(by_id[i] for i in row.ids) - best_path(row.word, scores, -1e9)) < 1e-6
 
 
+def test_about_as_many_pieces_as_the_models_own_encoder(spark):
+    documents = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").where("text is not null").select("doc_id", "text")
+    ours = sum(len(r.ids) for r in encode_documents(documents, piece_table(spark)).collect())
+    model = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    own = sum(len(model.encode(r.text)) for r in documents.collect())
+    assert abs(ours - own) <= 0.02 * own
+
+
 def test_a_long_text_without_blanks_is_encoded_in_linear_time(spark):
     text = "漢字かな交じり文abc" * 30_000
     pieces = piece_table(spark)
