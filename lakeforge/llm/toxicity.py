@@ -32,6 +32,8 @@ PATTERNS = (
     r"(.)\1{5,}",
 )
 BEGINNINGS = (4, 5, 6)
+#: Texts of the sample that must hold a cue for its weight to be fitted there.
+ENOUGH_TEXTS = 3
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -98,11 +100,13 @@ def fit_linear(features: np.ndarray, targets: np.ndarray, weight: np.ndarray, pe
     return w
 
 
-def fit_toxicity(found: list[np.ndarray], toxic: np.ndarray, ranked: list[str], share: float, voters: int = 150) -> ToxicityModel:
+def fit_toxicity(found: list[np.ndarray], toxic: np.ndarray, ranked: pd.DataFrame, share: float, voters: int = 150) -> ToxicityModel:
     """Fit on the features ``found`` in each text: numbers of ``ranked`` cues, strongest first, then of patterns.
 
     ``toxic`` holds the texts' 0/1 labels and ``share`` the true share of
-    toxic texts, which the sample may exceed.
+    toxic texts, which the sample may exceed. A cue that the texts hardly hold
+    is weighted by its ``odds`` in all labelled texts, dealt over the forms
+    (the word and its beginnings) in which one word counts.
     """
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel()
@@ -112,32 +116,46 @@ def fit_toxicity(found: list[np.ndarray], toxic: np.ndarray, ranked: list[str],
     votes = np.hstack([x[:, : min(voters, len(ranked))], x[:, len(ranked) :]]).astype(np.float64)
     weight = np.where(toxic > 0, share / toxic.sum(), (1 - share) / (len(toxic) - toxic.sum()))
     w = fit_linear(x, label_posteriors(votes, toxic), weight, penalty=2e-5)
-    return ToxicityModel(float(w[-1]), {c: float(w[i]) for i, c in enumerate(ranked)}, tuple(map(float, w[len(ranked) : -1])))
+    hardly_seen = x[:, : len(ranked)].sum(0) < np.minimum(ranked["texts"], ENOUGH_TEXTS)
+    weights = np.where(hardly_seen, ranked["odds"] / (1 + len(BEGINNINGS)), w[: len(ranked)])
+    return ToxicityModel(float(w[-1]), dict(zip(ranked["cue"], weights.tolist())), tuple(map(float, w[len(ranked) : -1])))
 
 
-def rank_cues(sample: DataFrame, toxic: int, clean: int, limit: int) -> list[str]:
-    """The cues of ``sample`` (columns ``t``, ``y``) that set toxic texts apart, strongest first."""
+def count_cues(labelled: DataFrame, held: int = 500_000) -> DataFrame:
+    """How many toxic and how many clean texts of ``labelled`` (columns ``t``, ``y``) hold each cue.
+
+    A task adds up to about ``held`` cues before it passes their sums on.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        both = (Counter(), Counter())
+
+        def sums() -> pd.DataFrame:
+            found = list(both[0].keys() | both[1].keys())
+            frame = pd.DataFrame({"cue": np.array(found, dtype=object), "toxic": [both[1][c] for c in found], "clean": [both[0][c] for c in found]})
+            both[0].clear()
+            both[1].clear()
+            return frame
+
         for batch in batches:
-            both = (Counter(), Counter())
             for text, label in zip(batch["t"], batch["y"], strict=True):
                 both[label].update(cues(text))
-            for label, often in enumerate(both):
-                yield pd.DataFrame({"cue": list(often), "toxic": [n * label for n in often.values()], "clean": [n * (1 - label) for n in often.values()]})
+                if len(both[0]) + len(both[1]) > held:
+                    yield sums()
+        yield sums()
 
+    sums = labelled.select("t", "y").mapInPandas(count, "cue string, toxic long, clean long")
+    return sums.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def rank_cues(counted: DataFrame, toxic: int, clean: int, limit: int) -> pd.DataFrame:
+    """The cues that set ``toxic`` texts apart from ``clean`` ones, strongest first, with their ``texts`` and logarithmic ``odds``."""
     a, b = F.col("toxic") / toxic, F.col("clean") / clean
     strength = (a - b) / F.sqrt(a * (1 - a) / toxic + b * (1 - b) / clean + (toxic + clean) ** -1.5)
-    return [
-        r.cue
-        for r in sample.mapInPandas(count, "cue string, toxic long, clean long")
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(2, 0.002 * toxic))
-        .orderBy(strength.desc(), "cue")
-        .limit(limit)
-        .collect()
-    ]
+    enough = F.col("toxic") >= max(2, min(6, 0.002 * toxic))
+    odds = F.log((F.col("toxic") + 0.5) / toxic) - F.log((F.col("clean") + 0.5) / clean)
+    top = counted.where(enough).orderBy(strength.desc(), "cue").limit(limit)
+    return top.select("cue", (F.col("toxic") + F.col("clean")).alias("texts"), odds.alias("odds")).toPandas()
 
 
 def learn_toxicity(
@@ -149,7 +167,10 @@ def learn_toxicity(
     id_col: str = "doc_id",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Fit a model on at most ``sample_rows`` labelled documents, half of them toxic where there are enough.
+    """Learn the lexicon from all labelled documents, and fit the voters' and cues' weights on a sample of them.
+
+    The sample has at most ``sample_rows`` documents, half of them toxic where
+    there are enough.
 
     ``labels`` holds the identifiers and 0/1 labels to learn from; null labels
     are left out, and an identifier with both labels counts as toxic. Without
@@ -159,22 +180,22 @@ def learn_toxicity(
     counts = {r.y: r["count"] for r in given.groupBy("y").count().collect()}
     chosen = [given.where(F.col("y") == y).orderBy(F.xxhash64(id_col), id_col).limit(sample_rows // 2) for y in (0, 1)]
     picked = chosen[0].union(chosen[1]).select(F.col(id_col).alias("picked"), "y")
+    texts_by_id = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"))
     sample = shared_table(
-        docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("t"))
-        .join(F.broadcast(picked), F.col("id") == F.col("picked"))
+        texts_by_id.join(F.broadcast(picked), F.col("id") == F.col("picked"))
         .select("t", "y")
         .orderBy(F.xxhash64("t"), "t")
         .limit(sample_rows)
         .repartition(shuffle_partitions(docs.sparkSession)),
         "labelled-sample",
     )
-    texts = {r.y: r["count"] for r in sample.groupBy("y").count().collect()}
-    if len(texts) < 2:
+    if sample.select("y").distinct().count() < 2:
         return ToxicityModel()
-    ranked = rank_cues(sample, texts[1], texts[0], classifier_cues)
+    # Labels are narrow: Spark sends them to the texts while they are small, and joins by identifier beyond that.
+    ranked = rank_cues(count_cues(texts_by_id.join(given, F.col("id") == F.col(id_col))), counts[1], counts[0], classifier_cues)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        place = {c: i for i, c in enumerate(ranked)}
+        place = {c: i for i, c in enumerate(ranked["cue"])}
         for batch in batches:
             found = [
                 sorted(place[c] for c in cues(t) & place.keys()) + [len(place) + i for i, p in enumerate(PATTERNS) if re.search(p, t)]

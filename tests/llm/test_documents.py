@@ -20,7 +20,7 @@ from lakeforge.llm.packing import pack_documents, plan_packing
 from lakeforge.llm.recurrent import GatedModel, new_parameters
 from lakeforge.llm.secret_scan import dense_windows, find_secrets, mask_secrets, mask_spans, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
-from lakeforge.llm.toxicity import learn_toxicity, score_toxicity
+from lakeforge.llm.toxicity import count_cues, learn_toxicity, score_toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, kept string, shard string"
@@ -157,6 +157,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert score_toxicity(docs, learn_toxicity(docs, labels.where("toxic = 0"))).where("toxicity >= 0.5").count() == 0
 
 
+def test_a_toxic_word_outside_the_fitted_sample_becomes_a_cue(spark):
+    # Invented insults stand for toxic words; the second is too rare for a sample of 20 texts.
+    texts = ["sun moon river" if i % 2 == 0 else "sun moon zwolkar" if i % 50 == 1 else "sun moon grubnik" for i in range(400)]
+    rows = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "t string, y int")
+    found = {r.cue: (r.toxic, r.clean) for r in count_cues(rows, held=5).collect()}
+    assert found["sun"] == (200, 200) and found["grubnik"] == (192, 0) and found["zwol-"] == (8, 0) and found["river"] == (0, 200)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, toxic int")
+    model = learn_toxicity(documents(spark, texts), labels, sample_rows=20)
+    # Eight texts are little evidence, but they count.
+    assert model.score("moon zwolkar") > 5 * model.score("moon") and model.score("moon grubnik") > 0.5
+
+
 def test_likelihood_beats_word_counts_on_held_out_texts(spark):
     rng = random.Random(6)
     texts = [" ".join(f"a{k} b{k}" for k in (rng.randrange(9) for _ in range(20))) for _ in range(300)] + [None, "unseen"]
