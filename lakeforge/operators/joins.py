@@ -66,6 +66,10 @@ def salted_fanout_join(
     keys on the right get a salt from a hash of the row; their rows on the
     left are repeated once per salt.  Each (key, salt) pair then joins in
     its own task, and the result is exactly the plain join.
+
+    The pairs of a right row come out one after the other, so put the wider
+    rows on the right: their repeated values then compress well when written,
+    and only the narrow left rows of a key are held in memory.
     """
     lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("_l"))
     rc = right.groupBy(key).agg(F.count(F.lit(1)).alias("_r"))
@@ -81,4 +85,5 @@ def salted_fanout_join(
     right_salted = right.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0))
     ).drop("_hot")
-    return left_salted.join(right_salted, [key, "_salt"], "inner").drop("_salt")
+    paired = right_salted.join(left_salted, [key, "_salt"], "inner")
+    return paired.select(*left.columns, *[c for c in right.columns if c != key])

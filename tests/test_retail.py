@@ -120,3 +120,18 @@ def test_salted_join_splits_a_hot_key(spark):
     joined = salted_fanout_join(left, right, "k", salt_buckets=5, max_hot_keys=2)
     assert rows_of_spark(joined) == rows_of_spark(left.join(right, "k"))
     assert joined.count() == 30 * 40 + 1
+
+
+def test_fanout_join_puts_the_pairs_of_a_wide_row_together(spark):
+    from lakeforge.operators.joins import salted_fanout_join
+
+    payments = spark.range(20).select(F.lit(1).alias("k"), F.col("id").alias("payment"))
+    lines = spark.range(30).select(F.lit(1).alias("k"), F.col("id").alias("line"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = [row.line for row in salted_fanout_join(payments, lines, "k").collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(found) == 20 * 30
+    assert sum(a != b for a, b in zip(found, found[1:])) == 29
