@@ -159,10 +159,10 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/{BATCH_PREFIX}{int(batch_id)}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet") -> str:
+def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet", **options: str) -> str:
     """Overwrite the folder of one batch id; a replay replaces its own output."""
     target = batch_path(base, batch_id)
-    df.write.mode("overwrite").format(fmt).save(target)
+    df.write.mode("overwrite").format(fmt).options(**options).save(target)
     return target
 
 
@@ -182,8 +182,8 @@ class SearchIndex:
     """A search index target.
 
     With ``nodes`` set, documents go to the search cluster through its Spark
-    connector.  Without it they are written as JSON documents, one folder per
-    batch, which a bulk loader can ship and ``read_documents`` can query.
+    connector.  Without it they are written as JSON documents in gzip files, one
+    folder per batch, which a bulk loader can ship and ``read_documents`` can query.
     """
 
     index: str
@@ -217,7 +217,7 @@ class SearchIndex:
             return
         if not self.path:
             raise ValueError("a search index needs either nodes or a local path")
-        write_batch(docs, f"{self.path.rstrip('/')}/{self.index}", batch_id, fmt="json")
+        write_batch(docs, f"{self.path.rstrip('/')}/{self.index}", batch_id, fmt="json", compression="gzip")
 
     def read_documents(self, spark: SparkSession, schema=None) -> DataFrame:
         """Documents the offline index holds.

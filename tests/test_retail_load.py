@@ -85,3 +85,13 @@ def test_rows_are_counted_while_written(spark, scratch):
     rows, count = count_written(spark.range(7).repartition(3))
     rows.write.parquet(f"{scratch}/seven")
     assert count() == 7
+
+
+def test_documents_of_an_offline_index_are_compressed(spark, scratch):
+    # Invented documents that differ in their number only.
+    docs = spark.range(5000, numPartitions=1).select("id", F.repeat(F.lit("same words "), 10).alias("text"))
+    index = SearchIndex("docs", path=scratch)
+    index.write(docs)
+    folder = f"{scratch}/docs/batch_id=0"
+    assert sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder)) < 5000 * 110 / 5
+    assert rows_of_spark(index.read_documents(spark)) == rows_of_spark(docs)
