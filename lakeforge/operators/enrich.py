@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.strings import coordinates, full_date, key_prefix, mask_leading, strip_phone, visit_id
@@ -44,10 +44,12 @@ def join_visits(
     weblog: DataFrame,
     status: DataFrame,
     carry: Sequence[str] = (),
+    gather: bool = False,
 ) -> DataFrame:
     """Profiles with their country, web visits and visit status, not yet numbered.
 
-    Columns named in ``carry`` are kept as well.
+    Columns named in ``carry`` are kept as well. With ``gather``, rows that are
+    equal in them meet in one task, before derived columns are added.
 
     * country: ``upper(uscity) = upper(city)``; its country becomes ``countrycd``;
     * weblog: the visitor name equals the first five characters of the cell
@@ -73,6 +75,8 @@ def join_visits(
         .join(w, "_visit_key", "left")
     )
     joined = joined.join(s, status_code(joined["statuscd"]) == s["cd"], "left")
+    if gather:
+        joined = joined.repartition(*carry)
     return joined.select(
         *carry,
         visit_id("username", "day", "month", "yr", "hr", "mt", "sec").alias("custid"),
@@ -112,6 +116,17 @@ def number_visits(joined: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return numbered.select(*within, *ENRICHED_COLUMNS)
 
 
+def number_gathered_visits(joined: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The rows of ``number_visits`` for an input gathered by ``within``, read once and not shuffled again.
+
+    All visits of a username within one value of ``within`` are sorted in one
+    task, so use it for small groups such as the batches of a stream.
+    """
+    order = [f"_o_{c}" for c in VISIT_ORDER] + [c for c in ENRICHED_COLUMNS if c != "version"]
+    visits = Window.partitionBy(*within, "username").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    return joined.withColumn("version", F.row_number().over(visits)).select(*within, *ENRICHED_COLUMNS)
+
+
 def index_documents(enriched: DataFrame) -> DataFrame:
     """One document per id (``custid``, else ``username``): the highest version wins.
 

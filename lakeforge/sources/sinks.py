@@ -166,9 +166,12 @@ def write_batch(df: DataFrame, base: str, batch_id: int, fmt: str = "parquet", *
     return target
 
 
-def write_partitions(df: DataFrame, base: str, column: str) -> None:
-    """Replace the folders of the values that ``column`` takes in ``df``; other folders under ``base`` stay."""
-    rows = df.repartition(column)
+def write_partitions(df: DataFrame, base: str, column: str, gathered: bool = False) -> None:
+    """Replace the folders of the values that ``column`` takes in ``df``; other folders under ``base`` stay.
+
+    ``gathered`` tells that rows with equal values are in one task already.
+    """
+    rows = df if gathered else df.repartition(column)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(base)
 
 

@@ -9,13 +9,12 @@ where visits are numbered.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeforge.operators.broker import PROFILE_TOPIC, decode_profiles, quarantine
-from lakeforge.operators.enrich import ENRICHED_COLUMNS, join_visits, number_visits
+from lakeforge.operators.enrich import ENRICHED_COLUMNS, join_visits, number_gathered_visits
 from lakeforge.operators.weblog import parse_weblog
 from lakeforge.session import scratch_path
 from lakeforge.sources.files import path_exists
@@ -35,12 +34,8 @@ def enrich_offset_batches(records: DataFrame, lookups: ProfileLookups, output_pa
     """Enrich whole batches of profile records and replace their folders; undecodable records go to the rejects."""
     write_partitions(quarantine(records, (PROFILE_TOPIC,)).withColumn("batch", offset_batch(size)), rejects_path, "batch")
     profiles = decode_profiles(records).withColumn("batch", offset_batch(size))
-    joined = join_visits(profiles, lookups.country(), parse_weblog(lookups.weblog_lines()), lookups.status(), carry=["batch"])
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitions(number_visits(joined, within=["batch"]), output_path, "batch")
-    finally:
-        joined.unpersist()
+    joined = join_visits(profiles, lookups.country(), parse_weblog(lookups.weblog_lines()), lookups.status(), carry=["batch"], gather=True)
+    write_partitions(number_gathered_visits(joined, ["batch"]), output_path, "batch", gathered=True)
 
 
 def offset_batch_job(

@@ -1,14 +1,17 @@
 """Stream jobs on replayed files: batches, restarts, replays and final results."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
-from lakeforge.operators.broker import BROKER_COLUMNS, BROKER_SCHEMA, is_json_object, text_records
+from lakeforge.operators.broker import BROKER_COLUMNS, BROKER_SCHEMA, decode_profiles, is_json_object, text_records
+from lakeforge.operators.enrich import join_visits, number_gathered_visits, number_visits
 from lakeforge.operators.text import word_count
+from lakeforge.operators.weblog import parse_weblog
 from lakeforge.plans import broker, posts, profiles, weblog
 from lakeforge.sources.sinks import SearchIndex, read_batches, write_batch
 from lakeforge.sources.streams import file_records, line_files
@@ -216,6 +219,29 @@ def test_offset_batches_restart_and_replay(spark, scratch):
     assert rows_of_spark(offset_batches.enrich_profiles_per_batch(spark, root, size)) == first
 
 
+def test_gathered_visits_are_numbered_without_another_shuffle(spark):
+    # Made-up people and visits: ann is sent twice in batch 0 and once in batch 1, bob never visits.
+    people = [(0, "ann", "(123)-456"), (1, "ann", "(123)-456"), (2, "bob", "(999)-999"), (20, "ann", "(123)-456"), (21, None, "(123)-456")]
+    messages = [
+        ("user_profiles", 0, offset, dt.datetime(2026, 6, 1), None, json.dumps({"results": [{"cell": cell, "login": {"username": name}}], "info": {"page": 1}}))
+        for offset, name, cell in people
+    ]
+    lines = [(f"12345,10.0.0.1,{day:02}/Jun/2026:0{hour}:00:00,{day:02},Jun,06,2026,0{hour},00,00,+0200,GET,/p,1,/p/1.html,-,200",) for day in (1, 2) for hour in (5, 3, 3)]
+    profiles_in_batches = decode_profiles(spark.createDataFrame(messages, BROKER_SCHEMA)).withColumn("batch", offset_batches.offset_batch(20))
+    countries = spark.createDataFrame([("Nali", "Vibuland")], "city string, country string")
+    status = spark.createDataFrame([(200, "Success", "OK")], "cd long, category string, desc string")
+    joined = join_visits(profiles_in_batches, countries, parse_weblog(spark.createDataFrame(lines, "value string")), status, carry=["batch"], gather=True)
+    numbered = number_gathered_visits(joined, ["batch"])
+
+    def shuffles(frame):
+        return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles(numbered) == shuffles(joined)
+    assert rows_of_spark(numbered) == rows_of_spark(number_visits(joined, within=["batch"]))
+    last = {(row.batch, row.username): row.last for row in numbered.groupBy("batch", "username").agg(F.max("version").alias("last")).collect()}
+    assert last == {(0, "ann"): 12, (0, "bob"): 1, (1, "ann"): 6, (1, None): 6}
+
+
 def test_windows_close_once_and_later_records_correct_them(spark, scratch):
     # Made-up records: the third batch passes the two days, the fourth holds late ones.
     hours = [[0, 0, 1], [5, 0], [60, 12], [0, 1, 11, 70, 2]]
