@@ -38,11 +38,49 @@ def enrich_profiles(
     return number_visits(join_visits(profiles, country, weblog, status))
 
 
+def order_log(weblog: DataFrame, status: DataFrame) -> DataFrame:
+    """Log rows with their status and their place among the visits of the same name, in the order of ``number_visits``.
+
+    ``_earlier`` visits came before; ``_at_once`` visits have the same time,
+    and this one is number ``_nth`` of them, counted from 0. A log partitioned
+    by ``username`` is not shuffled again.
+    """
+    log = weblog.join(status.select("cd", "category", "desc"), status_code() == F.col("cd"), "left").drop("cd")
+    others = [F.col("ip"), F.col("dt"), full_date("yr", "time1", "day"), *map(F.col, ["verb", "page", "statuscd", "category", "desc"])]
+    name, times = Window.partitionBy("username"), [F.col(c).asc_nulls_first() for c in VISIT_ORDER]
+    by_time = name.orderBy(*times)
+    placed = log.withColumn("_place", F.row_number().over(name.orderBy(*times, *[c.asc_nulls_first() for c in others])))
+    return placed.withColumns({
+        "_earlier": F.rank().over(by_time).cast("long") - 1,
+        "_at_once": F.count(F.lit(1)).over(by_time.rangeBetween(Window.currentRow, Window.currentRow)),
+    }).withColumn("_nth", F.col("_place") - F.col("_earlier") - 1).drop("_place")
+
+
+def _order_messages(profiles: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Profiles with their place among all ``_sent`` of the same username.
+
+    ``_smaller`` ones sort before; ``_equal`` ones are the same in all columns,
+    and this one is number ``_index`` of them, counted from 0. ``_one_key``
+    tells whether all have the same visitor name.
+    """
+    columns = ["page", "cell", "first", "age", "email", coordinates("latitude", "longitude"), "uscity", "country", "state", "countrycd"]
+    order = Window.partitionBy(*within, "username").orderBy(*[(F.col(c) if isinstance(c, str) else c).asc_nulls_first() for c in columns])
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    key = F.struct("_visit_key")
+    return profiles.withColumns({
+        "_sent": F.count(F.lit(1)).over(whole),
+        "_smaller": F.rank().over(order) - 1,
+        "_index": F.row_number().over(order) - F.rank().over(order),
+        "_equal": F.count(F.lit(1)).over(order.rangeBetween(Window.currentRow, Window.currentRow)),
+        "_one_key": F.min(key).over(whole) == F.max(key).over(whole),
+    })
+
+
 def join_visits(
     profiles: DataFrame,
     country: DataFrame,
     weblog: DataFrame,
-    status: DataFrame,
+    status: DataFrame | None,
     carry: Sequence[str] = (),
     gather: bool = False,
 ) -> DataFrame:
@@ -55,7 +93,9 @@ def join_visits(
     * weblog: the visitor name equals the first five characters of the cell
       with '(', ')' and '-' removed.  Only log rows whose name is at most five
       characters long can match, so the rest are dropped before the shuffle;
-    * status: the status text read as an integer equals ``cd``.
+    * status: the status text read as an integer equals ``cd``. Without it,
+      ``weblog`` comes from ``order_log``, and the rows are ready for
+      ``number_ordered_visits``.
     """
     p = profiles.select(
         "page", "cell", "first", "age", "email", "latitude", "longitude", "uscity", "country",
@@ -67,14 +107,24 @@ def join_visits(
     w = weblog.where((F.length("username") <= CUSTOMER_KEY_LENGTH) & ~F.col("username").rlike("[-()]")).select(
         F.col("username").alias("_visit_key"), "ip", "dt", "day", "month", "time1", "yr", "hr",
         "mt", "sec", "verb", F.col("page").alias("weblog_page"), "statuscd",
+        *([] if status is not None else ["category", "desc", "_earlier", "_at_once", "_nth"]),
     )
-    s = status.select("cd", "category", "desc")
-
-    joined = (
-        p.join(c, F.upper(p["uscity"]) == c["_city_key"], "left")
-        .join(w, "_visit_key", "left")
-    )
-    joined = joined.join(s, status_code(joined["statuscd"]) == s["cd"], "left")
+    located = p.join(c, F.upper(p["uscity"]) == c["_city_key"], "left")
+    places = []
+    if status is not None:
+        s = status.select("cd", "category", "desc")
+        joined = located.join(w, "_visit_key", "left")
+        joined = joined.join(s, status_code(joined["statuscd"]) == s["cd"], "left")
+    else:
+        joined = _order_messages(located, carry).join(w, "_visit_key", "left")
+        # Without a visit, a message has one row.
+        earlier, at_once, nth = F.coalesce("_earlier", F.lit(0)), F.coalesce("_at_once", F.lit(1)), F.coalesce("_nth", F.lit(0))
+        version = F.col("_sent") * earlier + F.col("_smaller") * at_once + F.col("_equal") * nth + F.col("_index") + 1
+        places = [
+            "_one_key", version.cast("int").alias("version"),
+            (F.col("_smaller") + F.col("_index") + 1 == F.col("_sent")).alias("_last_message"),
+            (nth + 1 == at_once).alias("_last_visit"),
+        ]
     if gather:
         joined = joined.repartition(*carry)
     return joined.select(
@@ -87,6 +137,7 @@ def join_visits(
         "verb", "weblog_page", "statuscd", "category", "desc",
         F.when(F.col("dt").isNull(), F.lit("new customer")).otherwise(F.lit("existing customer")).alias("custtype"),
         *[F.col(c).alias(f"_o_{c}") for c in VISIT_ORDER],
+        *places,
     )
 
 
@@ -127,6 +178,21 @@ def number_gathered_visits(joined: DataFrame, within: Sequence[str]) -> DataFram
     return joined.withColumn("version", F.row_number().over(visits)).select(*within, *ENRICHED_COLUMNS)
 
 
+def number_ordered_visits(joined: DataFrame) -> DataFrame:
+    """The rows of ``number_visits`` for a join with an ordered log, mostly without sorting or shuffling them.
+
+    Where all messages of a username have the same visitor name, each of them
+    meets the same visits, so a row's number follows from the places of its
+    message and its visit. Other usernames' visits are sorted.
+
+    ``_last_message`` and ``_last_visit`` are both true wherever the row may be
+    the one that ``index_documents`` picks.
+    """
+    last = ["_last_message", "_last_visit"]
+    mixed = number_visits(joined.where(~F.col("_one_key")).drop("version"))
+    return joined.where("_one_key").select(*ENRICHED_COLUMNS, *last).unionByName(mixed.withColumns(dict.fromkeys(last, F.lit(True))))
+
+
 def index_documents(enriched: DataFrame) -> DataFrame:
     """One document per id (``custid``, else ``username``): the highest version wins.
 

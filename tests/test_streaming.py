@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
 from lakeforge.operators.broker import BROKER_COLUMNS, BROKER_SCHEMA, decode_profiles, is_json_object, text_records
-from lakeforge.operators.enrich import join_visits, number_gathered_visits, number_visits
+from lakeforge.operators.enrich import index_documents, join_visits, number_gathered_visits, number_ordered_visits, number_visits, order_log
 from lakeforge.operators.text import word_count
 from lakeforge.operators.weblog import parse_weblog
 from lakeforge.plans import broker, posts, profiles, weblog
@@ -254,3 +254,34 @@ def test_windows_close_once_and_later_records_correct_them(spark, scratch):
     published = sorted((r.batch_id, r.window_start.hour, r.kind, r.records) for r in read_batches(spark, final).collect())
     assert published == [(2, 0, "final", 3), (2, 1, "final", 1), (2, 5, "final", 1), (3, 0, "correction", 1), (3, 1, "correction", 1),
                          (3, 2, "correction", 1), (3, 11, "correction", 1), (3, 12, "final", 1)]
+
+
+def test_visits_are_numbered_by_their_places_without_shuffling_them(spark):
+    # Made-up people: ann is sent three times, twice alike; cem's cell number changes; two have no name, eve no cell number.
+    people = [("ann", "(123)-456", 30), ("ann", "(123)-456", 30), ("ann", "(123)-456", 31), ("bob", "(999)-999", 1),
+              ("cem", "(123)-456", 5), ("cem", "(777)-77", 5), (None, "(123)-456", 6), (None, None, 7), ("eve", None, 8), ("eve", None, 8)]
+    messages = [
+        ("user_profiles", 0, i, dt.datetime(2026, 6, 1), None,
+         json.dumps({"results": [{"cell": cell, "login": {"username": name}, "dob": {"age": age}, "location": {"city": "Nali"}}], "info": {"page": 1}}))
+        for i, (name, cell, age) in enumerate(people)
+    ]
+    # Made-up visits: several within one second, two of them alike, and statuses that are listed twice or not at all.
+    lines = [
+        (f"{name},10.0.0.{ip},{day:02}/Jun/2026:0{hour}:00:00,{day:02},Jun,06,2026,0{hour},00,00,+0200,GET,/p,1,/p/1.html,-,{code}",)
+        for name in ("12345", "77777") for day in (1, 2) for hour in (5, 3) for ip, code in ((2, 200), (1, 404), (1, 404), (3, 999))
+    ]
+    found = decode_profiles(spark.createDataFrame(messages, BROKER_SCHEMA))
+    log = parse_weblog(spark.createDataFrame(lines, "value string"))
+    countries = spark.createDataFrame([("Nali", "Vibuland"), ("nali", "Otherland")], "city string, country string")
+    status = spark.createDataFrame([(200, "Success", "OK"), (404, "Error", "Gone"), (404, "Error", "Absent")], "cd long, category string, desc string")
+    expected = number_visits(join_visits(found, countries, log, status))
+    joined = join_visits(found, countries, order_log(log.repartition(4, "username"), status), None)
+    numbered = number_ordered_visits(joined)
+    assert expected.where("username = 'ann'").count() == 3 * 2 * 4 * 6
+    assert rows_of_spark(numbered.drop("_last_message", "_last_visit")) == rows_of_spark(expected)
+    latest = numbered.where("_last_message and _last_visit")
+    assert latest.where("username = 'ann'").count() == 4
+    assert rows_of_spark(index_documents(latest)) == rows_of_spark(index_documents(expected))
+    # Only usernames with several visitor names have their visits shuffled.
+    plain = joined.where("_one_key")._jdf.queryExecution().optimizedPlan().toString()
+    assert plain.index("Join LeftOuter, (_visit_key") < plain.index("Window")
