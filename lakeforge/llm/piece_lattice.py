@@ -16,6 +16,7 @@ import math
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -63,29 +64,46 @@ class Encoder:
         rows = pieces.collect()
         self.ids = {r.piece: r.id for r in rows if r.byte is None}
         self.first_byte = next(r.id for r in rows if r.byte == "00")
-        scores = {r.piece: r.score for r in rows if r.byte is None}
-        self.unknown = min(scores.values()) - 10.0
-        # Beginnings of pieces lead on to longer ones, but are no edges themselves.
-        beginnings = {p[:n]: self.unknown if n == 1 else float("-inf") for p in scores for n in range(1, len(p))}
-        self.scores = beginnings | scores
+        self.scores = {r.piece: r.score for r in rows if r.byte is None}
+        self.unknown = min(self.scores.values()) - 10.0
         self.known: dict[int, list[int]] = {}
 
+    @cached_property
+    def letters(self) -> dict[str, list]:
+        """Per first character of the pieces: the score of the piece that ends there, and the same for the characters that may follow."""
+        first: dict[str, list] = {}
+        for piece, score in self.scores.items():
+            # Beginnings of pieces lead on to longer ones, but are no edges themselves.
+            nexts = first
+            for letter in piece:
+                step = nexts.setdefault(letter, [self.unknown if nexts is first else float("-inf"), {}])
+                nexts = step[1]
+            if piece:
+                step[0] = score
+        return first
+
     def best_path(self, word: str) -> list[int]:
         """The pieces of the highest summed score; of equal paths the one whose last pieces are shorter."""
-        n, find = len(word), self.scores.get
-        best, sizes = array("d", [float("-inf")]) * (n + 1), array("i", [0]) * (n + 1)
+        n, letters, single = len(word), self.letters, [self.unknown, {}]
+        best, sizes = [float("-inf")] * (n + 1), [0] * (n + 1)
+        if n > LONGEST_REMEMBERED:  # slower, but a quarter of the memory
+            best, sizes = array("d", best), array("i", sizes)
         best[0] = 0.0
         for start in range(n):
-            here = best[start]
-            for end in range(start + 1, n + 1):
-                score = find(word[start:end])
-                if score is None:
-                    if end > start + 1:
-                        break
-                    score = self.unknown
-                if here + score >= best[end]:
-                    best[end] = here + score
-                    sizes[end] = end - start
+            here, end = best[start], start + 1
+            score, nexts = letters.get(word[start], single)
+            score += here
+            if score >= best[end]:
+                best[end], sizes[end] = score, 1
+            while end < n:
+                step = nexts.get(word[end])
+                if step is None:
+                    break
+                score, nexts = step
+                score += here
+                end += 1
+                if score >= best[end]:
+                    best[end], sizes[end] = score, end - start
         path: list[int] = []
         while n:
             piece = word[n - sizes[n] : n]

@@ -4,7 +4,7 @@ import os
 from sentencepiece import SentencePieceProcessor
 
 from compare import data_dir
-from lakeforge.llm.piece_lattice import DEFAULT_MODEL, decode_documents, encode_documents, encode_words, piece_table
+from lakeforge.llm.piece_lattice import DEFAULT_MODEL, Encoder, decode_documents, encode_documents, encode_words, piece_table
 from lakeforge.llm.queries import encoded_documents
 
 TEXTS = {1: "The cat sat.  Twice ", 2: "", 3: None, 4: " \n\tÜber ß 漢字 \U0001f600!", 5: "a" * 300, 6: "The cat sat.  Twice ", 7: "   ", 8: "▁a \0b\0 ▁"}
@@ -64,3 +64,15 @@ def test_a_long_text_without_blanks_is_encoded_in_linear_time(spark):
 
 def test_model_file_comes_from_the_environment():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_a_walk_reads_letters_and_copies_only_the_pieces_it_takes(spark):
+    class Watched(str):
+        copied = 0
+
+        def __getitem__(self, at):
+            Watched.copied += isinstance(at, slice)
+            return str.__getitem__(self, at)
+
+    path = Encoder(piece_table(spark)).best_path(Watched(" internationalisation"))
+    assert Watched.copied == len(path) > 1
