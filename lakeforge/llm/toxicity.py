@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.common import shared_table, shuffle_partitions
@@ -46,6 +46,11 @@ def cues(text: str) -> set[str]:
     return found
 
 
+def distinct_words(text_col: str) -> Column:
+    """Each stretch of a text between white space once: shorter than the text, with the same ``cues``."""
+    return F.array_join(F.array_distinct(F.split(text_col, r"\s+")), " ")
+
+
 @dataclass
 class ToxicityModel:
     """Weights of cues and patterns; without any, every text scores the ``bias``."""
@@ -191,8 +196,9 @@ def learn_toxicity(
     )
     if sample.select("y").distinct().count() < 2:
         return ToxicityModel()
-    # Labels are narrow: Spark sends them to the texts while they are small, and joins by identifier beyond that.
-    ranked = rank_cues(count_cues(texts_by_id.join(given, F.col("id") == F.col(id_col))), counts[1], counts[0], classifier_cues)
+    # Joined by identifier at any size, so that no labels have to fit into one task and what is shuffled grows as the texts do.
+    labelled = texts_by_id.withColumn("t", distinct_words("t")).join(given.hint("merge"), F.col("id") == F.col(id_col))
+    ranked = rank_cues(count_cues(labelled), counts[1], counts[0], classifier_cues)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         place = {c: i for i, c in enumerate(ranked["cue"])}

@@ -20,7 +20,7 @@ from lakeforge.llm.packing import pack_documents, plan_packing
 from lakeforge.llm.recurrent import GatedModel, new_parameters
 from lakeforge.llm.secret_scan import dense_windows, find_secrets, mask_secrets, mask_spans, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
-from lakeforge.llm.toxicity import count_cues, learn_toxicity, score_toxicity
+from lakeforge.llm.toxicity import count_cues, cues, distinct_words, learn_toxicity, score_toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, kept string, shard string"
@@ -157,6 +157,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert score_toxicity(docs, learn_toxicity(docs, labels.where("toxic = 0"))).where("toxicity >= 0.5").count() == 0
 
 
+def test_repeated_words_are_dropped_without_changing_the_cues(spark):
+    # Made-up texts with repeated words, marks and several kinds of white space.
+    texts = ["", "  ", "one one  One, one\tone\r\ntwo-three two-three", "\u039f\u0394\u039f\u03a3 \u03a3 \u0130x\u00a0\u0130x\u2003y", "spam " * 500]
+    found = documents(spark, texts).select("text", distinct_words("text").alias("short")).collect()
+    assert len(found) == len(texts) and all(cues(r.short) == cues(r.text) for r in found)
+    assert {r.text: r.short for r in found}["spam " * 500].strip() == "spam"
+
+
 def test_a_toxic_word_outside_the_fitted_sample_becomes_a_cue(spark):
     # Invented insults stand for toxic words; the second is too rare for a sample of 20 texts.
     texts = ["sun moon river" if i % 2 == 0 else "sun moon zwolkar" if i % 50 == 1 else "sun moon grubnik" for i in range(400)]
