@@ -27,8 +27,11 @@ from lakeforge.operators.ranking import running_sum
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-#: Bytes of text encoded together; a word is looked up once in them.
-FRAME_BYTES = 8 << 20
+#: Bytes of text encoded together; a word is looked up once in them. The arrays made meanwhile are many times as large.
+FRAME_BYTES = 1 << 20
+
+#: New words that the tokenizer gets in one call, as it holds far more than their ids.
+LEARNT_TOGETHER = 8192
 
 
 def _take(counts: np.ndarray, lengths: tuple[int, ...]) -> int:
@@ -111,9 +114,9 @@ class WordEncoder:
 
     For vocabularies that never merge across white space. Words are told apart
     by a 64-bit hash of their bytes. At most about ``remembered`` words are
-    held; then the memory starts afresh. Texts that may hold a special token,
-    or a control character that other software takes for a blank, are encoded
-    whole.
+    held, in arrays ordered by hash; then the memory starts afresh. Texts that
+    may hold a special token, or a control character that other software takes
+    for a blank, are encoded whole.
     """
 
     BLANKS = folding([0x20, *range(0x09, 0x0E)])
@@ -136,12 +139,16 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.flat = np.zeros(0, np.uint32)
+        self.known = np.zeros(0, np.uint64)
+        self.begins = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def _encode(self, words: list[str]) -> tuple[list[int], np.ndarray, np.ndarray]:
+        """The order in which ``words`` were encoded, how many ids each has, and the ids.
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        """Letters-only words go in one call: each ends with its only closing token."""
+        Letters-only words go in one call: each ends with its only closing token.
+        """
         plain = [i for i, w in enumerate(words) if w.isalpha()]
         joined = self.tokenizer.encode_batch_fast([" ".join(words[i] for i in plain)], add_special_tokens=False)[0].ids
         flat = np.array(joined, dtype=np.uint32)
@@ -151,9 +158,28 @@ class WordEncoder:
         taken = set(plain)
         rest = [i for i in range(len(words)) if i not in taken]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)]
-        self.flat = np.concatenate([self.flat, flat, *(np.array(x, dtype=np.uint32) for x in ids)])
-        self.sizes = np.concatenate([self.sizes, np.diff(stops, prepend=0), np.fromiter(map(len, ids), np.int64, len(ids))])
-        self.known.update(zip([hashes[i] for i in [*plain, *rest]], range(len(self.known), len(self.known) + len(words)), strict=True))
+        sizes = np.concatenate([np.diff(stops, prepend=0), np.fromiter(map(len, ids), np.int64, len(ids))])
+        return [*plain, *rest], sizes, np.concatenate([flat, *(np.array(x, dtype=np.uint32) for x in ids)])
+
+    def _learn(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Remember the words at ``start`` to ``end`` of ``data``, none of which is known."""
+        text = data.tobytes()
+        learnt, counts, flat = [], [], [self.flat]
+        for low in range(0, len(hashes), LEARNT_TOGETHER):
+            some = slice(low, low + LEARNT_TOGETHER)
+            words = [text[a:b].decode("utf-8", "replace") for a, b in zip(start[some].tolist(), end[some].tolist(), strict=True)]
+            order, sizes, ids = self._encode(words)
+            learnt.append(hashes[some][order])
+            counts.append(sizes)
+            flat.append(ids)
+        hashes, sizes = np.concatenate(learnt), np.concatenate(counts)
+        begins = len(self.flat) + np.cumsum(sizes) - sizes
+        self.flat = np.concatenate(flat)
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.known, hashes[order])
+        self.known, self.begins, self.sizes = (
+            np.insert(old, at, new[order]) for old, new in ((self.known, hashes), (self.begins, begins), (self.sizes, sizes))
+        )
 
     def _words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Folded bytes, start and end of each part of a word, and each text's first part."""
@@ -171,19 +197,15 @@ class WordEncoder:
         codes, distinct = pd.factorize(word_hashes(folded, start, end))
         if len(self.known) > self.remembered:
             self._forget()
-        places = np.zeros(len(distinct), np.int64)
-        places[codes[::-1]] = np.arange(len(codes))[::-1]
-        distinct = distinct.tolist()
-        if new := [i for i, h in enumerate(distinct) if h not in self.known]:
-            at = places[new]
-            text = folded.tobytes()
-            words = [text[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            self._learn([distinct[i] for i in new], words)
-        codes = np.fromiter((self.known[h] for h in distinct), np.int64, len(distinct))[codes]
+        new = np.flatnonzero(np.searchsorted(self.known, distinct) == np.searchsorted(self.known, distinct, "right"))
+        if len(new):
+            places = np.zeros(len(distinct), np.int64)
+            places[codes[::-1]] = np.arange(len(codes))[::-1]
+            self._learn(distinct[new], folded, start[places[new]], end[places[new]])
+        codes = np.searchsorted(self.known, distinct)[codes]
         sizes = self.sizes[codes]
         ahead = np.r_[0, np.cumsum(sizes)]
-        begins = (np.cumsum(self.sizes) - self.sizes)[codes]
-        ids = self.flat[np.repeat(begins - ahead[:-1], sizes) + np.arange(ahead[-1])]
+        ids = self.flat[np.repeat(self.begins[codes] - ahead[:-1], sizes) + np.arange(ahead[-1])]
         found = np.split(ids, ahead[first[1:-1]])
 
         special = np.flatnonzero(self.CONTROL[data] | ((data == ord("<")) & (np.append(data[1:], 0) == ord("|"))))

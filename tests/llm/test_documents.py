@@ -6,21 +6,24 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lakeforge.llm import language_model
 from lakeforge.llm.exact_dedup import drop_duplicates_by_content, mark_duplicates
 from lakeforge.llm.language_model import score_documents
 from lakeforge.llm.ngram_join import drop_near_duplicates, near_duplicates
-from lakeforge.llm.packing import pack_documents, plan_packing
+from lakeforge.llm.packing import FRAME_BYTES, WordEncoder, pack_documents, plan_packing
 from lakeforge.llm.recurrent import GatedModel, new_parameters
 from lakeforge.llm.secret_scan import dense_windows, find_secrets, mask_secrets, mask_spans, scan_secrets
 from lakeforge.llm.sharding import balanced_shards
 from lakeforge.llm.toxicity import count_cues, cues, distinct_words, learn_toxicity, score_toxicity
+from lakeforge.llm.words import text_frames
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, kept string, shard string"
@@ -255,6 +258,25 @@ def test_packed_pieces_hold_the_ids_of_the_tokenizer(spark):
     assert places[0][1] == 0 and all(offset + length <= 2048 for _, offset, length in places)
 
 
+def test_encoding_many_new_words_takes_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encode = WordEncoder(f.read(), remembered=60_000)
+    # Made-up words of letters, and some with signs and digits.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=6)) + rng.choice(["", "", "", "-7x", "!"]) for _ in range(100_000)]
+    texts = [" ".join(rng.choices(words, k=1000)) for _ in range(800)]
+    tracemalloc.start()
+    try:
+        for low, high, data, bounds in text_frames(pa.array(texts), FRAME_BYTES):
+            found = encode(data, bounds)
+            assert len(found) == high - low
+            for i in (low, high - 1):
+                assert found[i - low].tolist() == encode.tokenizer.encode(texts[i], add_special_tokens=False).ids
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_surviving_rows_keep_their_own_values(spark):
     schema = "doc_id long, text string, kept string, keep_id string, group_size string, text_sha256 string, id int, `a.b` int"
     docs = spark.createDataFrame([(i, "same", "k", "i", "g", "s", i, i) for i in range(3)], schema)
