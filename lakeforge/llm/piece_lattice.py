@@ -8,6 +8,8 @@ highest summed score is taken, as unigram models define it.
 
 Texts are cut into words, and words turned into pieces, many at a time in
 their bytes; a lattice is only walked for words that a task hasn't met yet.
+Both directions work in steps of bounded size, however long a text is, so that
+several tasks fit side by side in an executor.
 """
 
 from __future__ import annotations
@@ -17,24 +19,26 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.words import text_frames, word_hashes
 
+if TYPE_CHECKING:  # each Python worker that encodes or decodes would hold it in memory
+    import pandas as pd
+
 DEFAULT_MODEL = "piece_bpe_32k.model"
 #: How model files write a blank.
 MARK = "▁"
 BLANK = ord(" ")
 #: Words whose pieces a task remembers, and the most bytes of one.
 REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
-#: Pieces decoded at a time (one longer text is decoded alone).
-DECODED = 1 << 20
+#: Words encoded and pieces decoded at a time. The arrays made meanwhile are many times as large as the text.
+ENCODED, DECODED = 1 << 17, 1 << 18
 
 
 def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame:
@@ -58,7 +62,11 @@ def piece_table(spark: SparkSession, model_file: str | None = None) -> DataFrame
 
 
 class Encoder:
-    """Best paths through the lattices of words."""
+    """Best paths through the lattices of words.
+
+    The pieces of words already met are held in arrays ordered by the words'
+    hashes. Once there are more than ``REMEMBERED``, the memory starts afresh.
+    """
 
     def __init__(self, pieces: DataFrame) -> None:
         rows = pieces.collect()
@@ -66,7 +74,13 @@ class Encoder:
         self.first_byte = next(r.id for r in rows if r.byte == "00")
         self.scores = {r.piece: r.score for r in rows if r.byte is None}
         self.unknown = min(self.scores.values()) - 10.0
-        self.known: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = np.zeros(0, np.uint64)
+        self.begins = np.zeros(0, np.int64)
+        self.sizes = np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.int32)
 
     @cached_property
     def letters(self) -> dict[str, list]:
@@ -123,30 +137,70 @@ class Encoder:
         cut[1:-1] = filled[:-1] & ~filled[1:]
         cut[bounds] = True
         at = np.flatnonzero(cut)
+        ids, sizes = [self.flat[:0]], [self.sizes[:0]]
+        for low in range(0, len(at) - 1, ENCODED):
+            for part, found in zip((ids, sizes), self._encode_words(data, at[low : low + ENCODED + 1]), strict=True):
+                part.append(found)
+        begins = np.r_[0, np.cumsum(np.concatenate(sizes))]
+        return np.concatenate(ids), begins[np.searchsorted(at, bounds)]
+
+    def _encode_words(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of the words between neighbouring places ``at`` of ``data``, and how many each word has."""
+        data, at = data[at[0] : at[-1]], at - at[0]
         start, end = at[:-1], at[1:]
         # No byte of UTF-8 is 255, so none becomes 0 here, which the hashes couldn't tell from nothing.
         hashes, first, word = np.unique(word_hashes(data + np.uint8(1), start, end), return_index=True, return_inverse=True)
-        paths = [self._path(h, data[a:b]) for h, a, b in zip(hashes.tolist(), start[first].tolist(), end[first].tolist())]
-        sizes = np.fromiter(map(len, paths), np.int64, len(paths))
-        flat = np.fromiter(chain.from_iterable(paths), np.int32, int(sizes.sum()))
-        begins = np.r_[0, np.cumsum(sizes[word])]
-        return stretches(flat, (np.cumsum(sizes) - sizes)[word], sizes[word]), begins[np.searchsorted(at, bounds)]
-
-    def _path(self, key: int, word: np.ndarray) -> list[int]:
-        path = self.known.get(key)
-        if path is None:
-            path = self.best_path(word.tobytes().decode())
-            if len(word) <= LONGEST_REMEMBERED:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[key] = path
-        return path
+        start, end = start[first], end[first]
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        place = np.searchsorted(self.known, hashes)
+        met = place < np.searchsorted(self.known, hashes, "right")
+        brief = end - start <= LONGEST_REMEMBERED
+        new, passing = np.flatnonzero(~met & brief), np.flatnonzero(~met & ~brief)
+
+        begins, sizes = np.empty((2, len(hashes)), np.int64)
+        begins[met], sizes[met] = self.begins[place[met]], self.sizes[place[met]]
+        self.flat, begins[new], sizes[new] = self._walk(self.flat, data, start[new], end[new])
+        flat, begins[passing], sizes[passing] = self._walk(self.flat, data, start[passing], end[passing])
+        self.known, self.begins, self.sizes = (
+            np.insert(old, place[new], some[new]) for old, some in ((self.known, hashes), (self.begins, begins), (self.sizes, sizes))
+        )
+        return stretches(flat, begins[word], sizes[word]), sizes[word]
+
+    def _walk(self, flat: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``flat`` with the pieces of some words of ``data`` put after it, where each word's pieces begin there, and how many they are."""
+        ids, sizes = array("i"), np.zeros(len(start), np.int64)
+        for i, (a, b) in enumerate(zip(start.tolist(), end.tolist(), strict=True)):
+            path = self.best_path(data[a:b].tobytes().decode())
+            sizes[i] = len(path)
+            ids.extend(path)
+        return np.concatenate([flat, np.frombuffer(ids, np.int32)]), len(flat) + np.cumsum(sizes) - sizes, sizes
 
 
 def stretches(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The stretches of ``values`` with the given starts and sizes, one after the other."""
-    shift = start - (np.cumsum(size) - size)
-    return values[np.repeat(shift, size) + np.arange(int(size.sum()))]
+    at = np.repeat(start - (np.cumsum(size) - size), size)
+    at += np.arange(len(at))
+    return values[at]
+
+
+def spell(lists: pa.Array, letters: np.ndarray, size: np.ndarray) -> Iterator[pa.Array]:
+    """The bytes that each list of pieces stands for, without the blank put before the text, a bounded number of pieces at a time.
+
+    ``letters`` holds the bytes of all pieces in the order of their ids, and ``size`` how many each has.
+    """
+    start = np.cumsum(size) - size
+    bounds = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
+    ids = lists.flatten().to_numpy(zero_copy_only=False)
+    low = 0
+    while low < len(lists):
+        high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + DECODED, "right")) - 1)
+        some = ids[bounds[low] : bounds[high]]
+        steps = (some[i : i + DECODED] for i in range(0, len(some), DECODED))
+        data = b"".join(stretches(letters, start[step], size[step]).tobytes() for step in steps)
+        ends = np.r_[0, np.cumsum(size[some])][bounds[low : high + 1] - bounds[low]].tolist()
+        yield pa.array([data[a + 1 : b] for a, b in zip(ends, ends[1:])], pa.binary())
+        low = high
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -194,20 +248,8 @@ def decode_documents(encoded: DataFrame, pieces: DataFrame, out_col: str = "text
     shared = encoded.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(parts), np.uint8), np.array([len(p) for p in parts])))
 
     @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        letters, size = shared.value
-        start = np.cumsum(size) - size
-        bounds = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]
-        ids = lists.flatten().to_numpy(zero_copy_only=False)
-        texts, low = [], 0
-        while low < len(lists):
-            high = max(low + 1, int(np.searchsorted(bounds, bounds[low] + DECODED, "right")) - 1)
-            some = ids[bounds[low] : bounds[high]]
-            data = stretches(letters, start[some], size[some]).tobytes()
-            ends = np.r_[0, np.cumsum(size[some])][bounds[low : high + 1] - bounds[low]].tolist()
-            # Without the blank put before the text.
-            texts += [data[a + 1 : b] for a, b in zip(ends, ends[1:])]
-            low = high
-        return pa.array(texts, pa.binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            yield from spell(lists, *shared.value)
 
     return encoded.withColumn(out_col, F.make_valid_utf8(decode("ids").cast("string")))

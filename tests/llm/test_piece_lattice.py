@@ -1,9 +1,12 @@
 import hashlib
 import os
+import tracemalloc
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from compare import data_dir
+from lakeforge.llm import piece_lattice
 from lakeforge.llm.piece_lattice import DEFAULT_MODEL, Encoder, decode_documents, encode_documents, encode_words, piece_table
 from lakeforge.llm.queries import encoded_documents
 
@@ -76,3 +79,45 @@ def test_a_walk_reads_letters_and_copies_only_the_pieces_it_takes(spark):
 
     path = Encoder(piece_table(spark)).best_path(Watched(" internationalisation"))
     assert Watched.copied == len(path) > 1
+
+
+def encode_texts(encoder, texts):
+    """The pieces of each text."""
+    texts = [t.encode() for t in texts]
+    ids, begins = encoder.encode(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    return [ids[a:b].tolist() for a, b in zip(begins[:-1], begins[1:], strict=True)]
+
+
+def test_a_long_text_is_encoded_in_little_memory(spark):
+    encoder = Encoder(piece_table(spark))
+    text = "".join(f" word{i % 1000}" for i in range(500_000))
+    encode_texts(encoder, [text[:10_000]])
+    tracemalloc.start()
+    try:
+        encoder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        assert tracemalloc.get_traced_memory()[1] < 13 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembered_words_take_little_memory(spark):
+    encoder = Encoder(piece_table(spark))
+    encode_texts(encoder, [" first"])
+    text = "".join(f" {i:x}" for i in range(20_000))
+    tracemalloc.start()
+    try:
+        encode_texts(encoder, [text])
+        assert tracemalloc.get_traced_memory()[0] < 100 * 20_000
+    finally:
+        tracemalloc.stop()
+
+
+def test_steps_and_forgotten_words_change_no_pieces(spark, monkeypatch):
+    pieces = piece_table(spark)
+    texts = [f" {t}" if t else "" for t in [*TEXTS.values(), "one two three " * 5, "b" * 100 + " two", "", "one"]]
+    whole = encode_texts(Encoder(pieces), texts)
+    assert whole == [encode_texts(Encoder(pieces), [t])[0] for t in texts]
+    monkeypatch.setattr(piece_lattice, "ENCODED", 2)
+    monkeypatch.setattr(piece_lattice, "REMEMBERED", 3)
+    encoder = Encoder(pieces)
+    assert encode_texts(encoder, texts) == whole == encode_texts(encoder, texts)
